@@ -11,15 +11,14 @@ LAUNCH_COLUMNS = ("init_liq_usd", "init_liq_quote", "init_liq_token", "init_liq_
 
 def rejections(rules: GateRules) -> dict[str, Column]:
     """Why an observation may be rejected. Apart from the first two, no rule holds on a null input."""
-    suffix = rules.launchpad_suffix.lower()
-    launchpad_mint = F.lower(F.right("token_address", F.lit(len(suffix)))) == suffix
+    launchpad_mint = F.lower("token_address").endswith(rules.launchpad_suffix.lower())
     on_launchpad = F.col("dex_i") == rules.launchpad_dex
     return {
         "no_id": F.isnull("id"),
         "incomplete": any_holds({column: F.isnull(column) for column in LAUNCH_COLUMNS}),
         **{flag: F.col(flag) for flag in ("ignored", "mint_authority", "freeze_authority")},
         "low_burn": low_burn(rules),
-        "foreign_pump": launchpad_mint & ~on_launchpad,
+        "foreign_pump": ~on_launchpad & launchpad_mint,
         "thin_launch": thin_launch(rules),
     }
 

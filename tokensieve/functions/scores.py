@@ -23,21 +23,24 @@ def market_ratios() -> dict[str, Column]:
 
 def score_terms(rules: ScoreRules) -> dict[str, Column]:
     """What each ratio earns before weighting: at most 1, and null for an unknown ratio other than buys to sells."""
-    caps = {
-        "liquidity_growth": rules.liquidity_cap,
-        "volume_to_fdv_ratio": rules.volume_cap,
-        "fdv_growth": rules.fdv_cap,
-        "price_momentum": rules.momentum_cap,
-    }
+    ratios = market_ratios()
     return {
-        name: _share_of(ratio, caps[name]) if name in caps else holds(ratio.between(*rules.buy_sell_band)).cast("double")
-        for name, ratio in market_ratios().items()
+        "liquidity_growth": _share_of(ratios["liquidity_growth"], rules.liquidity_cap),
+        "volume_to_fdv_ratio": _share_of(ratios["volume_to_fdv_ratio"], rules.volume_cap),
+        "buy_sell_ratio": holds(ratios["buy_sell_ratio"].between(*rules.buy_sell_band)).cast("double"),
+        "fdv_growth": _share_of(ratios["fdv_growth"], rules.fdv_cap),
+        "price_momentum": _share_of(ratios["price_momentum"], rules.momentum_cap),
     }
 
 
 def term_weights(rules: ScoreRules) -> dict[str, float]:
-    weights = rules.liquidity_weight, rules.volume_weight, rules.buy_sell_weight, rules.fdv_weight, rules.momentum_weight
-    return dict(zip(RATIOS, weights, strict=True))
+    return {
+        "liquidity_growth": rules.liquidity_weight,
+        "volume_to_fdv_ratio": rules.volume_weight,
+        "buy_sell_ratio": rules.buy_sell_weight,
+        "fdv_growth": rules.fdv_weight,
+        "price_momentum": rules.momentum_weight,
+    }
 
 
 def composite_score(rules: ScoreRules) -> Column:

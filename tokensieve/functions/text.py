@@ -41,11 +41,10 @@ def blank_to_null(text: str | Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def substrings(text: Column, length: int | Column) -> Column:
-    """The distinct runs of ``length`` code points in ``text``; null if the text is shorter."""
-    starts = F.sequence(F.lit(1), F.length(text) - length + 1)
-    runs = F.transform(starts, lambda start: F.substring(text, start, length))
-    return F.when(F.length(text) >= length, F.array_distinct(runs))
+def trigrams(text: str) -> Column:
+    """The distinct runs of three code points in a text; null if it is shorter."""
+    runs = F.transform(F.sequence(F.lit(1), F.length(text) - 2), lambda start: F.substring(text, start, 3))
+    return F.when(F.length(text) >= 3, F.array_distinct(runs))
 
 
 def dex_label() -> Column:

@@ -11,6 +11,7 @@ from tokensieve.plans import (
     names,
     ownership,
     quality,
+    safety,
     scores,
     screening,
     sketches,
@@ -60,6 +61,7 @@ GROUPS = {
         alerts.stream_shortlist_alerts,
         alerts.stream_liquidity_alerts,
         alerts.stream_blacklist_hits,
+        activity.stream_price_candles,
         activity.stream_coverage_sessions,
         activity.stream_trending_words,
         activity.stream_holder_join,
@@ -115,6 +117,7 @@ GROUPS = {
         backtests.purge_regret,
     ),
     "Scams and holders": (
+        safety.shortlist_safety,
         fraud.rug_pull_events,
         fraud.bundler_signals,
         fraud.recycled_links,

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,11 @@ from tokensieve.sources.store import Store
 
 # The ridge penalty on the summed loss. It is fixed, so it holds a small sample back and fades on a large one.
 PRIOR_STRENGTH = 5.0
-# Standardised features are clipped here, so that one absurd figure from a feed cannot decide a prediction.
-MAX_DEVIATIONS = 4
-WORD_BUCKETS = 2**14
+# Scaled figures are clipped here, so that one absurd value from a feed cannot decide a prediction.
+SCALED_LIMIT = 2
+MAX_WORDS = 2**14
+MIN_WORD_EXAMPLES = 5
+TOLERANCE = 1e-5
 
 
 def train_and_score(
@@ -56,21 +58,24 @@ def _fit(training: DataFrame, figures: Sequence[str], words: str | None) -> Pipe
     if positives in (0, size):
         return _constant_model((positives + 1) / (size + 2))
 
-    scaled = [
-        f"greatest(-{MAX_DEVIATIONS}, least({MAX_DEVIATIONS}, zeroifnull(try_divide({name} - {mean}D, {deviation}D))))"
-        f" AS scaled_{name}"
-        for name, (mean, deviation) in zip(figures, moments, strict=True)
-    ]
-    stages = [SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")]
+    scaled = ", ".join(_scaled(name, *spread) for name, spread in zip(figures, moments, strict=True))
+    stages = [SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__")]
     inputs = [f"scaled_{name}" for name in figures]
     if words:
-        stages.append(HashingTF(inputCol=words, outputCol="word_flags", numFeatures=WORD_BUCKETS, binary=True))
+        vocabulary = {"vocabSize": MAX_WORDS, "minDF": MIN_WORD_EXAMPLES}
+        stages.append(CountVectorizer(inputCol=words, outputCol="word_flags", binary=True, **vocabulary))
         inputs.append("word_flags")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    stages.append(LogisticRegression(regParam=PRIOR_STRENGTH / size, standardization=False))
+    stages.append(LogisticRegression(regParam=PRIOR_STRENGTH / size, standardization=False, tol=TOLERANCE))
     return Pipeline(stages=stages).fit(training)
 
 
+def _scaled(name: str, mean: float, deviation: float) -> str:
+    """SQL for a figure in units of two deviations, which puts it on a par with a yes-or-no flag. Null is the mean."""
+    centred = f"zeroifnull(try_divide({name} - {mean}D, {2 * deviation}D))"
+    return f"greatest(-{SCALED_LIMIT}, least({SCALED_LIMIT}, {centred})) AS scaled_{name}"
+
+
 def _constant_model(rate: float) -> PipelineModel:
     """With one label or none there is nothing to tell apart, and every example gets the smoothed base rate."""
     rates = SQLTransformer(statement=f"SELECT *, {1 - rate}D AS rate_no, {rate}D AS rate_yes FROM __THIS__")

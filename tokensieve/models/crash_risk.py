@@ -8,7 +8,14 @@ from tokensieve.functions.retention import is_illiquid, liquidity_ratio
 from tokensieve.functions.text import blank_to_null
 from tokensieve.functions.trading import buy_share, turnover
 from tokensieve.models.classifier import load_model, train_and_score, with_probability
-from tokensieve.operators.holders import DEVELOPER_SHARE, INSIDER_SHARE, REPORT_ORDER, SNIPERS, TOP_HOLDER_SHARE, percentage
+from tokensieve.operators.holders import (
+    DEVELOPER_SHARE,
+    INSIDER_SHARE,
+    REPORT_ORDER,
+    SNIPERS,
+    TOP_HOLDER_SHARE,
+    percentage,
+)
 from tokensieve.operators.sequences import as_of_join
 from tokensieve.rules import DEFAULT_RULES, Rules
 from tokensieve.schemas import TIME_ORDER

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tokensieve.clock import HOUR
 from tokensieve.functions.conditions import holds
-from tokensieve.functions.gate import is_admitted
-from tokensieve.functions.scores import composite_score, step_percent
+from tokensieve.functions.scores import step_percent
 from tokensieve.functions.tiers import tier
 from tokensieve.functions.times import floor_to
 from tokensieve.operators.timeline import SLICE, Timeline, highest, neighbour, total
@@ -183,12 +182,6 @@ def _era_starts(summaries: DataFrame, rules: HistoryRules) -> dict[str, Column]:
     return {"even_era": floor_to("clock", 2 * half), "odd_era": floor_to(F.col("clock") + half, 2 * half) - half}
 
 
-def admitted_summaries(observations: DataFrame, rules: Rules) -> DataFrame:
-    """The admitted observations, each with the summary of the snapshot that it would add."""
-    admitted = observations.where(is_admitted(rules.gate))
-    return admitted.withColumn("composite_score", composite_score(rules.score)).withColumns(single_summary("observed_ts"))
-
-
 def running_tiers(timeline: Timeline, rules: Rules) -> Timeline:
     """Accumulate summaries and add the scores so far and the ``tier``, which is null until there is enough history."""
     scored = accumulate(timeline, rules.history).with_columns(**summary_scores(rules.history))

@@ -22,24 +22,25 @@ def with_serial_ids(rows: DataFrame, order: Sequence[str], first_id: int) -> Dat
     return numbered.withColumn("id", F.col("id") + (first_id - 1))
 
 
-def runs(timeline: Timeline, columns: Sequence[str], time: str) -> DataFrame:
-    """The first row of each longest run of neighbours that agree in ``columns``.
+def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per longest run of a key's neighbours that agree in ``columns``, with the ``order`` of its first row.
 
-    It gains ``run_number`` from 1, ``run_length``, the ``previous`` run's values as a struct, and ``valid_to``, the
-    ``time`` at which the next run starts.
+    It also has ``run_number`` from 1, ``run_length``, and as structs the ``previous`` run's values and the order of
+    the ``following`` run's first row.
     """
     starts = (
-        timeline.forward(previous=neighbour(*columns))
+        Timeline.of(rows, keys, order)
+        .forward(previous=neighbour(*columns))
         .backward(remaining=row_count())
-        .where(~F.struct(*columns).eqNullSafe(F.col("previous")))
-        .backward(next_run=neighbour(time, "remaining"))
+        .rows.where(~F.struct(*columns).eqNullSafe(F.col("previous")))
+        .select(*keys, *order, *columns, "previous", "remaining")
+    )
+    return (
+        Timeline.of(materialize(starts), keys, order)
+        .backward(following=neighbour(*order, "remaining"))
         .forward(run_number=row_count())
-        .with_columns(
-            valid_to=F.col("next_run")[time],
-            run_length=F.col("remaining") - F.coalesce("next_run.remaining", F.lit(0)),
-        )
+        .rows.withColumn("run_length", F.col("remaining") - F.zeroifnull("following.remaining"))
     )
-    return starts.rows.drop("remaining", "next_run")
 
 
 def number_sessions(intervals: DataFrame, keys: Sequence[str], start: str, end: str, gap: int) -> DataFrame:

@@ -9,7 +9,7 @@ Common words sort last, and so do not bring names together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokensieve.functions.text import substrings
+from tokensieve.functions.text import trigrams
 from tokensieve.operators.skew import Salted
 from tokensieve.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
 
 def _rarest_first(names: DataFrame) -> DataFrame:
     """Each ``row`` with its ``trigrams`` in ascending order of how many names have them."""
-    uses = names.select(F.struct("*").alias("row"), F.explode(substrings(F.col("name"), 3)).alias("trigram"))
+    uses = names.select(F.struct("*").alias("row"), F.explode(trigrams("name")).alias("trigram"))
     counted = Salted(uses, ["trigram"], ["row"]).join(materialize(uses.groupBy("trigram").count()), "left")
     ordered = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
     return counted.groupBy("row").agg(ordered.alias("trigrams"), F.count("*").cast("int").alias("size"))

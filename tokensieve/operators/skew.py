@@ -4,11 +4,12 @@ A sample only decides where hot keys are cut. Every row is still processed, and
 result.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -32,26 +33,25 @@ class Cuts:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "Cuts":
-        """Count ``rows``, then read the key and order columns once more if there are enough to need cutting."""
+        """Choose the cuts from one pass over the key and order columns."""
         settings = rows.sparkSession.conf
-        max_cuts = SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-        row_count = rows.count()
-        slice_rows = max(row_count // max_cuts, int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
-        positions = rows.select(*keys, *order)
-        key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        found = []
-        if row_count > slice_rows:
-            stride = min(SAMPLES_PER_SLICE, slice_rows)
-            in_key = Window.partitionBy(*keys).orderBy(*positions.columns)
-            found = (
-                positions.sample(stride / slice_rows, seed=0)
-                .select(F.struct("*").alias("point"), key_hash.alias("hash"), F.row_number().over(in_key).alias("rank"))
-                .where(F.col("rank") % stride == 0)
-                .orderBy("point")
-                .limit(max_cuts)
-                .select("hash", F.to_json("point").alias("point"))
-                .collect()
-            )
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        stride = min(SAMPLES_PER_SLICE, min_slice_rows)
+        positions, key_hash = rows.select(*keys, *order), F.xxhash64(F.struct(*keys))
+
+        # The first sample is dense enough for the smallest slices; the second is of bounded size.
+        fraction = stride / min_slice_rows
+        dense = positions.sample(fraction, seed=0).repartition(math.ceil(fraction * partitions))
+        bounded = dense.orderBy(F.rand(seed=1)).limit(partitions * SLICES_PER_PARTITION * stride)
+        in_order = F.sort_array(F.collect_list(F.struct(*positions.columns)))
+        found = (
+            bounded.groupBy(key_hash.alias("hash"))
+            .agg(F.explode(F.filter(in_order, lambda _, index: index % stride == stride - 1)).alias("point"))
+            .orderBy("point")
+            .select("hash", F.to_json("point").alias("point"))
+            .collect()
+        )
         return cls(key_hash, positions.schema, [cut.point for cut in found], Counter(cut.hash for cut in found))
 
     def is_hot(self) -> Column:
@@ -67,13 +67,16 @@ class Cuts:
     def slice_number(self) -> Column:
         """How many cuts lie at or before a row, by binary search."""
         points = F.from_json(F.lit(f"[{','.join(self.points)}]"), ArrayType(self.point_type))
-        position = F.struct(*self.point_type.names)
-        strides = [2**bit for bit in range(len(self.points).bit_length(), -1, -1)]
+        strides = F.lit([2**bit for bit in reversed(range(len(self.points).bit_length() or 1))])
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(points, passed + stride) <= position, passed + stride).otherwise(passed)
+        def search(position: Column) -> Column:
+            def advance(last: Column, stride: Column) -> Column:
+                return F.call_function("if", F.get(points, last + stride) <= position, last + stride, last)
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+            return F.aggregate(strides, F.lit(-1), advance) + 1
+
+        # As a lambda's argument, the position is built once per row instead of once per step.
+        return F.transform(F.array(F.struct(*self.point_type.names)), search)[0]
 
 
 class Salted:

@@ -66,14 +66,18 @@ class Timeline:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: bool
+    cuts: Cuts
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """``order`` must be unique within a key. ``rows`` are read more than once, so materialize costly ones."""
         cuts = Cuts.find(rows, keys, order)
         number = F.when(cuts.is_hot(), cuts.slice_number()) if keys else cuts.slice_number()
-        return cls(rows.withColumn(SLICE, number), tuple(keys), tuple(order), bool(cuts.points))
+        return cls(rows.withColumn(SLICE, number), tuple(keys), tuple(order), cuts)
+
+    @property
+    def is_cut(self) -> bool:
+        return bool(self.cuts.points)
 
     @property
     def rows(self) -> DataFrame:
@@ -115,7 +119,7 @@ class Timeline:
         passed_slices = _so_far(Window.partitionBy(*group).orderBy(direction(SLICE)), includes_own_row=False)
         carried = [fold.accumulate(F.col(name)).over(passed_slices).alias(name) for name, fold in folds.items()]
         carries = materialize(
-            self.sliced.where(F.isnotnull(SLICE))
+            self.sliced.where(self.cuts.is_hot())
             .groupBy(*group, SLICE)
             .agg(*(whole_slice(fold).alias(name) for name, fold in folds.items()))
             .select(slice_key.alias("_into"), F.struct(*carried).alias("_carried"))

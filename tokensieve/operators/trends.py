@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokensieve.functions.text import can_trend, lowercase, name_pieces, substrings
+from tokensieve.functions.text import can_trend, lowercase, name_pieces
 from tokensieve.operators.skew import Salted
 from tokensieve.rules import TrendRules
 from tokensieve.sources.scratch import materialize
@@ -36,11 +36,16 @@ def words_in_names(tokens: DataFrame, words: DataFrame) -> DataFrame:
     Testing every word against every name would be quadratic. Instead each name is cut into its substrings of the few
     lengths that words have, and those are equi-joined with the words, which therefore need not fit a broadcast.
     """
-    words = materialize(words.select("word"))
-    lengths = words.agg(F.collect_set(F.length("word"))).first()[0]
+    # Bytes can be cut without scanning the name, and in UTF-8 a match of bytes is a match of whole characters.
+    words = materialize(words.select(F.col("word").cast("binary").alias("piece")))
+    lengths = words.agg(F.collect_set(F.length("piece"))).first()[0]
+    last_start = F.length("text") - F.col("length") + 1
     pieces = (
-        tokens.select("id", lowercase("name").alias("text"))
+        tokens.select("id", lowercase("name").cast("binary").alias("text"))
         .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .select("id", F.explode(substrings(F.col("text"), F.col("length"))).alias("word"))
+        .where(last_start >= 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn("piece", F.substring("text", "start", "length"))
     )
-    return Salted(pieces, ["word"], ["id"]).join(words, "left_semi")
+    found = Salted(pieces, ["piece"], ["id"]).join(words, "left_semi")
+    return found.select("id", F.col("piece").cast("string").alias("word")).distinct()

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tokensieve.clock import HOUR, MINUTE
 from tokensieve.functions.conditions import any_holds, holds
-from tokensieve.functions.gate import low_burn, rejections, thin_launch
+from tokensieve.functions.gate import is_admitted, low_burn, rejections, thin_launch
 from tokensieve.functions.retention import is_healthy, is_illiquid
+from tokensieve.functions.scores import composite_score
 from tokensieve.functions.text import dex_label
 from tokensieve.functions.tiers import is_promotable
 from tokensieve.functions.times import floor_div
-from tokensieve.operators.history import admitted_summaries, running_tiers
+from tokensieve.operators.history import running_tiers, single_summary
 from tokensieve.operators.picks import first_per_key
 from tokensieve.operators.quotes import price_quotes
 from tokensieve.operators.sequences import exact_medians, runs
@@ -28,22 +29,24 @@ BURN_LIMITS = (0, 50, 90, 97, 99, 100)
 QUOTE_LIMITS = (0, 30, 60, 80)
 
 
-def _tiered_observations(observations: DataFrame, rules: Rules) -> Timeline:
+def _tiered_observations(observations: DataFrame, rules: Rules) -> DataFrame:
     """The admitted observations that have a tier when the log is the only history."""
-    timeline = Timeline.of(admitted_summaries(observations, rules), ["id"], TIME_ORDER)
-    return running_tiers(timeline, rules).where("tier IS NOT NULL")
+    scored = observations.where(is_admitted(rules.gate)).withColumn("composite_score", composite_score(rules.score))
+    scored = materialize(scored.select("id", *TIME_ORDER, "composite_score", "fdv", "price_usd"))
+    timeline = Timeline.of(scored, ["id"], TIME_ORDER).with_columns(**single_summary("observed_ts"))
+    return running_tiers(timeline, rules).rows.where("tier IS NOT NULL").select("id", "tier", *TIME_ORDER, "price_usd")
 
 
 def tier_timeline(spark: SparkSession, source: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Reconstruct when each token entered and left each tier, from the observation log alone."""
     tiered = _tiered_observations(read_table(spark, source, "pair_observations"), rules)
-    return runs(tiered, ["tier"], "observed_ts").select(
+    return runs(materialize(tiered), ["id"], TIME_ORDER, ["tier"]).select(
         "id",
         F.col("seq").alias("first_seq"),
         "tier",
         F.col("previous.tier").alias("previous_tier"),
         F.col("observed_ts").alias("valid_from"),
-        "valid_to",
+        F.col("following.observed_ts").alias("valid_to"),
         F.col("run_length").alias("observations"),
     )
 
@@ -51,7 +54,7 @@ def tier_timeline(spark: SparkSession, source: str, *, rules: Rules = DEFAULT_RU
 def tier_backtest(spark: SparkSession, source: str, *, horizon: int = HOUR, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Test whether better tiers do better: each tier's prices within ``horizon`` of a token first reaching it."""
     observations = read_table(spark, source, "pair_observations")
-    tiered = _tiered_observations(observations, rules).rows.select("id", "tier", *TIME_ORDER, "price_usd")
+    tiered = _tiered_observations(observations, rules)
     entries = materialize(
         first_per_key(tiered, ["id", "tier"], TIME_ORDER).select(
             "id", "tier", F.col("observed_ts").alias("entry_ts"), F.col("price_usd").alias("entry_price")

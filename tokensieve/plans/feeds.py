@@ -15,14 +15,20 @@ from tokensieve.operators.batching import (
 )
 from tokensieve.plans.batcher import export_payloads
 from tokensieve.rules import DEFAULT_RULES, Rules
-from tokensieve.sources.responses import parse_responses, response_records, typed_record, unreadable_responses
-from tokensieve.sources.scratch import materialize
+from tokensieve.sources.responses import (
+    count_deliveries,
+    parse_responses,
+    response_records,
+    typed_record,
+    unreadable_responses,
+)
+from tokensieve.sources.scratch import materialize, scratch_scope
 from tokensieve.sources.store import Store, read_table
 
 
 def pair_feed_scan(spark: SparkSession, source: str) -> DataFrame:
     """Unwrap every readable response into one typed row per element, before any request filter."""
-    records = response_records(parse_responses(read_table(spark, source, "feed_responses")))
+    records = response_records(parse_responses(read_table(spark, source, "feed_responses").distinct()))
     return records.select(*RESPONSE_ORDER, "received_ms", "record.*", "record.links.*").drop("links")
 
 
@@ -34,8 +40,8 @@ def new_pairs_load(
     Only records that match the request in ``rules.feed`` are kept. A response that was loaded before adds nothing.
     """
     store = Store(spark, output)
-    parsed = materialize(parse_responses(read_table(spark, source, "feed_responses")))
-    with store.transaction():
+    with scratch_scope(), store.transaction():
+        parsed = materialize(parse_responses(count_deliveries(read_table(spark, source, "feed_responses"))))
         store.insert_missing("quarantined_responses", unreadable_responses(parsed), ["response_id"])
         pairs = store.insert_missing("new_pairs", requested_records(parsed, rules).drop("volume"), [*RESPONSE_ORDER])
     identity = *RESPONSE_ORDER, "received_ms", "id", "address", "name", "symbol"
@@ -47,14 +53,15 @@ def feed_quarantine(spark: SparkSession, source: str, output: str | None = None)
     store = Store(spark, output)
     unreadable = unreadable_responses(parse_responses(read_table(spark, source, "feed_responses")))
     with store.transaction():
-        return store.insert_missing("quarantined_responses", unreadable, ["response_id"])
+        quarantine = store.insert_missing("quarantined_responses", count_deliveries(unreadable), ["response_id"])
+    return quarantine.select("response_id", "received_ms", "reason", "body", "deliveries")
 
 
 def last_pair(spark: SparkSession, source: str) -> DataFrame:
     """Probe the feed: the size of every readable response and its last pair, whatever chain that is on."""
-    readable = parse_responses(read_table(spark, source, "feed_responses")).where("reason IS NULL")
+    readable = parse_responses(read_table(spark, source, "feed_responses")).where("records IS NOT NULL")
     last = typed_record(F.try_element_at("records", F.lit(-1)))
-    return readable.withColumn("last", last).select(
+    probes = readable.withColumn("last", last).select(
         "response_id",
         "received_ms",
         F.size("records").alias("pair_count"),
@@ -63,6 +70,7 @@ def last_pair(spark: SparkSession, source: str) -> DataFrame:
         F.col("last.market_cap_usd").alias("market_cap"),
         F.col("last.pool_creation_block_timestamp").alias("created_timestamp"),
     )
+    return probes.distinct()
 
 
 def pair_normalize(spark: SparkSession, source: str) -> DataFrame:

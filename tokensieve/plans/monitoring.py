@@ -83,12 +83,12 @@ def token_identity_history(spark: SparkSession, source: str, output: str | None
     identity = "name", "symbol", "twitter", "website"
     observations = read_table(spark, source, "pair_observations").where("id IS NOT NULL")
     cleaned = observations.withColumns({link: blank_to_null(link) for link in ("twitter", "website")})
-    versions = runs(Timeline.of(cleaned, ["id"], TIME_ORDER), identity, "observed_ts").select(
+    versions = runs(cleaned, ["id"], TIME_ORDER, identity).select(
         "id",
         F.col("run_number").alias("version"),
         *identity,
         F.col("observed_ts").alias("valid_from"),
-        "valid_to",
+        F.col("following.observed_ts").alias("valid_to"),
         F.col("run_length").alias("observations"),
     )
     store = Store(spark, output)

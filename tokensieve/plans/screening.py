@@ -1,9 +1,8 @@
 """End-to-end jobs: from a feed and the stored tables to new tables and a shortlist."""
 
 from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokensieve.clock import BACKLOG_END, EXPORT_TIME, HOUR
@@ -18,7 +17,7 @@ from tokensieve.operators.sequences import next_serial_id
 from tokensieve.plans.cycle import ingest, rank, replay_into, replayed_tokens, screen, take_new_rows
 from tokensieve.rules import DEFAULT_RULES, Rules
 from tokensieve.schemas import AVERAGE, GROWTH, PAIR_COLUMNS, PRIORITY, SHORTLIST_PRIORITY, STAMP
-from tokensieve.sources.scratch import materialize
+from tokensieve.sources.scratch import materialize, scratch_scope
 from tokensieve.sources.store import Store, read_table
 
 
@@ -31,7 +30,7 @@ def screen_shortlist(
     """
     store = Store(spark, output, seed=source)
     listed_before = store.read("shortlist")
-    with store.transaction():
+    with scratch_scope(), store.transaction():
         screen(store, take_new_rows(store, source, "pair_observations"), now, rules)
     shortlist = with_membership(store.read("shortlist"), listed_before, "was_listed")
     columns = "id", "name", "symbol", "fdv", "price_usd", AVERAGE, GROWTH, SHORTLIST_PRIORITY
@@ -50,25 +49,33 @@ def scheduled_screening(
 ) -> DataFrame:
     """Work off a backlog with one whole screening per interval, each continuing from the last.
 
-    A run takes the observations timed before it, and the last takes all that remain. Each run is published on its
-    own, so after a stop the job continues with the first unfinished one. Returns the final shortlist.
+    A run takes the unused observations timed before it, and the last takes all that remain. Each run is published on
+    its own, so after a stop the job continues with the first unfinished one. Returns the final shortlist.
     """
     if interval <= 0 or end <= start:
         raise ValueError("end must lie after start, and interval must be positive")
     store = Store(spark, output, seed=source)
     observations = read_table(spark, source, "pair_observations")
+    newest = observations.agg(F.max("seq")).first()[0]
+
+    def reaches(column: str, mark: str) -> Column:
+        return F.col(column) >= store.marks[mark] if mark in store.marks else F.lit(True)
 
-    def run(since: int | None, now: int) -> None:
-        batch = observations if since is None else observations.where(F.col("observed_ts") >= since)
+    def run(now: int) -> None:
+        # The last run used what was timed before it, but not what has arrived since; a final run used everything.
+        was_left = reaches("observed_ts", "schedule:now") | reaches("seq", "schedule:arrived")
+        batch = observations.where(was_left & reaches("seq", "schedule:drained"))
         if now < end:
             batch = batch.where(F.col("observed_ts") < now)
         listed_before = store.read("shortlist")
         screen(store, batch, now, rules)
         added = store.read("shortlist").join(listed_before, "id", "left_anti")
         store.append("promotions", added.select("id", F.lit(now).cast("long").alias("promoted_at")))
+        if newest is not None:
+            store.marks["schedule:drained" if now == end else "schedule:arrived"] = newest + 1
 
-    for since, now in pairwise([None, *range(start + interval, end, interval), end]):
-        store.apply_once("scheduled_screening", now, partial(run, since, now))
+    for now in [*range(start + interval, end, interval), end]:
+        store.apply_once("schedule:now", now, partial(run, now))
     shortlist = with_membership(store.read("shortlist"), store.read("token_data"), "still_stored")
     columns = "id", "name", "fdv", AVERAGE, GROWTH, SHORTLIST_PRIORITY, "promoted_at", "still_stored"
     return shortlist.join(store.read("promotions"), "id", "left").select(*columns)
@@ -117,7 +124,7 @@ def ingest_replay(
 ) -> DataFrame:
     """Rebuild tokens and snapshots from an observation log, as if the purge had run after every record."""
     store = Store(spark, output)
-    with store.transaction():
+    with scratch_scope(), store.transaction():
         replay_into(store, take_new_rows(store, source, "pair_observations"), rules)
     return replayed_tokens(store)
 

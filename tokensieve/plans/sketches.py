@@ -23,6 +23,7 @@ def approx_active_tokens(spark: SparkSession, source: str, output: str | None =
     """Estimate the distinct tokens per hour and exchange, with totals.
 
     The HyperLogLog sketch of each hour and exchange is kept in ``activity_sketches``, to be merged into any period.
+    A run replaces the sketches that its input has rows for, so give it whole hours.
     """
     period = F.format_string("%sT%02d", utc_date("hour_start").cast("string"), utc_hour("hour_start"))
     sketches = (

@@ -5,7 +5,10 @@ WITH names AS (
     GROUP BY 1
 ), trigrams AS (
     SELECT *, count(*) OVER (PARTITION BY name) AS size
-    FROM (SELECT DISTINCT name, tokens, substr(name, start, 3) AS trigram FROM names, range(1, length(name) - 1) s(start))
+    FROM (
+        SELECT DISTINCT name, tokens, substr(name, start, 3) AS trigram
+        FROM names, range(1, length(name) - 1) s(start)
+    )
 )
 SELECT a.name AS name_a, b.name AS name_b, count(*) / (a.size + b.size - count(*)) AS similarity,
     a.tokens AS tokens_a, b.tokens AS tokens_b

@@ -4,8 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def count_deliveries(responses: DataFrame) -> DataFrame:
+    """Each response once, with the number of its ``deliveries``."""
+    return responses.groupBy(*responses.columns).agg(F.count("*").alias("deliveries"))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """One row per response, with its ``deliveries`` and either its ``records`` or its ``body`` and a ``reason``.
+    """Replace a readable ``body`` by its ``records``, and give an unreadable one a ``reason``.
 
     Records stay untyped VARIANT values, so that one bad field cannot spoil its neighbours; see ``typed_record``.
     """
@@ -19,18 +24,17 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("records").isNull(), "no_data")
     )
     return (
-        responses.groupBy("response_id", "received_ms", "body")
-        .agg(F.count("*").alias("deliveries"))
         # Coming from a generator, the parsed value is not parsed again by each filter that refers to it.
-        .withColumn("sealed", F.explode(F.array(sealed)))
+        responses.withColumn("sealed", F.explode(F.array(sealed)))
         .withColumn("records", F.when(is_json, F.try_variant_get("sealed", "$[0].data", "array<variant>")))
-        .select("response_id", "received_ms", reason.alias("reason"), "body", "deliveries", "records")
+        .withColumn("reason", reason)
         .withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+        .drop("sealed")
     )
 
 
 def unreadable_responses(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NOT NULL").drop("records")
+    return parsed.where("records IS NULL").drop("records")
 
 
 def response_records(parsed: DataFrame) -> DataFrame:

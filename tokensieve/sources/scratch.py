@@ -25,16 +25,17 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and continue from a Parquet copy, read by ``reader`` or by their own session.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and continue from a Parquet copy.
 
     Besides cutting the lineage, this lets later scans prune columns and gives the planner a measured size to decide
     broadcasts by.
     """
-    spark = reader or rows.sparkSession
+    spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     _scoped_folders.get([]).append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    # Dictionaries take a third of the writing time, which a short-lived copy does not earn back.
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -18,6 +18,9 @@ from tokensieve.schemas import EXPORTED_TABLES, TABLES
 from tokensieve.sources.folders import Folder
 from tokensieve.sources.scratch import materialize, scratch_scope, shared_folder
 
+# After this many appends a table is rewritten as one folder, so that a stream's small files do not pile up in it.
+MAX_APPENDS = 500
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table that a job published in ``folder``, or else ``<name>.parquet`` with its declared schema."""
@@ -55,6 +58,11 @@ class Store:
         """Where the table's current files are, for readers other than Spark."""
         return [f"{self.root}/{name}/{folder}" for folder in self._tables[name]["folders"]]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no current table uses. The store never deletes them, since a reader may still be on one."""
+        current = {folder.split("/")[0] for table in self._tables.values() for folder in table["folders"]}
+        return [f"{self.root}/{path}" for path in self._folder.find("*/write=*") if path.split("/")[1] not in current]
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The table's rows. One that was never written is empty, with its declared columns or ``schema``."""
         if not self.has(name):
@@ -78,13 +86,14 @@ class Store:
         finally:
             self._load()
 
-    def apply_once(self, writer: str, batch: int, step: Callable[[], object]) -> None:
-        """Run ``step`` in a transaction, unless ``writer`` has already published this batch number or a later one."""
+    def apply_once(self, writer: str, batch: int, step: Callable[[], object]) -> bool:
+        """Run ``step`` in a transaction unless ``writer`` has published this batch or a later one; say if it ran."""
         if writer in self.marks and self.marks[writer] >= batch:
-            return
+            return False
         with scratch_scope(), self.transaction():
             step()
             self.marks[writer] = batch
+        return True
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
@@ -97,9 +106,9 @@ class Store:
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows without touching the stored ones, and return the table."""
-        if self._is_seeded(name):
-            rows = self.read(name).unionByName(_declared_columns(name, rows))
+        """Add rows to the stored ones, and return the table."""
+        if self._is_seeded(name) or (self.has(name) and len(self.folders(name)) >= MAX_APPENDS):
+            return self.replace(name, self.read(name).unionByName(_declared_columns(name, rows)))
         written = self._write(name, rows)
         self._tables[name]["folders"] += written
         return self.read(name)

@@ -1,11 +1,12 @@
-"""Streams over event time. None sets a watermark: a late row, however late, corrects the results that it touches."""
+"""Streams over event time, in which a late row corrects the results that it touches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokensieve.clock import HOUR, MINUTE
+from tokensieve.clock import DAY, HOUR, MINUTE
 from tokensieve.functions.times import floor_to
 from tokensieve.operators.picks import last_per_key
+from tokensieve.operators.quotes import candle_figures, price_quotes
 from tokensieve.operators.sequences import as_of_join, number_sessions
 from tokensieve.operators.trends import candidate_words
 from tokensieve.rules import DEFAULT_RULES, Rules
@@ -25,6 +26,37 @@ ENRICHED_REPORTS = (
 )
 
 
+def stream_price_candles(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    seconds: int = 5 * MINUTE,
+    max_lateness: int = 2 * DAY,
+    pace: Pace = DRAIN,
+) -> DataFrame:
+    """Keep each token's price candles current in ``live_candles``, the open ones too.
+
+    Spark's state store holds the candles, and the watermark closes each ``max_lateness`` seconds after its end. That
+    is by default as long as any token is kept.
+    """
+    store = Store(spark, output)
+    candles = (
+        price_quotes(read_stream(spark, source, "pair_observations", pace), "id", "volume")
+        .withColumn("event_time", F.timestamp_seconds("observed_ts"))
+        .withWatermark("event_time", f"{max_lateness} seconds")
+        .groupBy("id", F.window("event_time", f"{seconds} seconds").alias("bucket_start"))
+        .agg(*candle_figures())
+        .withColumn("bucket_start", F.unix_seconds("bucket_start.start"))
+    )
+
+    def step(changed: DataFrame) -> None:
+        store.upsert("live_candles", changed, ["id", "bucket_start"])
+
+    run_stream(candles, store, "price_candles", step, pace)
+    return store.read("live_candles", candles.schema)
+
+
 def stream_coverage_sessions(
     spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = DRAIN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -65,9 +97,9 @@ def stream_trending_words(
     first_seen = F.min("first_seen").alias("first_seen")
 
     def step(sightings: DataFrame) -> None:
-        names = sightings.groupBy("id", "name", "quarter").agg(first_seen)
+        names = materialize(sightings.groupBy("id", "name", "quarter").agg(first_seen))
         uses = store.append("word_uses", candidate_words(names, rules.trends).drop("name", "position"))
-        quarters = sightings.agg(F.collect_set("quarter")).first()[0]
+        quarters = names.agg(F.collect_set("quarter")).first()[0]
         windows = {quarter - back for quarter in quarters for back in range(0, TREND_WINDOW, TREND_SLIDE)}
         covered = {window + ahead for window in windows for ahead in range(0, TREND_WINDOW, TREND_SLIDE)}
         counts = (

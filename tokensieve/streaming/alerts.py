@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tokensieve.functions.conditions import holds
 from tokensieve.functions.gate import is_admitted
 from tokensieve.functions.retention import is_illiquid, liquidity_ratio
-from tokensieve.operators.history import SUMMARY_COLUMNS, admitted_summaries, running_tiers
+from tokensieve.functions.scores import composite_score
+from tokensieve.operators.history import SUMMARY_COLUMNS, running_tiers, single_summary
 from tokensieve.operators.picks import first_per_key, last_per_key
 from tokensieve.operators.scams import gravest_status, listed_mints
 from tokensieve.operators.skew import Salted
@@ -33,7 +34,8 @@ def stream_shortlist_alerts(
     """
     store = Store(spark, output)
 
-    def step(summaries: DataFrame) -> None:
+    def step(batch: DataFrame) -> None:
+        summaries = materialize(batch).withColumns(single_summary("observed_ts"))
         require_arrival_order(store, "shortlist_alerts", summaries)
         # A token's saved summary has no seq, and so leads its new rows.
         state = summaries.select("id", *SUMMARY_COLUMNS)
@@ -47,8 +49,9 @@ def stream_shortlist_alerts(
         )
         store.insert_missing("tier_alerts", first_per_key(reached, ["id"], ["seq"]), ["id"])
 
-    admitted = admitted_summaries(read_stream(spark, source, "pair_observations", pace), rules)
-    stream = admitted.select("id", "seq", "observed_ts", "name", "fdv", *SUMMARY_COLUMNS)
+    admitted = read_stream(spark, source, "pair_observations", pace).where(is_admitted(rules.gate))
+    score = composite_score(rules.score).alias("composite_score")
+    stream = admitted.select("id", "seq", "observed_ts", "name", "fdv", score)
     run_stream(stream, store, "shortlist_alerts", step, pace)
     return store.read("tier_alerts", TIER_ALERTS)
 

@@ -13,7 +13,7 @@ from tokensieve.operators.sequences import next_serial_id
 from tokensieve.plans.batcher import export_payloads, merge_into_batches
 from tokensieve.rules import DEFAULT_RULES, Rules
 from tokensieve.schemas import SNAPSHOTS
-from tokensieve.sources.responses import parse_responses, unreadable_responses
+from tokensieve.sources.responses import count_deliveries, parse_responses, unreadable_responses
 from tokensieve.sources.scratch import materialize
 from tokensieve.sources.store import Store
 from tokensieve.streaming.runner import DRAIN, Pace, read_stream, run_stream
@@ -43,7 +43,7 @@ def stream_feed_to_store(
     store = Store(spark, output)
 
     def step(responses: DataFrame) -> None:
-        parsed = materialize(parse_responses(responses))
+        parsed = materialize(parse_responses(count_deliveries(responses)))
         store.insert_missing("quarantined_responses", unreadable_responses(parsed), ["response_id"])
         _apply_records(store, materialize(requested_records(parsed, rules)), rules)
 

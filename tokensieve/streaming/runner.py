@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokensieve.schemas import TABLES
-from tokensieve.sources.scratch import materialize, scratch_scope
 from tokensieve.sources.store import Store
 
 
@@ -37,14 +36,14 @@ def read_stream(spark: SparkSession, source: str, name: str, pace: Pace) -> Data
 def run_stream(stream: DataFrame, store: Store, name: str, step: Callable[[DataFrame], object], pace: Pace) -> None:
     """Call ``step`` with each micro-batch's new or updated rows, inside a transaction of ``store``.
 
+    Each use of a batch reads all its columns again, so a step with several uses should materialize it.
     The batch number is published with the tables, so a batch that Spark repeats after a stop is not applied again.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            # Also a repeated batch must be computed, so that Spark saves the state of the operators before the sink.
-            rows = materialize(batch, reader=store.spark)
-            store.apply_once(name, batch_id, lambda: step(rows))
+        if not store.apply_once(name, batch_id, lambda: step(batch)):
+            # Spark saves the state of the operators before the sink only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     query = (

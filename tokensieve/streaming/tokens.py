@@ -29,7 +29,8 @@ def stream_token_state(
     """
     store = Store(spark, output)
 
-    def step(observations: DataFrame) -> None:
+    def step(batch: DataFrame) -> None:
+        observations = materialize(batch)
         require_arrival_order(store, "token_state", observations)
         replay_into(store, observations, rules)
 
@@ -81,7 +82,8 @@ def stream_running_scores(
         recent = store.append("score_log", snapshots).where(F.col("hour_start") >= F.lit(earliest))
         affected = materialize(Salted(recent, token_hour, ["id"]).join(touched, "left_semi"))
         hours = store.upsert("score_summaries", summarize(affected, rules.history, token_hour), token_hour)
-        totals = merge_summaries(hours.join(touched, "token_id", "left_semi"), ["token_id"], ["hour_start"], rules.history)
+        their_hours = hours.join(touched, "token_id", "left_semi")
+        totals = merge_summaries(their_hours, ["token_id"], ["hour_start"], rules.history)
         enough = has_enough_history(rules.history)
         scores = [F.when(enough, value).alias(name) for name, value in summary_scores(rules.history).items()]
         changed = totals.select("token_id", "snapshot_count", "latest_timestamp", *scores)
