@@ -8,7 +8,7 @@ import pytest
 from tests.builders import by_key, token, write_source
 from tests.comparison import assert_same_rows
 from tokensieve.operators.graph import connected_components
-from tokensieve.operators.similarity import MAX_PAIRED_SIZE, similar_pairs
+from tokensieve.operators.similarity import PAIRS_PER_SIGNATURE, similar_pairs
 from tokensieve.plans.fraud import blacklist_proximity, link_families
 
 
@@ -44,11 +44,12 @@ def test_families_and_distances_follow_chains_through_a_common_placeholder(spark
 
 
 @pytest.mark.usefixtures("tiny_slices")
-@pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
-def test_similarity_join_finds_exactly_the_similar_pairs(spark, threshold):
+@pytest.mark.parametrize(("threshold", "crowd_limit"), [(0.7, PAIRS_PER_SIGNATURE), (0.7, 0.2), (0.3, 1), (1.0, 0)])
+def test_similarity_join_finds_exactly_the_similar_pairs(spark, monkeypatch, threshold, crowd_limit):
+    monkeypatch.setattr("tokensieve.operators.similarity.PAIRS_PER_SIGNATURE", crowd_limit)
     rng = random.Random(2)
     names = {"aaa", "aaaa", "aaab", "ab", "", "🚀🚀🚀", "🚀🚀🚀🚀"}
-    for length in (3, 4, 5, 7, 9, 12, 20, MAX_PAIRED_SIZE - 4, MAX_PAIRED_SIZE + 2, MAX_PAIRED_SIZE + 20, 400):
+    for length in (3, 4, 5, 7, 9, 12, 20, 60, 66, 84, 400):
         letters = rng.choices("abcdefgh犬", k=length)
         for _ in range(25):
             names.add("".join(letters))

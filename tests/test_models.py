@@ -14,42 +14,10 @@ from tokensieve.rules import DEFAULT_RULES
 from tokensieve.schemas import RATIOS
 from tokensieve.sources.store import Store, read_table
 
-CRASH_LABELS = """
-    SELECT id, max(observed_ts) FILTER (number = 10) AS cutoff_ts, bool_or(illiquid), cutoff_ts >= 1741042800
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY observed_ts, seq) AS number,
-            (cur_liq_usd / nullif(fdv, 0) < 0.03) IS TRUE AS illiquid
-        FROM pair_observations
-        WHERE id IS NOT NULL
-    )
-    GROUP BY id
-    HAVING count(*) > 10 AND NOT bool_or(illiquid AND number <= 10)
-"""
-SCAM_LABELS = """
-    SELECT id, (token_address IN (SELECT token_address FROM blacklist WHERE status = 'confirmed')) IS TRUE,
-        (created_timestamp >= 1741017600) IS TRUE
-    FROM token_data
-"""
-RETURN_SAMPLES = f"""
-    SELECT liquidity_term, turnover_term, pressure_term, valuation_term, momentum_term, ln(q.price_usd / a.price_usd)
-    FROM ({definition("admitted_observations")}) a
-    JOIN ({definition("score_terms")}) t USING (seq)
-    JOIN pair_observations q ON q.id = a.id AND q.observed_ts - a.observed_ts BETWEEN 300 AND 3600
-    WHERE a.price_usd > 0 AND q.price_usd > 0 AND liquidity + turnover + valuation + momentum IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY a.seq ORDER BY q.observed_ts, q.seq) = 1
-"""
-PROFILES = f"""
-    SELECT address, report_id, {", ".join(holder_profiles.FIGURES)}
-    FROM holder_reports
-    WHERE address IS NOT NULL AND {" + ".join(holder_profiles.FIGURES)} IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY address ORDER BY reported_ts, report_id) = 1
-    ORDER BY report_id
-"""
-
-
-def query(source: str, sql: str) -> list[tuple]:
+
+def defined(name: str, source: str, clause: str = "") -> list[tuple]:
     with connect(source) as connection:
-        return connection.sql(sql).fetchall()
+        return connection.sql(f"{definition(name)} {clause}").fetchall()
 
 
 def held_out_auc(rows, label: str, probability: str) -> float:
@@ -60,7 +28,7 @@ def held_out_auc(rows, label: str, probability: str) -> float:
 
 def test_crash_risk_generalises_and_its_saved_model_scores_alike(spark, large, output):
     rows = crash_risk.crash_risk_model(spark, large, output).collect()
-    assert_same_rows([row[:4] for row in rows], query(large, CRASH_LABELS))
+    assert_same_rows([row[:4] for row in rows], defined("crash_labels", large))
     store, auc = Store(spark, output), held_out_auc(rows, "crashed", "risk")
     assert auc >= 0.7
     assert store.read(crash_risk.MODEL_NAME).first().held_out_auc == pytest.approx(auc, abs=0.01)
@@ -87,7 +55,7 @@ def test_crash_signs_ignore_everything_after_the_cutoff(spark, tmp_path):
 
 def test_suspicion_generalises_and_its_saved_model_scores_alike(spark, large, output):
     rows = suspicion.blacklist_model(spark, large, output).collect()
-    assert_same_rows([row[:3] for row in rows], query(large, SCAM_LABELS))
+    assert_same_rows([row[:3] for row in rows], defined("scam_labels", large))
     assert held_out_auc(rows, "blacklisted", "suspicion") >= 0.65
     presented = read_table(spark, large, "token_data").select("id", *suspicion.FIELDS)
     again = suspicion.predict_suspicion(Store(spark, output), presented)
@@ -112,7 +80,7 @@ def test_held_out_labels_do_not_train_the_model(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["medium", "awkward"])
 def test_score_weights_solve_the_ridge_problem(spark, tables, request):
     source = request.getfixturevalue(tables)
-    samples = np.array(query(source, RETURN_SAMPLES))
+    samples = np.array(defined("return_samples", source))
     inputs, count = np.column_stack([np.ones(len(samples)), samples[:, :5]]), len(samples)
     weights = np.linalg.solve(inputs.T @ inputs / count + np.diag([0] + [0.001] * 5), inputs.T @ samples[:, 5] / count)
     expected = [(term, weight, count) for term, weight in zip(("intercept", *RATIOS), weights, strict=True)]
@@ -134,7 +102,7 @@ def least_cost_found(points: np.ndarray) -> float:
 
 def test_holder_clusters_are_tight_and_settled(spark, medium, output):
     rows = holder_profiles.holder_profile_clusters(spark, medium, output).orderBy("report_id").collect()
-    profiles = query(medium, PROFILES)
+    profiles = defined("launch_profiles", medium, "ORDER BY report_id")
     assert [row[:2] for row in rows] == [profile[:2] for profile in profiles]
     figures, clusters = np.array([profile[2:] for profile in profiles]), np.array([row.cluster for row in rows])
     points = (figures - figures.mean(axis=0)) / figures.std(axis=0)
@@ -180,8 +148,8 @@ def test_anomalies_rank_a_wash_trader_first_and_leave_out_known_scams(spark, med
     assert (ranked[0].id, ranked[0].main_trait) == ("washed", "trade_size")
     assert [row.rank for row in ranked] == list(range(1, len(ranked) + 1))
     assert [row.anomaly_score for row in ranked] == sorted((row.anomaly_score for row in ranked), reverse=True)
-    pulled = query(source, definition("rug_pull_events"))
-    bundled = query(source, f"{definition('bundler_signals')} WHERE bundled")
+    pulled = defined("rug_pull_events", source)
+    bundled = defined("bundler_signals", source, "WHERE bundled")
     assert not {row[0] for row in pulled + bundled} & {row.id for row in ranked}
 
 

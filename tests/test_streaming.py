@@ -11,6 +11,7 @@ from tests.builders import NOW, observations, read_rows, write_file
 from tests.comparison import assert_matches_definition, assert_same_rows
 from tokensieve.jobs import JOBS
 from tokensieve.plans.feeds import batch_payload_export
+from tokensieve.plans.steps import admission_gate
 from tokensieve.schemas import EXPORTED_TABLES, TABLES
 from tokensieve.sources.folders import Folder
 from tokensieve.sources.store import Store
@@ -57,6 +58,9 @@ def assert_side_tables_agree(spark, name: str, store: Store, result, source: str
     if name == "stream_batch_export":
         exported = batch_payload_export(spark, source)
         assert_same_rows(store.read("payloads").select("payload").collect(), exported.select("payload").collect())
+    if name == "stream_token_upsert":
+        rejected = admission_gate(spark, source).where("NOT admitted").select("seq", "reasons")
+        assert_same_rows(store.read("rejected_observations").select("seq", "reasons").collect(), rejected.collect())
     snapshot_tables = {"stream_token_state": "score_snapshots", "stream_feed_to_store": "lite_snapshots"}
     if name in snapshot_tables:
         snapshots = store.read(snapshot_tables[name])

@@ -1,11 +1,15 @@
 """An exact similarity join on the trigrams of names.
 
-With every name's trigrams sorted rarest first, two similar names must share some of their leading ones (Xiao et al.,
-"Efficient Similarity Joins for Near Duplicate Detection", 2008). Single trigrams are too few to tell millions of
-names apart, so names meet on *pairs* of leading trigrams (Wang et al., "Can We Beat the Prefix Filtering?", 2012).
-Common words sort last, and so do not bring names together.
+With every name's trigrams sorted rarest first, the first trigram that two similar names share lies near the front of
+both (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). So do the second and the third.
+Names therefore meet on a *signature* of leading trigrams. It starts as one trigram, and wherever it would bring too
+many names together it is lengthened by the next, which splits the crowd without losing a pair.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +17,8 @@ from tokensieve.functions.text import trigrams
 from tokensieve.operators.skew import Salted
 from tokensieve.sources.scratch import materialize
 
-# Longer names would have too many pairs of leading trigrams, and meet on single ones instead.
-MAX_PAIRED_SIZE = 64
+# About how many pairs can be ruled out in the time it takes to shuffle one more signature.
+PAIRS_PER_SIGNATURE = 100
 
 
 def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
@@ -24,65 +28,86 @@ def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    small, large = F.col("small"), F.col("large")
-    shared = F.size(F.array_intersect(small["trigrams"], large["trigrams"]))
-    in_order = small["row"]["name"] < large["row"]["name"]
-    return (
-        _candidates(materialize(_rarest_first(materialize(names))), threshold)
-        .select(
-            F.when(in_order, small["row"]).otherwise(large["row"]).alias("a"),
-            F.when(in_order, large["row"]).otherwise(small["row"]).alias("b"),
-            (shared / (small["size"] + large["size"] - shared)).alias("similarity"),
-        )
-        .where(F.col("similarity") >= threshold)
-        .distinct()
-    )
+    sets = materialize(_rarest_first(materialize(names)))
+    found = (_verified_pairs(entries, threshold) for entries in _uncrowded_signatures(sets, threshold))
+    return reduce(DataFrame.union, found).distinct()
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Each ``row`` with its ``trigrams`` in ascending order of how many names have them."""
+    """Each ``row`` with its ``trigrams`` in ascending order of how many names have them, and a 64-bit ``sketch``."""
     uses = names.select(F.struct("*").alias("row"), F.explode(trigrams("name")).alias("trigram"))
     counted = Salted(uses, ["trigram"], ["row"]).join(materialize(uses.groupBy("trigram").count()), "left")
-    ordered = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
-    return counted.groupBy("row").agg(ordered.alias("trigrams"), F.count("*").cast("int").alias("size"))
+    return counted.groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("trigrams"),
+        F.count("*").cast("int").alias("size"),
+        F.expr("bit_or(shiftleft(1L, pmod(hash(trigram), 64)))").alias("sketch"),
+    )
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a ``small`` and a ``large`` set that share a signature and have enough trigrams left after it."""
+def _uncrowded_signatures(sets: DataFrame, threshold: float) -> Iterator[DataFrame]:
+    """For each signature length in turn, the entries that are to be compared at it.
 
-    def least_overlap(sizes: Column) -> Column:
-        return _at_least(sizes * (threshold / (1 + threshold)))
+    Every set enters twice: as the smaller of a pair and as the larger, with the least ``overlap`` it then needs.
+    """
+    share = F.when(F.col("is_smaller"), 2 * threshold / (1 + threshold)).otherwise(threshold)
+    crowd = sets.withColumn("is_smaller", F.explode(F.lit([True, False]))).withColumns(
+        {
+            "overlap": _at_least(F.col("size") * share),
+            "signature": F.lit(0),
+            "last": F.lit(0),
+            "crowd_size": F.lit(float("inf")),
+        }
+    )
+    for length in count(1):
+        entries = crowd.withColumn("last", F.explode(F.sequence(F.col("last") + 1, _furthest(length)))).withColumns(
+            {
+                "signature": F.xxhash64("signature", F.element_at("trigrams", F.col("last"))),
+                "most_shared": length + F.col("size") - F.col("last"),
+            }
+        )
+        crowds = materialize(_crowds(entries, length))
+        if crowds.isEmpty():
+            yield entries
+            return
+        judged = Salted(entries.drop("crowd_size"), ["signature"], ["row"]).join(crowds, "left")
+        # A set that needs no more than the signature cannot count on sharing a longer one.
+        yield judged.where(F.isnull("crowd_size") | (F.col("overlap") <= length))
+        crowd = judged.where("crowd_size IS NOT NULL AND last < size")
 
-    # The smaller set of a pair decides whether they meet on one trigram or two; the larger offers what may be asked.
-    size = F.col("size")
-    is_paired = (least_overlap(2 * size) >= 2) & (size <= MAX_PAIRED_SIZE)
-    smaller = _signatures(sets, "small", least_overlap(2 * size), singles=~is_paired, pairs=is_paired)
-    least_partner = _at_least(size * threshold)
-    needs_singles = (least_overlap(2 * least_partner) < 2) | (size > MAX_PAIRED_SIZE)
-    larger = _signatures(sets, "large", least_partner, singles=needs_singles, pairs=least_partner <= MAX_PAIRED_SIZE)
 
-    small, large = F.col("small"), F.col("large")
-    is_ordered = F.struct("small.size", "small.row.name") < F.struct("large.size", "large.row.name")
-    can_match = F.least(small["reach"], large["reach"]) >= least_overlap(small["size"] + large["size"])
-    # The planner does not know how much the signatures multiply the rows, and must not broadcast them.
-    return Salted(larger, ["signature"], ["large.row"]).join(smaller.hint("merge")).where(can_match & is_ordered)
+def _furthest(length: int) -> Column:
+    """The last place at which a set can have the ``length``-th trigram that it shares with a similar one."""
+    return F.least(F.col("size") - F.col("overlap") + length, "size")
 
 
-def _signatures(sets: DataFrame, side: str, overlap: Column, *, singles: Column, pairs: Column) -> DataFrame:
-    """One row per signature on which a set may meet a partner that shares at least ``overlap`` of its trigrams.
+def _crowds(entries: DataFrame, length: int) -> DataFrame:
+    """The signatures that are cheaper to lengthen than to compare, as long as lengthening still halves them."""
+    pairs = F.count_if("is_smaller") * F.count_if(~F.col("is_smaller")).cast("double")
+    longer_signatures = F.sum(_furthest(length + 1) - F.col("last"))
+    is_crowded = (pairs > PAIRS_PER_SIGNATURE * longer_signatures) & (2 * F.count("*") <= F.max("crowd_size"))
+    sizes = entries.groupBy("signature").agg(F.count("*").alias("crowd_size"), is_crowded.alias("is_crowded"))
+    return sizes.where("is_crowded").drop("is_crowded")
 
-    ``reach`` is the most the two can share if the signature holds their first common trigrams.
-    """
-    size, last, first = F.col("size"), F.col("last"), F.col("first")
-    spare = size - overlap
-    is_single = first == last
-    signature = F.xxhash64(F.element_at("trigrams", first), F.element_at("trigrams", last))
-    reach = size - last + F.when(is_single, 1).otherwise(2)
-    return (
-        sets.withColumn("last", F.explode(F.sequence(F.lit(1), F.least(spare + 2, size))))
-        .withColumn("first", F.explode(F.sequence(F.when(pairs, 1).otherwise(last), last)))
-        .where(~is_single | (singles & (last <= spare + 1)))
-        .select(signature.alias("signature"), F.struct("row", "trigrams", "size", reach.alias("reach")).alias(side))
+
+def _verified_pairs(entries: DataFrame, threshold: float) -> DataFrame:
+    larger = Salted(entries.where("NOT is_smaller").alias("large"), ["signature"], ["row"])
+    # The planner does not know how much the signatures multiply the rows, and must not broadcast them.
+    meetings = larger.join(entries.where("is_smaller").alias("small").hint("merge"))
+
+    sizes = F.col("small.size") + F.col("large.size")
+    needed = _at_least(sizes * (threshold / (1 + threshold)))
+    # Each bit in which the sketches differ stands for a trigram that only one of the names has.
+    unshared = F.bit_count(F.col("small.sketch").bitwiseXOR(F.col("large.sketch")))
+    can_match = (unshared <= sizes - 2 * needed) & (F.least("small.most_shared", "large.most_shared") >= needed)
+    is_new_pair = F.struct("small.size", "small.row.name") < F.struct("large.size", "large.row.name")
+    shared = F.size(F.array_intersect("small.trigrams", "large.trigrams"))
+    # As separate filters, the optimizer could put the costly intersection before the cheap tests.
+    similarity = F.when(can_match & is_new_pair, shared / (sizes - shared))
+    in_order = F.col("small.row.name") < F.col("large.row.name")
+    return meetings.where(similarity >= threshold).select(
+        F.when(in_order, F.col("small.row")).otherwise(F.col("large.row")).alias("a"),
+        F.when(in_order, F.col("large.row")).otherwise(F.col("small.row")).alias("b"),
+        similarity.alias("similarity"),
     )
 
 

@@ -167,7 +167,8 @@ def screening_funnel(
     """Count how many observed tokens get through each stage of a trial screening."""
     observations = read_table(spark, source, "pair_observations")
     trial = Store(spark, seed=source)
-    ranked = rank(ingest(trial, observations, now, rules), now, rules)
+    with trial.transaction():
+        ranked = rank(ingest(trial, observations, now, rules), now, rules)
     fates = (
         observations.where("id IS NOT NULL")
         .groupBy("id")

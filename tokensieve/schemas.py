@@ -111,6 +111,16 @@ RECORD_FIELDS = {
     "links": struct_of({"twitter": TEXT, "website": TEXT}),
 }
 
+# A record as the feed's JSON has it, with the keys that are spelt differently there.
+RESPONSE_RECORD = struct_of({**RECORD_FIELDS, "chain_id": LONG, "mint_authority": FLAG, "freeze_authority": FLAG})
+RESPONSE_KEYS = {
+    "market_cap_usd": "marketCapUSD",
+    "liquidity_usd": "liquidityUSD",
+    "liquidity_pool_burn_percentage": "liquidityPoolBurnPercentage",
+    "top10_holders_supply_perc": "top10HoldersSupplyPerc",
+    "pool_creation_block_timestamp": "poolCreationBlockTimestamp",
+}
+
 HOLDER_FIGURES = {
     "holders": INT,
     "top10_holders_supply_perc": DOUBLE,

@@ -2,6 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
+
+from tokensieve.schemas import DOUBLE, FLAG, RESPONSE_KEYS, RESPONSE_RECORD, TEXT
 
 
 def count_deliveries(responses: DataFrame) -> DataFrame:
@@ -39,50 +42,27 @@ def unreadable_responses(parsed: DataFrame) -> DataFrame:
 
 def response_records(parsed: DataFrame) -> DataFrame:
     """One row per element of a readable response, with its ``position`` from 1 and its typed ``record``."""
-    elements = parsed.select("response_id", "received_ms", F.posexplode("records").alias("index", "record"))
-    position = (F.col("index") + 1).alias("position")
-    return elements.select("response_id", position, "received_ms", typed_record(F.col("record")).alias("record"))
+    # The outer form keeps the optimizer from extracting the array again just to test it for emptiness.
+    elements = parsed.select("response_id", "received_ms", F.posexplode_outer("records").alias("index", "record"))
+    position, record = (F.col("index") + 1).alias("position"), typed_record(F.col("record")).alias("record")
+    return elements.where("index IS NOT NULL").select("response_id", position, "received_ms", record)
 
 
 def typed_record(record: Column) -> Column:
-    """Turn a VARIANT record into a struct. A field that is missing or holds the wrong kind of value is null."""
-    return F.struct(
-        _text(record, "id").alias("id"),
-        _whole_number(record, "buys", "int").alias("buys"),
-        _whole_number(record, "sells", "int").alias("sells"),
-        _text(record, "address").alias("address"),
-        _number(record, "marketCapUSD").alias("market_cap_usd"),
-        _text(record, "name").alias("name"),
-        _text(record, "symbol").alias("symbol"),
-        _number(record, "liquidityUSD").alias("liquidity_usd"),
-        _number(record, "liquidityPoolBurnPercentage").alias("liquidity_pool_burn_percentage"),
-        _number(record, "top10HoldersSupplyPerc").alias("top10_holders_supply_perc"),
-        _whole_number(record, "poolCreationBlockTimestamp", "bigint").alias("pool_creation_block_timestamp"),
-        F.struct(*(_text(record, f"links.{link}").alias(link) for link in ("twitter", "website"))).alias("links"),
-        _whole_number(record, "chain_id", "bigint").alias("chain_id"),
-        _flag(record, "mint_authority").alias("mint_authority"),
-        _flag(record, "freeze_authority").alias("freeze_authority"),
-    )
-
-
-def _text(record: Column, path: str) -> Column:
-    return F.try_variant_get(record, f"$.{path}", "string")
-
-
-def _literal(record: Column, path: str) -> Column:
-    """The field as JSON text. Strings keep their quotes, so "12" and "true" pass for neither number nor flag."""
-    return F.to_json(F.try_variant_get(record, f"$.{path}", "variant"))
-
-
-def _number(record: Column, path: str) -> Column:
-    return _literal(record, path).try_cast("double")
-
-
-def _whole_number(record: Column, path: str, data_type: str) -> Column:
-    truncated = F.try_variant_get(record, f"$.{path}", data_type)
-    return F.when(_number(record, path) == truncated, truncated)
-
-
-def _flag(record: Column, path: str) -> Column:
-    literal = _literal(record, path)
-    return F.when(literal == "false", False).when(literal == "true", True)
+    """Turn a VARIANT record into its declared struct. A field that is missing or of the wrong kind is null."""
+    return _typed(record, "$", RESPONSE_RECORD)
+
+
+def _typed(record: Column, path: str, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        paths = {name: f"{path}.{RESPONSE_KEYS.get(name, name)}" for name in data_type.names}
+        return F.struct(*(_typed(record, paths[field.name], field.dataType).alias(field.name) for field in data_type))
+    value = F.try_variant_get(record, path, data_type.simpleString())
+    if data_type == TEXT:
+        return value
+    # A VARIANT cast takes "12", true and 12.5 for whole numbers, so the value must agree with the field's JSON text.
+    literal = F.to_json(F.try_variant_get(record, path, "variant"))
+    if data_type == FLAG:
+        return F.when(literal == value.cast("string"), value)
+    number = literal.try_cast("double")
+    return number if data_type == DOUBLE else F.when(number == value, value)

@@ -37,8 +37,8 @@ def stream_price_candles(
 ) -> DataFrame:
     """Keep each token's price candles current in ``live_candles``, the open ones too.
 
-    Spark's state store holds the candles, and the watermark closes each ``max_lateness`` seconds after its end. That
-    is by default as long as any token is kept.
+    Spark's state store holds the candles, and the watermark closes each ``max_lateness`` seconds after its end, by
+    default as long as any token is kept. A row that comes later still is in ``price_candles`` but not here.
     """
     store = Store(spark, output)
     candles = (

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokensieve.functions.conditions import holds
 from tokensieve.functions.gate import is_admitted, rejections
 from tokensieve.functions.times import hour_start
 from tokensieve.operators.history import SNAPSHOT_ORDER, has_enough_history, merge_summaries, summarize, summary_scores
@@ -43,24 +42,22 @@ def stream_token_upsert(
 ) -> DataFrame:
     """Merge a stream of observations into the token table, and set rejected ones aside.
 
-    The greatest ``seq`` wins in whatever order files arrive, and stamps the token with its ``observed_ts``.
+    Spark's state store holds each token's admitted observation with the greatest ``seq``, so files may arrive in any
+    order. An update stamps the token with that observation's time.
     """
     store = Store(spark, output, seed=source)
+    observations = read_stream(spark, source, "pair_observations", pace)
+    rejected = rejected_rows(observations, rejections(rules.gate))
+    latest = latest_updates(observations.where(is_admitted(rules.gate)))
 
-    def step(observations: DataFrame) -> None:
-        store.append("rejected_observations", rejected_rows(observations, rejections(rules.gate)))
-        latest = latest_updates(observations.where(is_admitted(rules.gate)))
-        updates = materialize(latest.join(store.read("token_progress", TOKEN_PROGRESS), "id", "left"))
-        winners = updates.where(~holds(F.col("last_seq") > F.col("seq")))
-        store.replace("token_data", upsert_tokens(store.read("token_data"), winners, F.col("observed_ts")))
-        progress = updates.select(
-            "id",
-            F.greatest("seq", "last_seq").alias("last_seq"),
-            (F.col("writes") + F.zeroifnull("admitted_count")).alias("admitted_count"),
-        )
-        store.upsert("token_progress", progress, ["id"])
-
-    run_stream(read_stream(spark, source, "pair_observations", pace), store, "token_upsert", step, pace)
+    def step(batch: DataFrame) -> None:
+        rows = materialize(batch)
+        store.append("rejected_observations", rows.where("reasons IS NOT NULL").select(*rejected.columns))
+        updates = rows.where("reasons IS NULL")
+        store.replace("token_data", upsert_tokens(store.read("token_data"), updates, F.col("observed_ts")))
+        store.upsert("token_progress", updates.selectExpr("id", "seq AS last_seq", "writes AS admitted_count"), ["id"])
+
+    run_stream(latest.unionByName(rejected, allowMissingColumns=True), store, "token_upsert", step, pace)
     tokens = store.read("token_data").select("id", "name", "twitter", "fdv", "price_usd", AVERAGE, PRIORITY)
     return tokens.join(store.read("token_progress", TOKEN_PROGRESS), "id", "left").fillna({"admitted_count": 0})
 
