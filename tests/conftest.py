@@ -15,7 +15,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
@@ -67,3 +67,9 @@ def tiny_slices(spark) -> Iterator[None]:
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(params=["whole keys", pytest.param("hot keys cut", marks=pytest.mark.slow)])
+def either_plan(request) -> None:
+    if request.param == "hot keys cut":
+        request.getfixturevalue("tiny_slices")

@@ -43,7 +43,15 @@ def test_families_and_distances_follow_chains_through_a_common_placeholder(spark
     assert families == {member["id"]: ("between", 205, 5) for member in tokens[:5] + crowd}
 
 
-@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.slow
+def test_distances_have_no_limit(spark, tmp_path):
+    chain = [token(f"{n:03}", token_address=f"{n}", twitter=f"{n // 2}", website=f"{(n + 1) // 2}") for n in range(80)]
+    entry = {"id": 1, "status": "confirmed", "address": "pool", "token_address": "0"}
+    distances = blacklist_proximity(spark, write_source(tmp_path, token_data=chain, blacklist=[entry]))
+    assert by_key(distances, "id", "hops") == {member["id"]: hops for hops, member in enumerate(chain)}
+
+
+@pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize(("threshold", "crowd_limit"), [(0.7, PAIRS_PER_SIGNATURE), (0.7, 0.2), (0.3, 1), (1.0, 0)])
 def test_similarity_join_finds_exactly_the_similar_pairs(spark, monkeypatch, threshold, crowd_limit):
     monkeypatch.setattr("tokensieve.operators.similarity.PAIRS_PER_SIGNATURE", crowd_limit)

@@ -5,6 +5,7 @@ import statistics
 from collections import defaultdict
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tokensieve.operators.sequences import as_of_join, exact_medians, with_seria
 from tokensieve.operators.skew import SLICES_PER_PARTITION, Cuts, Salted
 from tokensieve.operators.timeline import SLICE, Timeline, highest, last_known, neighbour, row_count, total
 from tokensieve.plans.scores import score_history
+from tokensieve.sources.scratch import materialize
 
 MANY = 900_000
 
@@ -105,6 +107,21 @@ def test_serial_ids_are_consecutive_in_order(events):
     assert numbered == {number: row.seq for number, row in enumerate(in_order, 1000)}
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_failed_tasks_change_neither_ids_nor_joins(events):
+    @F.udf("boolean")
+    def fails_at_first(seq):
+        if seq % 100 == 99 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost")
+        return True
+
+    def numbered(rows: DataFrame) -> list:
+        with_ids = with_serial_ids(rows, ["seq"], 1000)
+        return materialize(Salted(with_ids, ["key"], ["id"]).join(events.groupBy("key").count())).collect()
+
+    assert_same_rows(numbered(events.where(fails_at_first("seq"))), numbered(events))
+
+
 @pytest.mark.usefixtures("tiny_slices")
 def test_exact_medians(events):
     values = defaultdict(list)

@@ -107,6 +107,12 @@ def test_trending_words_boost_by_literal_substring(spark, tmp_path):
     assert by_key(steps.trend_boost(spark, source).where("boosted"), "id", PRIORITY) == dict.fromkeys(boosted, 0.5)
 
 
+def test_names_are_cut_at_single_spaces_and_lower_cased_by_unicode_rules(spark, tmp_path):
+    source = write_source(tmp_path, token_data=[token("a", name=" İI  ΟΔΟΣ A\tB\xa0C sixth")])
+    words = by_key(names.name_words(spark, source), "position", "word")
+    assert words == {1: "", 2: "i\u0307i", 3: "", 4: "οδος", 5: "a\tb\xa0c"}
+
+
 def test_changed_rules_reach_the_jobs(spark, tmp_path):
     (tmp_path / "rules.toml").write_text('[gate]\nmin_burn = 90\n[trends]\nstop_words = ["moon"]\n')
     rules = Rules.from_toml(str(tmp_path / "rules.toml"))

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -30,9 +32,10 @@ PIECES = 3
 
 
 def deliver(folder: Path, table: str, number: int, rows: list[dict]) -> None:
-    path = folder / f"{table}.parquet" / f"piece-{number}.parquet"
-    write_file(path, table, rows)
-    os.utime(path, (NOW + number, NOW + number))
+    hidden = folder / f"{table}.parquet" / f".piece-{number}"
+    write_file(hidden, table, rows)
+    os.utime(hidden, (NOW + number, NOW + number))
+    hidden.rename(hidden.with_name(f"piece-{number}.parquet"))
 
 
 def cut(source: str, table: str, in_order: bool) -> list[list[dict]]:
@@ -69,7 +72,7 @@ def assert_side_tables_agree(spark, name: str, store: Store, result, source: str
         assert snapshots.select("id").distinct().count() == snapshots.count()
 
 
-@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_cuts_late_rows_and_a_restart_do_not_change_the_result(spark, awkward, tmp_path, output, monkeypatch, name):
     feed = tmp_path / "feed"
@@ -100,6 +103,28 @@ def test_a_batch_that_was_not_published_is_applied_on_restart(spark, tmp_path, o
     assert candles.select("open_price", "close_price", "observations").collect() == [(1.0, 2.0, 2)]
 
 
+def test_a_polling_stream_publishes_while_it_runs(spark, tmp_path, output):
+    (tmp_path / "pair_observations.parquet").mkdir()
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(JOBS["stream_coverage_sessions"], spark, str(tmp_path), output, pace=Pace(poll_seconds=1))
+        try:
+            for number, observation in enumerate(observations({}, {}), 1):
+                deliver(tmp_path, "pair_observations", number, [observation])
+                deadline = time.monotonic() + 120
+                while Store(spark, output).version < number:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+                assert Store(spark, output).read("coverage_sessions").first().observations == number
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def test_a_mistyped_input_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="pair_observations"):
+        JOBS["stream_token_state"](spark, str(tmp_path / "missing"))
+
+
 def test_files_out_of_arrival_order_stop_an_ordered_stream(spark, tmp_path, output):
     write_file(tmp_path / "shortlist.parquet", "shortlist", [])
     for number, observation in enumerate(reversed(observations({}, {}))):

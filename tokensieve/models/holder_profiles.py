@@ -40,7 +40,8 @@ def holder_profile_clusters(
     with store.transaction():
         centres = store.replace("holder_profiles", groups).select("cluster", "centre")
     distance = F.sqrt(sum((F.col("point")[axis] - F.col("centre")[axis]) ** 2 for axis in range(len(FIGURES))))
-    return members.join(centres, "cluster").select("address", "report_id", "cluster", distance.alias("distance"))
+    placed = members.join(F.broadcast(centres), "cluster")
+    return placed.select("address", "report_id", "cluster", distance.alias("distance"))
 
 
 def _cluster(points: DataFrame, clusters: int, restarts: int) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tokensieve.session import shuffle_partitions
+
 MIN_SLICE_ROWS_SETTING = "spark.tokensieve.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 SLICES_PER_PARTITION = 4
@@ -24,6 +26,7 @@ class Cuts:
     """The points at which hot keys are cut into slices of about a quarter of a shuffle partition.
 
     There are at most four per shuffle partition however large the table is, so they can travel inside the plan.
+    ``points`` holds them in ascending order as JSON, and ``per_key_hash`` counts them for each hot key.
     """
 
     key_hash: Column
@@ -34,9 +37,8 @@ class Cuts:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "Cuts":
         """Choose the cuts from one pass over the key and order columns."""
-        settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        partitions = shuffle_partitions(rows.sparkSession)
+        min_slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         stride = min(SAMPLES_PER_SLICE, min_slice_rows)
         positions, key_hash = rows.select(*keys, *order), F.xxhash64(F.struct(*keys))
 
@@ -59,8 +61,6 @@ class Cuts:
 
     def slice_count(self) -> Column:
         """Into how many slices a row's key is cut."""
-        if not self.points:
-            return F.lit(1)
         hashes, cuts = map(list, zip(*self.per_key_hash.most_common(), strict=True))
         return F.when(self.is_hot(), F.map_from_arrays(F.lit(hashes), F.lit(cuts))[self.key_hash] + 1).otherwise(1)
 

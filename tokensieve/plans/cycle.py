@@ -16,6 +16,11 @@ from tokensieve.sources.scratch import materialize
 from tokensieve.sources.store import Store, read_table
 
 
+def high_water_mark(store: Store, source: str, feed: str, reader: str = "ingest") -> str:
+    """The name under which a store notes the last row that ``reader`` has taken from a feed in this folder."""
+    return f"{reader}:{Folder(store.spark, source).path}/{feed}"
+
+
 def take_new_rows(store: Store, source: str, feed: str, reader: str = "ingest") -> DataFrame:
     """The feed's rows that arrived after those that ``reader`` has taken from this folder before.
 
@@ -23,7 +28,7 @@ def take_new_rows(store: Store, source: str, feed: str, reader: str = "ingest")
     growing is applied piece by piece.
     """
     rows, arrival = read_table(store.spark, source, feed), FEEDS[feed].key
-    mark = f"{reader}:{Folder(store.spark, source).path}/{feed}"
+    mark = high_water_mark(store, source, feed, reader)
     if mark in store.marks:
         rows = rows.where(F.col(arrival) > store.marks[mark])
     latest = rows.agg(F.max(arrival)).first()[0]

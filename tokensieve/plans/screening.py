@@ -14,7 +14,7 @@ from tokensieve.operators.history import rescore
 from tokensieve.operators.ingest import latest_updates, record_snapshots, rejected_rows, upsert_tokens
 from tokensieve.operators.lookups import with_membership
 from tokensieve.operators.sequences import next_serial_id
-from tokensieve.plans.cycle import ingest, rank, replay_into, replayed_tokens, screen, take_new_rows
+from tokensieve.plans.cycle import high_water_mark, ingest, rank, replay_into, replayed_tokens, screen, take_new_rows
 from tokensieve.rules import DEFAULT_RULES, Rules
 from tokensieve.schemas import AVERAGE, GROWTH, PAIR_COLUMNS, PRIORITY, SHORTLIST_PRIORITY, STAMP
 from tokensieve.sources.scratch import materialize, scratch_scope
@@ -57,14 +57,15 @@ def scheduled_screening(
     store = Store(spark, output, seed=source)
     observations = read_table(spark, source, "pair_observations")
     newest = observations.agg(F.max("seq")).first()[0]
+    drained = high_water_mark(store, source, "pair_observations")
 
-    def reaches(column: str, mark: str) -> Column:
-        return F.col(column) >= store.marks[mark] if mark in store.marks else F.lit(True)
+    def from_mark(column: str, mark: str, offset: int = 0) -> Column:
+        return F.col(column) >= store.marks[mark] + offset if mark in store.marks else F.lit(True)
 
     def run(now: int) -> None:
-        # The last run used what was timed before it, but not what has arrived since; a final run used everything.
-        was_left = reaches("observed_ts", "schedule:now") | reaches("seq", "schedule:arrived")
-        batch = observations.where(was_left & reaches("seq", "schedule:drained"))
+        # The run before left what was timed from its clock on or has arrived since; a final run leaves nothing.
+        was_left = from_mark("observed_ts", "schedule:now") | from_mark("seq", "schedule:newest", 1)
+        batch = observations.where(was_left & from_mark("seq", drained, 1))
         if now < end:
             batch = batch.where(F.col("observed_ts") < now)
         listed_before = store.read("shortlist")
@@ -72,7 +73,7 @@ def scheduled_screening(
         added = store.read("shortlist").join(listed_before, "id", "left_anti")
         store.append("promotions", added.select("id", F.lit(now).cast("long").alias("promoted_at")))
         if newest is not None:
-            store.marks["schedule:drained" if now == end else "schedule:arrived"] = newest + 1
+            store.marks[drained if now == end else "schedule:newest"] = newest
 
     for now in [*range(start + interval, end, interval), end]:
         store.apply_once("schedule:now", now, partial(run, now))

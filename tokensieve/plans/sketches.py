@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tokensieve.functions.text import dex_label
 from tokensieve.functions.times import hour_start, utc_date, utc_hour
 from tokensieve.schemas import METRICS
+from tokensieve.session import shuffle_partitions
 from tokensieve.sources.store import Store, read_table
 
 # 2**14 registers give a standard error of 0.8% on a distinct count.
@@ -19,6 +20,11 @@ PERCENTS = (5, 25, 50, 75, 95, 99)
 COUNTERS_PER_HOT_TOKEN = 40
 
 
+def _scan(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A table in a bounded number of tasks, since one task must merge the summaries that all of them make."""
+    return read_table(spark, source, name).coalesce(shuffle_partitions(spark))
+
+
 def approx_active_tokens(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Estimate the distinct tokens per hour and exchange, with totals.
 
@@ -27,7 +33,7 @@ def approx_active_tokens(spark: SparkSession, source: str, output: str | None =
     """
     period = F.format_string("%sT%02d", utc_date("hour_start").cast("string"), utc_hour("hour_start"))
     sketches = (
-        read_table(spark, source, "pair_observations")
+        _scan(spark, source, "pair_observations")
         .where("id IS NOT NULL")
         .groupBy(hour_start("observed_ts"), "dex_i")
         .agg(F.count("*").alias("observations"), F.hll_sketch_agg("id", HLL_REGISTER_BITS).alias("sketch"))
@@ -51,7 +57,7 @@ def approx_ratio_quantiles(spark: SparkSession, source: str) -> DataFrame:
         return F.struct(F.lit(metric).alias("metric"), *figures)
 
     return (
-        read_table(spark, source, "score_snapshots")
+        _scan(spark, source, "score_snapshots")
         .agg(F.array(*map(spread, METRICS)).alias("metrics"))
         .select(F.inline("metrics"), F.lit(list(PERCENTS)).alias("percent"))
         .select("metric", "value_count", F.inline(F.arrays_zip("percent", "estimate")))
@@ -66,7 +72,7 @@ def approx_hot_tokens(spark: SparkSession, source: str, *, share: float = 0.01)
     counters = COUNTERS_PER_HOT_TOKEN * most_reported
     frequent = F.call_function("approx_top_k", "id", F.lit(2 * most_reported), F.lit(counters))
     return (
-        read_table(spark, source, "pair_observations")
+        _scan(spark, source, "pair_observations")
         .where("id IS NOT NULL")
         .groupBy(hour_start("observed_ts"))
         .agg(frequent.alias("frequent"), F.count("*").alias("hour_total"))

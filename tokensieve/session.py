@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""The Spark session and its settings."""
 
 from collections.abc import Mapping
 
@@ -14,6 +14,12 @@ SETTINGS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, which is the cluster's measure of a sensible number of tasks."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(name: str = "tokensieve", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. The jobs give the same results on any other session."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokensieve.schemas import TABLES
-from tokensieve.sources.store import Store
+from tokensieve.sources.folders import Folder
+from tokensieve.sources.store import Store, export_path
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,8 @@ DRAIN = Pace()
 
 def read_stream(spark: SparkSession, source: str, name: str, pace: Pace) -> DataFrame:
     """Stream the files of ``<name>.parquet`` with the declared schema, oldest first."""
+    if not Folder(spark, source).find(f"{name}.parquet"):
+        raise FileNotFoundError(export_path(source, name))
     reader = spark.readStream.schema(TABLES[name].schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
@@ -36,8 +39,8 @@ def read_stream(spark: SparkSession, source: str, name: str, pace: Pace) -> Data
 def run_stream(stream: DataFrame, store: Store, name: str, step: Callable[[DataFrame], object], pace: Pace) -> None:
     """Call ``step`` with each micro-batch's new or updated rows, inside a transaction of ``store``.
 
-    Each use of a batch reads all its columns again, so a step with several uses should materialize it.
     The batch number is published with the tables, so a batch that Spark repeats after a stop is not applied again.
+    Each use of a batch reads all its columns anew, so a step with many uses should materialize it.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
