@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tokensieve.schemas import DOUBLE, FLAG, RESPONSE_KEYS, RESPONSE_RECORD, TEXT
+from tokensieve.schemas import FLAG, RESPONSE_KEYS, RESPONSE_RECORD, TEXT
 
 
 def count_deliveries(responses: DataFrame) -> DataFrame:
@@ -57,12 +57,10 @@ def _typed(record: Column, path: str, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         paths = {name: f"{path}.{RESPONSE_KEYS.get(name, name)}" for name in data_type.names}
         return F.struct(*(_typed(record, paths[field.name], field.dataType).alias(field.name) for field in data_type))
-    value = F.try_variant_get(record, path, data_type.simpleString())
     if data_type == TEXT:
-        return value
-    # A VARIANT cast takes "12", true and 12.5 for whole numbers, so the value must agree with the field's JSON text.
+        return F.try_variant_get(record, path, "string")
+    # A VARIANT cast would take "12", true and 12.5 for whole numbers. Casting the field's JSON text takes none of them.
     literal = F.to_json(F.try_variant_get(record, path, "variant"))
     if data_type == FLAG:
-        return F.when(literal == value.cast("string"), value)
-    number = literal.try_cast("double")
-    return number if data_type == DOUBLE else F.when(number == value, value)
+        return F.when(literal == "false", False).when(literal == "true", True)
+    return literal.try_cast(data_type)
