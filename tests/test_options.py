@@ -59,6 +59,11 @@ def test_only_one_complete_json_value_is_readable(spark, tmp_path):
     assert by_key(quarantine, "body", "reason") == reasons
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark, tmp_path):
+    response = {"response_id": 1, "received_ms": 0, "body": '{"data": null, "data": [{"id": "old", "id": "new"}]}'}
+    assert feeds.last_pair(spark, write_source(tmp_path, feed_responses=[response])).first().id == "new"
+
+
 def test_pending_entries_can_block_too(spark, tmp_path):
     entry = {"id": 1, "status": "pending", "address": "pool", "token_address": "suspect"}
     source = write_source(tmp_path, token_data=[token("a", token_address="suspect"), token("b")], blacklist=[entry])

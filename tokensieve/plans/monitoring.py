@@ -49,13 +49,15 @@ def observation_archive(spark: SparkSession, source: str, output: str | None = N
     store = Store(spark, output)
     with store.transaction():
         archive = store.replace("observation_archive", records.select(*observations.columns), partition_by=hour)
-    archived = archive.groupBy(*hour).agg(
+    delivered, label = materialize(observations.groupBy(*hour).count()), F.concat_ws(" ", *hour)
+    written = archive.where(label.isin(delivered.agg(F.collect_set(label)).first()[0]))
+    archived = written.groupBy(*hour).agg(
         F.count("*").alias("records"),
         F.count_distinct("id").alias("tokens"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
     )
-    return archived.join(observations.groupBy(*hour).count(), hour).select(
+    return archived.join(delivered, hour).select(
         *hour, "records", (F.col("count") - F.col("records")).alias("resends"), "tokens", "first_seq", "last_seq"
     )
 

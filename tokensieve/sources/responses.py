@@ -17,6 +17,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     Records stay untyped VARIANT values, so that one bad field cannot spoil its neighbours; see ``typed_record``.
     """
+    # JSON may repeat a key, and its last value then counts. Spark can be told so only for the whole session.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # Spark's parser stops after the first JSON value. Parsing [body, checksum] proves that nothing follows the body.
     checksum = F.xxhash64("body").cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), checksum, F.lit("]")))

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tokensieve.clock import DAY, HOUR, MINUTE
 from tokensieve.functions.times import floor_to
+from tokensieve.operators.holders import REPORT_ORDER
 from tokensieve.operators.picks import last_per_key
 from tokensieve.operators.quotes import candle_figures, price_quotes
 from tokensieve.operators.sequences import as_of_join, number_sessions
+from tokensieve.operators.skew import Salted
 from tokensieve.operators.trends import candidate_words
 from tokensieve.rules import DEFAULT_RULES, Rules
 from tokensieve.schemas import TIME_ORDER
@@ -133,22 +135,36 @@ def stream_holder_join(
     quotes = observations.selectExpr("address", *TIME_ORDER, "id AS token_id", "fdv AS market_cap")
 
     def step(events: DataFrame) -> None:
-        new_reports = events.where("report_id IS NOT NULL").select(*reports.columns)
-        new_quotes = events.where("seq IS NOT NULL").select(*quotes.columns)
-        all_quotes = store.append("market_caps", last_per_key(new_quotes, ["address", "observed_ts"], ["seq"]))
-        reach = new_quotes.agg(F.min("observed_ts"), F.max("observed_ts") + fresh).first()
-        outdated = store.read("enriched_reports", ENRICHED_REPORTS).where(F.col("reported_ts").between(*reach))
-        due = materialize(new_reports.union(outdated.select(*reports.columns)).distinct())
-        store.upsert("enriched_reports", _with_market_cap(due, all_quotes, fresh), ["report_id"])
+        arrived = events.where("seq IS NOT NULL").select(*quotes.columns)
+        new_quotes = candidates = materialize(last_per_key(arrived, ["address", "observed_ts"], ["seq"]))
+        due = events.where("report_id IS NOT NULL").select(*REPORT_COLUMNS)
+        if store.has("enriched_reports"):
+            earlier = store.read("enriched_reports").select(*REPORT_COLUMNS)
+            due = due.union(_near(earlier, REPORT_ORDER, new_quotes, "observed_ts", fresh))
+        due = materialize(due.distinct())
+        if store.has("market_caps"):
+            candidates = new_quotes.union(_near(store.read("market_caps"), TIME_ORDER, due, "reported_ts", fresh))
+        store.append("market_caps", new_quotes)
+        store.upsert("enriched_reports", _with_market_cap(due, candidates, fresh), ["report_id"])
 
     run_stream(reports.unionByName(quotes, allowMissingColumns=True), store, "holder_join", step, pace)
     return store.read("enriched_reports", ENRICHED_REPORTS)
 
 
+def _near(stored: DataFrame, order: tuple[str, str], anchors: DataFrame, anchor_time: str, seconds: int) -> DataFrame:
+    """The stored rows that may lie within ``seconds`` of an anchor of their pool. ``order`` is their time and id."""
+    time, row_id = order
+    slot = floor_to(anchor_time, seconds)
+    around = F.explode(F.array(slot - seconds, slot, slot + seconds)).alias("slot")
+    slots = materialize(anchors.select("address", around).distinct())
+    # The overall span lets Parquet skip the files of other times.
+    span = slots.agg(F.min("slot"), F.max("slot") + seconds).first()
+    slotted = stored.where(F.col(time).between(*span)).withColumn("slot", floor_to(time, seconds))
+    return materialize(Salted(slotted, slots.columns, [row_id]).join(slots, "left_semi").select(*stored.columns))
+
+
 def _with_market_cap(reports: DataFrame, quotes: DataFrame, fresh_seconds: int) -> DataFrame:
-    span = reports.agg(F.min("reported_ts") - fresh_seconds, F.max("reported_ts")).first()
-    nearby = quotes.where(F.col("observed_ts").between(*span))
-    matched = as_of_join(reports, nearby, key="address", probe_id="report_id", time=F.col("reported_ts"))
+    matched = as_of_join(reports, quotes, key="address", probe_id="report_id", time=F.col("reported_ts"))
     is_fresh = F.col("match.observed_ts") > F.col("reported_ts") - fresh_seconds
     return matched.withColumn("match", F.when(is_fresh, F.col("match"))).select(
         *REPORT_COLUMNS, "match.seq", "match.token_id", "match.market_cap"
