@@ -47,14 +47,14 @@ def cut(source: str, table: str, in_order: bool) -> list[list[dict]]:
 
 def stop_while_publishing(monkeypatch, after: bool) -> None:
     """Stop a stream just before its tables are published, or just after but before Spark has noted the batch."""
-    create_text = Folder.create_text
+    create_file = Folder.create_file
 
     def stopping(folder, name, text):
         if after:
-            create_text(folder, name, text)
+            create_file(folder, name, text)
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(Folder, "create_text", stopping)
+    monkeypatch.setattr(Folder, "create_file", stopping)
 
 
 def assert_side_tables_agree(spark, name: str, store: Store, result, source: str) -> None:

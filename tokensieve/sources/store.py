@@ -82,7 +82,7 @@ class Store:
         try:
             yield
             manifest = {"tables": self._tables, "marks": self.marks}
-            self._folder.create_text(_manifest_name(self.version + 1), json.dumps(manifest))
+            self._folder.create_file(_manifest_name(self.version + 1), json.dumps(manifest).encode())
         finally:
             self._load()
 
