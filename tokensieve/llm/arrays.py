@@ -37,6 +37,21 @@ def run_offsets(is_first: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(is_first), len(is_first))
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys in stable order, and where each came from.
+
+    Sorting values is several times faster than sorting indices, so the index rides in the low bits where it fits.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    packed = keys << bits
+    packed |= np.arange(len(keys))
+    packed.sort()
+    return packed >> bits, packed & (1 << bits) - 1
+
+
 def unpack_strings(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a string or binary array, with nulls as empty strings."""
     _, offsets, content = (strings := strings.cast(pa.large_binary()).fill_null(b"")).buffers()
@@ -50,6 +65,11 @@ def pack_strings(content: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArra
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def classify(content: np.ndarray, table: bytes) -> np.ndarray:
+    """Look every byte up in a table of 256 zeros and ones."""
+    return np.frombuffer(content.tobytes().translate(table), bool)
+
+
 def list_offsets(lists: pa.ListArray) -> np.ndarray:
     """The offsets into ``lists.flatten()``, with nulls as empty lists."""
     return offsets_of(lists.value_lengths().fill_null(0).to_numpy())

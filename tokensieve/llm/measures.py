@@ -40,6 +40,11 @@ def repeats(values: Column) -> Column:
     return let(values, lambda bound: F.size(bound) - F.size(F.array_distinct(bound))).cast("long")
 
 
+def stutters(words: Column) -> Column:
+    """How many words equal the word just before them."""
+    return let(words, lambda bound: F.size(F.filter(bound, lambda word, index: word == F.get(bound, index - 1))))
+
+
 def repeated_words(words: Column, width: int = REPEAT_WINDOW_WORDS) -> Column:
     """How many words lie in a window of ``width`` words that occurs more than once, its first time included."""
 

@@ -12,7 +12,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokensieve.llm.measures import SYMBOLS, let, lines_of, matches, repeated_words, repeats, word_chars, words_of
+from tokensieve.llm.measures import (
+    SYMBOLS,
+    let,
+    lines_of,
+    matches,
+    repeated_words,
+    repeats,
+    stutters,
+    word_chars,
+    words_of,
+)
 from tokensieve.llm.rows import whole_text, with_fields
 from tokensieve.sources.scratch import materialize, scratch_scope
 
@@ -22,7 +32,8 @@ LEAST_SECONDS = 0.01
 
 MIN_WORDS = 20
 MAX_REPEATED_WORDS_PERCENT = 30
-MAX_SYMBOL_SHARE = 0.08
+MAX_SYMBOL_SHARE = 0.02
+MAX_STUTTER_SHARE = 0.3
 MAX_CAPITAL_SHARE = 0.5
 MIN_LETTER_SHARE = 0.4
 MAX_REPEATED_LINE_SHARE = 0.3
@@ -58,13 +69,19 @@ def repeated_lines(text: Column) -> Column:
     return let(lines_of(text), lambda lines: word_chars(F.array_distinct(lines)) < least_new * word_chars(lines))
 
 
+def stuttering(text: Column) -> Column:
+    return let(words_of(text), lambda words: stutters(words) > MAX_STUTTER_SHARE * F.size(words))
+
+
 def odd_word_length(text: Column) -> Column:
     mean = let(words_of(text), lambda words: word_chars(words) / F.greatest(F.size(words), F.lit(1)))
     return let(mean, lambda chars: ~chars.between(*MEAN_WORD_CHARS))
 
 
 BASE_RULES = {rule.__name__: rule for rule in (too_few_words, repeated_passages)}
-STYLE_RULES = {rule.__name__: rule for rule in (symbol_noise, shouting, few_letters, repeated_lines, odd_word_length)}
+STYLE_RULES = {
+    rule.__name__: rule for rule in (symbol_noise, shouting, few_letters, repeated_lines, stuttering, odd_word_length)
+}
 
 
 class Estimate(NamedTuple):

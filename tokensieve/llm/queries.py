@@ -12,25 +12,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokensieve.llm import mixing, pii, quality_rules, simhash
+from tokensieve.llm import (
+    mixing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    search,
+    simhash,
+    token_shards,
+    toxicity,
+)
 from tokensieve.llm.arrays import pack_records
 from tokensieve.llm.bpe import Codec
-
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>",
-}
+from tokensieve.llm.rows import whole_text
+from tokensieve.sources.folders import TemporaryFolder
+from tokensieve.sources.scratch import shared_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
 MIX_TEMPERATURE = 2.0
+VECTOR_SCALE = 64
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+FOLDS, HELD_OUT_FOLD = 4, 2
+TOXIC_FROM = 0.3
+GOOD_FROM = 0.5
+
+
+def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """Read a table. One with fewer splits than there are cores is dealt out, since work on text is bound by CPU."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the documents. Fewer files than there are cores are dealt out, since work on text is bound by CPU."""
+    docs, cores = read_corpus_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if len(docs.inputFiles()) < cores else docs
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -52,19 +70,38 @@ def bpe_round_trip(spark: SparkSession, folder: str, *, tokenizer_dir: str | Non
         return pack_records(**fields)
 
     codec = Codec(spark, tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
-    encoded = codec.encode(read_corpus_table(spark, folder).select("doc_id", "text"))
+    encoded = codec.encode(read_documents(spark, folder).select("doc_id", "text"))
     return encoded.select("doc_id", digests(codec.decoded(F.col("ids"))).alias("trip")).select("doc_id", "trip.*")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its SimHash fingerprint in hexadecimal, and the least id of its near-duplicates."""
-    groups = simhash.near_duplicate_groups(read_corpus_table(spark, folder))
+    groups = simhash.near_duplicate_groups(read_documents(spark, folder))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """One shuffled epoch of the documents, in which each source's share follows the square root of its size."""
-    return mixing.mix_sources(read_corpus_table(spark, folder), mixing.tempered_weights(MIX_TEMPERATURE))
+    return mixing.mix_sources(read_documents(spark, folder), mixing.tempered_weights(MIX_TEMPERATURE))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, find the twenty others with the highest inner product after quantization."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", search.quantize(F.col("embedding"), VECTOR_SCALE).alias("vector"))
+    return search.top_k(search.build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every 400 bytes that occur twice in the corpus, and give what each document loses and a digest of the rest."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return repeats.remove_repeats(read_documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +114,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return pii.find_personal_data(read_corpus_table(spark, folder)).select(
+    return pii.find_personal_data(read_documents(spark, folder)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
@@ -87,4 +124,35 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document the counts that the quality rules go by, and whether the rules keep it."""
-    return quality_rules.assess_quality(read_corpus_table(spark, folder).select("doc_id", "text")).drop("text")
+    return quality_rules.assess_quality(read_documents(spark, folder).select("doc_id", "text")).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn toxicity from three quarters of the labels, score every document, and point out the sentences to blame."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    docs = read_documents(spark, folder)
+    model = toxicity.train_toxicity(docs, read_corpus_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "offending"
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn quality from heuristics alone, and give every document its score and whether that keeps it."""
+    docs = read_documents(spark, folder)
+    scored = quality_classifier.score_quality(docs, quality_classifier.train_quality(docs))
+    return scored.select("doc_id", "score", (F.col("score") >= GOOD_FROM).alias("kept"))
+
+
+def token_file_index(
+    spark: SparkSession, folder: str, output: str | None = None, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as compressed token shards, read them back, and give each document's place and checksum.
+
+    Without ``output``, the shards go to a folder under ``spark.checkpoint.dir`` that ends with the application.
+    """
+    output = output or TemporaryFolder(spark, shared_folder(spark)).path
+    tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    token_shards.write_token_shards(read_documents(spark, folder), output, tokenizer, END_OF_DOCUMENT)
+    return token_shards.read_documents(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

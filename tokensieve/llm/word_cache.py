@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tokensieve.llm.arrays import list_offsets, offsets_of, pack_lists, pack_strings, unpack_strings
+from tokensieve.llm.arrays import classify, list_offsets, offsets_of, pack_lists, pack_strings, unpack_strings
 
 CACHE_BYTES = 48 << 20
 
@@ -84,8 +84,7 @@ class CachedTokenizer:
         return pack_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
     def _word_offsets(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        raw = content.tobytes()
-        letter, stop, word = (np.frombuffer(raw.translate(kind), bool) for kind in (_LETTER, _STOP, self._begins_word))
+        letter, stop, word = (classify(content, kind) for kind in (_LETTER, _STOP, self._begins_word))
         line_break = (content[:-1] == ord("\n")) & word[1:]
         cut = np.zeros(len(content) + 1, bool)
         cut[:-2] = (content[:-1] == ord(" ")) & word[1:] | line_break
