@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tokensieve.llm import mixing, pii, quality_rules, simhash
 from tokensieve.llm.bpe import Codec
-from tokensieve.llm.queries import MIX_TEMPERATURE, WORD_TOKENIZER, read_corpus_table, tokenizer_path
+from tokensieve.llm.queries import MIX_TEMPERATURE, WORD_TOKENIZER, read_documents, tokenizer_path
 from tokensieve.sources.scratch import materialize
 
 
@@ -50,7 +50,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents.parquet`` in a folder. Each is written to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
