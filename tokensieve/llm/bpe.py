@@ -47,7 +47,7 @@ class Codec:
         return short.unionByName(self._encode_in_halves(docs.where(is_long), leaf_chars))
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """Add ``decoded``, the text of ``ids`` with its special tokens. Null or no ids give an empty text."""
+        """Add ``decoded``, the text of ``ids`` with its special tokens. Null and unknown ids spell nothing."""
         return with_fields(rows, self.decoded(F.col("ids")))
 
     def decoded(self, ids: Column) -> Column:

@@ -25,7 +25,7 @@ MEAN_PHRASE_BYTES = 32
 
 
 class PrefixFreeParse:
-    """Some texts as a dictionary of phrases and a parse, with suffixes ranked by at least their first ``depth`` bytes.
+    """Some texts as a dictionary of phrases and a parse, with suffixes ranked by their first ``depth`` bytes.
 
     Positions count bytes of ``content``, and a suffix ends where its text ends.
     """
@@ -55,7 +55,7 @@ class PrefixFreeParse:
         parse_ranks[parse_offsets] = 0
         self._rank_of_rest = parse_ranks[1:]
         self._phrase_at = owners(self._bounds)
-        self._content, self._depth = content, depth
+        self._content, self._depth, self._trigger_bytes = content, depth, trigger_bytes
 
     def order(self, positions: np.ndarray) -> np.ndarray:
         """The indices that put ``positions`` in the order of their suffixes."""
@@ -89,18 +89,19 @@ class PrefixFreeParse:
         differs[:, -1] = True
         shared = np.empty(len(first), np.int64)
         shared[order] = differs.argmax(axis=1).take(np.cumsum(is_new) - 1)
-        return self._bounds.take(ours) - first + shared >= self._depth
+        # The dictionary rank already vouches for the bytes of the trigger that ends the phrase.
+        return self._bounds.take(ours) - first + np.maximum(shared, self._trigger_bytes) >= self._depth
 
 
 def suffix_ranks(symbols: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarray:
-    """The inverse suffix array of several sequences, by prefix doubling. Suffixes equal to ``depth`` may share a rank.
+    """The inverse suffix array of several sequences, by prefix doubling. Suffixes equal to ``depth`` share a rank.
 
     A suffix leaves the sort as soon as it stands alone or has ended.
     """
     size = len(symbols)
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(size)
     bits = (int(symbols.max(initial=0)) + 1).bit_length()
-    width = max((63 - size.bit_length()) // bits, 1)
+    width = min(max((63 - size.bit_length()) // bits, 1), depth)
     padded, keys = np.pad(symbols.astype(np.int64) + 1, (0, width)), np.zeros(size, np.int64)
     for shift in range(width):
         keys <<= bits
@@ -116,9 +117,9 @@ def suffix_ranks(symbols: np.ndarray, offsets: np.ndarray, depth: int) -> np.nda
         still = np.flatnonzero(~(is_first & np.roll(is_first, -1)) & (left.take(tied) >= width))
         if not len(still) or width >= depth:
             return ranks
-        tied, slots = tied.take(still), slots.take(still)
-        keys = ranks.take(tied) * (size + 1) + (ranks.take(tied + width, mode="clip") + 1) * (left.take(tied) > width)
-        width *= 2
+        tied, slots, step = tied.take(still), slots.take(still), min(width, depth - width)
+        keys = ranks.take(tied) * (size + 1) + (ranks.take(tied + step, mode="clip") + 1) * (left.take(tied) > step)
+        width += step
 
 
 def _ends_of(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -90,7 +90,7 @@ def fit_noisy_or(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         hazards = np.clip(_hazards(logits, bags), 1e-12, 50)
         return np.repeat(1 - toxic - toxic / np.expm1(hazards), np.diff(bags)) * sigmoid(logits)
 
-    one_per_toxic_document = np.log((toxic.sum() + 1e-9) / (len(sentences) + 1))
+    one_per_toxic_document = np.log((toxic[np.diff(bags) > 0].sum() + 1e-9) / (len(sentences) + 1))
     return ToxicityModel(*linear.fit_weights(features, slopes_of, one_per_toxic_document, STEPS, SHRINKAGE))
 
 

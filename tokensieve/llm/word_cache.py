@@ -3,7 +3,7 @@
 import os
 import string
 from functools import cached_property, lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -59,11 +59,14 @@ class CachedTokenizer:
         return self._encode_by_words(texts) if self._cuts_at_words else self._encode_each(texts.fill_null(""))
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        """The text of each list of ids, special tokens included. A null list gives an empty text."""
-        if self._tokenizer.decoder is None:
-            return pc.binary_join(pack_lists(self._tokens.take(ids.flatten()), list_offsets(ids)), " ")
-        lists = np.split(ids.flatten().to_numpy(), list_offsets(ids)[1:])[:-1]
-        return pa.array([self._tokenizer.decode(each.tolist(), skip_special_tokens=False) for each in lists], "string")
+        """The text of each list of ids, special tokens included. Null lists, null ids and unknown ids spell nothing."""
+        flat, offsets = ids.flatten().fill_null(-1).to_numpy(), list_offsets(ids)
+        if not (is_known := (flat >= 0) & (flat < len(self._tokens))).all():
+            flat, offsets = flat[is_known], offsets_of(is_known)[offsets]
+        if self._tokenizer.decoder is None and not self._tokens.null_count:
+            return pc.binary_join(pack_lists(self._tokens.take(flat), offsets), " ")
+        lists = (flat[start:stop].tolist() for start, stop in pairwise(offsets))
+        return pa.array([self._tokenizer.decode(each, skip_special_tokens=False) for each in lists], pa.string())
 
     @cached_property
     def _tokens(self) -> pa.StringArray:
