@@ -74,7 +74,8 @@ def test_a_window_grows_over_runs_that_a_cut_disturbs_throughout(name, text):
 
 def test_a_join_reads_only_a_little_of_unsplit_text():
     name, text, read = NAMES[0], "".join(filter(str.isalpha, prose(3, 400))), []
-    assert joined(name, text, 8000, lambda part: read.append(part) or expected_ids(name, part)) == expected_ids(name, text)
+    ids = joined(name, text, 8000, lambda part: read.append(part) or expected_ids(name, part))
+    assert ids == expected_ids(name, text)
     assert len("".join(read)) < len(text) / 5
 
 

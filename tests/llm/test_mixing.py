@@ -22,7 +22,8 @@ def test_the_quantile_inverts_the_distribution(spark):
         return next(k for k, total in enumerate(accumulate(masses)) if total > level) if mean else 0
 
     cases = [(mean, level) for mean in (0.0, 0.01, 1.0, 3.7, 900.0) for level in (1e-9, 0.2, 0.5, 0.9, 0.999999)]
-    found = spark.createDataFrame(cases, "mean double, level double").select(poisson_quantile(F.col("mean"), F.col("level")))
+    table = spark.createDataFrame(cases, "mean double, level double")
+    found = table.select(poisson_quantile(F.col("mean"), F.col("level")))
     assert [row[0] for row in found.collect()] == [plain(*case) for case in cases]
 
 
@@ -74,4 +75,5 @@ def test_no_rows_or_no_weight_give_an_empty_mix(spark, skewed):
 
 
 def test_the_production_mix_is_about_one_epoch(spark, medium):
-    assert queries.source_mix(spark, medium).count() == pytest.approx(queries.read_documents(spark, medium).count(), 0.15)
+    epoch = queries.read_documents(spark, medium).count()
+    assert queries.source_mix(spark, medium).count() == pytest.approx(epoch, rel=0.15)

@@ -56,8 +56,8 @@ def test_counts_worked_by_hand(spark):
 def test_the_report_matches_its_sql(spark, small, tmp_path):
     rng = random.Random(0)
     repetitive = [(number, "".join(rng.choices(["a ", "b ", "a\n"], [8, 2, 1], k=60))) for number in range(50)]
-    docs = documents(spark, [*ODD_ROWS, *enumerate(JUNK.values()), *repetitive]).union(queries.read_documents(spark, small))
-    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+    docs = documents(spark, [*ODD_ROWS, *enumerate(JUNK.values()), *repetitive])
+    pq.write_table(docs.union(queries.read_documents(spark, small)).toArrow(), tmp_path / "documents.parquet")
     verdicts = queries.quality_verdicts(spark, str(tmp_path))
     assert_matches_sql(verdicts, "text_counts_and_verdicts", str(tmp_path), "documents")
     assert "Python" not in verdicts._jdf.queryExecution().executedPlan().toString()
@@ -65,7 +65,8 @@ def test_the_report_matches_its_sql(spark, small, tmp_path):
 
 def test_rules_are_ordered_by_rejection_per_cost(spark):
     def slow(text):
-        return F.aggregate(F.sequence(F.lit(1), F.length(text) + 60_000), F.lit(0), lambda a, b: F.hash(a, b)).isNotNull() & (F.length(text) < 70)
+        toil = F.aggregate(F.sequence(F.lit(1), F.length(text) + 60_000), F.lit(0), lambda a, b: F.hash(a, b))
+        return (toil != 0) & (F.length(text) < 70)
 
     rules = {"slow": slow, "idle": lambda text: F.length(text) > 100, "sharp": lambda text: F.length(text) < 60}
     plan = plan_cascade(documents(spark, [(size, "x" * size) for size in range(100)]), rules)
@@ -79,7 +80,8 @@ def test_a_rejected_document_meets_no_later_rule(spark, monkeypatch):
         "first": lambda text: text == "junk",
     }
     monkeypatch.setattr(quality_rules, "plan_cascade", lambda *_: [Estimate("first", 1, 1), Estimate("later", 0, 1)])
-    assert [row.text for row in drop_low_quality(documents(spark, [(1, "junk"), (2, "fine")]), rules).collect()] == ["fine"]
+    kept = drop_low_quality(documents(spark, [(1, "junk"), (2, "fine")]), rules)
+    assert [row.text for row in kept.collect()] == ["fine"]
 
 
 def test_odd_rows_are_judged_one_by_one(spark):

@@ -69,7 +69,8 @@ def test_shared_passages_and_odd_rows(spark, min_bytes, group_bytes):
     passage = prose(99, 8)
     rows = [(100 + number, prose(100 + number, 3) + passage + prose(200 + number, 3)) for number in range(40)]
     rows += [(200, f"{prose(30)}|{prose(30)}"), (201, "é" * 300), (202, "ab" * 199 + "a"), *ODD_ROWS]
-    rows += [(300 + extra, f"{side}{prose(40 + extra).replace('é', 'e')[: min_bytes + extra]}{side}") for extra in (-1, 0) for side in "<>"]
+    for size in (min_bytes - 1, min_bytes):
+        rows += [(300, f"{side}{prose(size).replace('é', 'e')[:size]}{side}") for side in "<>"]
     found = remove_repeats(documents(spark, rows, clashing=True), min_bytes, group_bytes).collect()
     results = [(row.doc_id, [tuple(span) for span in row.spans], bytes(row.kept)) for row in found]
     assert_same_rows(results, brute_force(rows, min_bytes))

@@ -51,8 +51,9 @@ def test_many_shards_and_blocks_with_odd_rows(spark):
     rng = np.random.default_rng(3)
     usable = list(enumerate(rng.integers(-3, 4, (200, 4)).tolist()))
     usable += [(300, []), (301, [9]), (302, [1, 1, 1, 1, 9]), (303, [3, 3, 3, 3]), (303, [3, 3, 3, 3])]
-    unusable = [(400, None), (401, [1, None]), (402, [np.nan]), (403, [np.inf]), (404, [1e30]), (405, [4e9]), (None, [9])]
-    rows = [(each, vector and [x if x is None else x / 4 + 0.1 for x in vector], "extra") for each, vector in usable + unusable]
+    unusable = [*enumerate([None, [1.0, None], [np.nan], [np.inf], [1e30], [1e9]], start=400), (None, [9.0])]
+    scaled = [(vec_id, [x / 4 + 0.1 for x in vector]) for vec_id, vector in usable]
+    rows = [(*row, "extra") for row in scaled + unusable]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, shard string")
     vectors = vectors.withColumn("vector", quantize(F.col("embedding"), 4))
     found = top_k(build_index(vectors, shard_rows=60, page_size=8), vectors.where("vec_id >= 180"), 5, block_queries=10)

@@ -54,7 +54,8 @@ def test_odd_rows_are_written_in_order_and_read_at_random(spark, tokenizer, outp
     rows = read_documents(spark, output).orderBy("start").collect()
     lists = [np.frombuffer(row.ids, "<u4").tolist() for row in rows]
     assert [row.doc_id for row in rows] == [-4, 1, 2, 3, 4, 5, 6, 7, 8, 8, 9, 9, 12, None, None]
-    assert [(row.start, row.start + row.n_tokens) for row in rows] == list(pairwise(accumulate(map(len, lists), initial=0)))
+    offsets = accumulate(map(len, lists), initial=0)
+    assert [(row.start, row.start + row.n_tokens) for row in rows] == list(pairwise(offsets))
     expected = [(doc_id, [*tokenizer.encode(text or "").ids, 2]) for doc_id, text in ODD_ROWS]
     assert_same_rows(zip((row.doc_id for row in rows), lists, strict=True), expected)
 

@@ -64,7 +64,8 @@ def test_the_training_sample_keeps_both_its_bounds(spark):
     docs = documents(spark, [(0, "x" * 5000), *((number, "x" * 84) for number in range(1, 300))])
     targets = docs.selectExpr("doc_id AS key", "1 AS target")
     assert len(training_sample(docs, docs.doc_id, targets, max_docs=20, max_bytes=10**6)[0]) == 20
-    assert training_sample(docs, docs.doc_id, targets, max_docs=300, max_bytes=10_000)[0].to_pylist() == ["x" * 84] * 100
+    texts, _ = training_sample(docs, docs.doc_id, targets, max_docs=300, max_bytes=10_000)
+    assert texts.to_pylist() == ["x" * 84] * 100
 
 
 def test_held_out_labels_are_predicted_but_never_read(spark, large, tmp_path):

@@ -91,7 +91,8 @@ class MTree(NamedTuple):
                 best.offer(askers, links, np.where(query_ids[askers, None] == links, _NO_SCORE, scores))
                 continue
 
-            for link, radius, distances in zip(links, page.radii[entries], best.distances(askers, scores.T), strict=True):
+            to_entries = best.distances(askers, scores.T)
+            for link, radius, distances in zip(links, page.radii[entries], to_entries, strict=True):
                 bounds = np.maximum(distances - radius, 0)
                 for some in (bounds == 0, (bounds > 0) & (bounds <= best.reach[askers])):
                     if some.any():

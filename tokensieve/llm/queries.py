@@ -93,7 +93,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut every 400 bytes that occur twice in the corpus, and give what each document loses and a digest of the rest."""
+    """Cut every 400 bytes that occur twice in the corpus. Give what each document loses, and a digest of the rest."""
     n_bytes = F.octet_length(whole_text()).cast("long")
     return repeats.remove_repeats(read_documents(spark, folder).select("doc_id", "text")).select(
         "doc_id",
