@@ -35,7 +35,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     """Equal in any order, with floats equal to nine digits."""
     actual, expected = sorted(map(tuple, actual), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
     for found, wanted in zip(actual, expected, strict=False):
-        assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"
+        differences = [pair for pair in zip(found, wanted, strict=True) if not _same(*pair)]
+        assert not differences, f"{differences} differ in {found}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 

@@ -1,5 +1,6 @@
 """Tables are published together, once, and without touching what is there."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,9 +8,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import by_key, token, write_source
+from tests.builders import by_key, observations, token, write_source
+from tokensieve.plans.steps import token_upsert
 from tokensieve.sources.scratch import materialize, scratch_scope, shared_folder
-from tokensieve.sources.store import Store, read_table
+from tokensieve.sources.store import KEPT_VERSIONS, MERGED_FOLDERS, Store, read_table
 
 
 def ids(rows) -> list:
@@ -75,15 +77,50 @@ def test_upsert_replaces_and_insert_missing_keeps(spark, output):
     assert by_key(store.read("inserted"), "id", "v") == {0: "old", 1: "old", 2: "new"}
 
 
-def test_many_appends_are_rewritten_as_one_folder(spark, output, monkeypatch):
-    monkeypatch.setattr("tokensieve.sources.store.MAX_APPENDS", 2)
-    store, used = Store(spark, output), set()
-    for number in range(3):
+def test_small_writes_are_merged_without_touching_a_large_one(spark, output):
+    store = Store(spark, output)
+    with store.transaction():
+        store.append("numbers", spark.range(-50_000, 0))
+    [large] = store.folders("numbers")
+    for number in range(MERGED_FOLDERS + KEPT_VERSIONS):
         with store.transaction():
             store.append("numbers", spark.range(number, number + 1))
-        used.update(store.folders("numbers"))
-    assert (ids(store.read("numbers")), len(store.folders("numbers"))) == ([0, 1, 2], 1)
-    assert set(store.superseded_folders()) == used - set(store.folders("numbers"))
+    assert ids(store.read("numbers")) == list(range(-50_000, number + 1))
+    assert store.folders("numbers")[0] == large and len(store.folders("numbers")) == 2 + KEPT_VERSIONS
+    assert store.superseded_folders() == []
+
+
+@pytest.mark.parametrize("base_rows", [4, 20_000], ids=["merged whole", "merged at the end"])
+def test_upserts_and_deletions_survive_merging(spark, output, monkeypatch, base_rows):
+    monkeypatch.setattr("tokensieve.sources.store.MERGED_FOLDERS", 4)
+    store, rng, expected = Store(spark, output), random.Random(1), dict.fromkeys(range(base_rows), -1)
+    with store.transaction():
+        store.replace("values", spark.range(base_rows, numPartitions=1).withColumn("value", F.lit(-1)))
+    for step in range(8):
+        written, deleted = rng.sample([None, 0, 1, 2, 3], 2)
+        rows = spark.sql(f"SELECT bigint({'NULL' if written is None else written}) AS id, {step} AS value")
+        with store.transaction():
+            store.upsert("values", rows, ["id"], rows.select(F.lit(deleted).cast("long").alias("id")))
+        expected = {key: value for key, value in (expected | {written: step}).items() if key != deleted}
+        assert by_key(store.read("values"), "id", "value") == expected
+    assert len(store.folders("values")) < 5
+
+
+def test_a_store_removes_only_what_it_wrote_itself(spark, output):
+    earlier = Store(spark, output)
+    with earlier.transaction():
+        earlier.replace("numbers", spark.range(1))
+    later = Store(spark, output)
+    for _ in range(2):
+        with later.transaction():
+            later.replace("numbers", spark.range(2))
+    later.expire(kept_versions=0)
+    assert later.superseded_folders() == earlier.folders("numbers")
+
+
+def test_folder_names_are_never_taken_for_patterns(spark, tmp_path):
+    source = write_source(tmp_path / "in {a,b}*", token_data=[token("b")], pair_observations=observations({}))
+    assert ids(token_upsert(spark, source, str(tmp_path / "out[1]"))) == ["a", "b"]
 
 
 def test_a_store_starts_from_its_seed(spark, tmp_path, output):

@@ -15,7 +15,6 @@ from tokensieve.clock import HOUR
 from tokensieve.functions.records import LITE_COLUMNS
 from tokensieve.jobs import JOBS
 from tokensieve.plans import feeds, lists, monitoring, quality
-from tokensieve.rules import DEFAULT_RULES
 from tokensieve.schemas import OBSERVATIONS, VETTED_LISTS
 from tokensieve.sources.store import Store
 
@@ -74,12 +73,24 @@ def test_payloads_decode_to_the_kept_records(spark, output, tables, request):
     assert sorted(on_disk, key=repr) == sorted((json.loads(row.payload) for row in exported), key=repr)
 
 
-def test_an_oversized_batch_continues_in_further_payloads(spark, tmp_path, output):
-    arrival = {"arrival_id": 1, "received_ms": NOW * 1000, "pairs": [{"id": name} for name in "abcdeab"]}
-    rules = DEFAULT_RULES.override(feed={"payload_records": 2})
-    feeds.batch_payload_export(spark, write_source(tmp_path, pair_arrivals=[arrival]), output, rules=rules)
-    parts = ["".join(record["id"] for record in part["tokens"]) for part in written_payloads(Store(spark, output))]
-    assert sorted(parts) == ["ab", "cd", "e"]
+def test_a_batch_has_one_payload_whatever_its_size(spark, tmp_path, output):
+    pairs = "transform(sequence(1, 1000), n -> named_struct('id', string(id * 1000 + n))) AS pairs"
+    arrivals = spark.range(510).selectExpr("id AS arrival_id", f"{NOW * 1000} AS received_ms", pairs)
+    arrivals.write.parquet(str(tmp_path / "pair_arrivals.parquet"))
+    exported = feeds.batch_payload_export(spark, str(tmp_path), output).drop("payload")
+    assert exported.collect() == [(NOW, 510_000, 510_000, "1", "510000")]
+    assert spark.read.text(f"{output}/payloads").count() == 1
+
+
+def test_plain_spark_finds_each_record_once_after_reruns(spark, tmp_path, output):
+    log = observations({}, {}, {"observed_ts": NOW + HOUR})
+    arrivals = [{"arrival_id": n, "received_ms": (NOW + 5 * n) * 1000, "pairs": [{"id": f"t{n}"}]} for n in range(3)]
+    for count in (1, 1, 3, 3):
+        source = write_source(tmp_path, pair_observations=log[:count], pair_arrivals=arrivals[:count])
+        monitoring.observation_archive(spark, source, output)
+        feeds.batch_payload_export(spark, source, output)
+    assert by_key(spark.read.parquet(f"{output}/observation_archive"), "seq", "obs_hour") == {1: 20, 2: 20, 3: 21}
+    assert sorted(row.tokens[0].id for row in spark.read.json(f"{output}/payloads").collect()) == ["t0", "t1", "t2"]
 
 
 def test_archive_replaces_only_the_hours_in_its_input(spark, tmp_path, output):

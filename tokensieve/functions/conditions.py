@@ -16,6 +16,11 @@ def any_holds(conditions: Mapping[str, Column]) -> Column:
     return holds(reduce(operator.or_, conditions.values()))
 
 
+def none_holds(conditions: Mapping[str, Column]) -> Column:
+    """For conditions that are never null. With no ``coalesce`` around them, Spark can push them into a scan."""
+    return ~reduce(operator.or_, conditions.values())
+
+
 def names_holding(conditions: Mapping[str, Column]) -> Column:
     """The names of the conditions that hold, as an array in the mapping's order."""
     return F.array_compact(F.array(*_labels(conditions)))

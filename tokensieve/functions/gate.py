@@ -3,38 +3,39 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tokensieve.functions.conditions import any_holds
+from tokensieve.functions.conditions import any_holds, holds, none_holds
 from tokensieve.rules import GateRules
 
 LAUNCH_COLUMNS = ("init_liq_usd", "init_liq_quote", "init_liq_token", "init_liq_timestamp")
 
 
 def rejections(rules: GateRules) -> dict[str, Column]:
-    """Why an observation may be rejected. Apart from the first two, no rule holds on a null input."""
+    """Why an observation may be rejected. Apart from the first two, no rule holds on a null, and none is null."""
     launchpad_mint = F.lower("token_address").endswith(rules.launchpad_suffix.lower())
     on_launchpad = F.col("dex_i") == rules.launchpad_dex
     return {
         "no_id": F.isnull("id"),
         "incomplete": any_holds({column: F.isnull(column) for column in LAUNCH_COLUMNS}),
-        **{flag: F.col(flag) for flag in ("ignored", "mint_authority", "freeze_authority")},
+        **{flag: F.isnotnull(flag) & F.col(flag) for flag in ("ignored", "mint_authority", "freeze_authority")},
         "low_burn": low_burn(rules),
-        "foreign_pump": ~on_launchpad & launchpad_mint,
+        "foreign_pump": holds(~on_launchpad & launchpad_mint),
         "thin_launch": thin_launch(rules),
     }
 
 
 def low_burn(rules: GateRules) -> Column:
     """Too many pool shares are left for the maker to withdraw the liquidity with."""
-    return F.col("lp_burned_perc") < rules.min_burn
+    return F.isnotnull("lp_burned_perc") & (F.col("lp_burned_perc") < rules.min_burn)
 
 
 def thin_launch(rules: GateRules) -> Column:
     """A launchpad pool that opened with too little of the quote coin."""
-    return (F.col("dex_i") == rules.launchpad_dex) & (F.col("init_liq_quote") < rules.min_launch_quote)
+    is_known = F.isnotnull("dex_i") & F.isnotnull("init_liq_quote")
+    return is_known & (F.col("dex_i") == rules.launchpad_dex) & (F.col("init_liq_quote") < rules.min_launch_quote)
 
 
 def is_admitted(rules: GateRules) -> Column:
-    return ~any_holds(rejections(rules))
+    return none_holds(rejections(rules))
 
 
 def lite_rejections(rules: GateRules) -> dict[str, Column]:
@@ -43,4 +44,4 @@ def lite_rejections(rules: GateRules) -> dict[str, Column]:
 
 
 def is_admitted_lite(rules: GateRules) -> Column:
-    return ~any_holds(lite_rejections(rules))
+    return none_holds(lite_rejections(rules))

@@ -36,5 +36,15 @@ def purge_causes(rules: RetentionRules, now: int | Column) -> dict[str, Column]:
     }
 
 
+def purge_deadline(rules: RetentionRules) -> Column:
+    """The first second at which one of ``purge_causes`` holds; null if none ever will."""
+    ages = (
+        F.when(F.col("fdv") < rules.min_fdv, rules.low_cap_age),
+        F.when(F.isnull(STAMP), rules.never_updated_age),
+        F.lit(rules.max_age),
+    )
+    return F.when(is_illiquid(rules), -(2**63)).otherwise(F.try_add("created_timestamp", F.least(*ages)))
+
+
 def is_junk(rules: RetentionRules, now: int | Column) -> Column:
     return any_holds(purge_causes(rules, now))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokensieve.functions.records import LITE_COLUMNS, is_requested, lite_columns
-from tokensieve.functions.times import floor_div, floor_to, received_second
+from tokensieve.functions.times import floor_to, received_second
 from tokensieve.operators.picks import first_per_key
-from tokensieve.operators.timeline import Timeline, row_count
 from tokensieve.rules import FeedRules, Rules
 from tokensieve.sources.responses import response_records
 
@@ -40,22 +39,17 @@ def first_in_batch(records: DataFrame, order: Sequence[str], rules: FeedRules) -
     return first_per_key(with_batch_start(records, rules), ["batch_start", "id"], order, copies=F.count("*"))
 
 
-def render_payloads(kept: DataFrame, rules: FeedRules) -> DataFrame:
-    """One JSON ``payload`` per batch, in arrival order. A batch above ``payload_records`` continues in more parts."""
+def render_payloads(kept: DataFrame) -> DataFrame:
+    """One JSON ``payload`` per batch, in arrival order. Records are serialized before they meet in their batch."""
     fields = [F.col(column).alias(PAYLOAD_KEYS.get(column, column)) for column in LITE_COLUMNS]
-    document = F.to_json(F.struct(F.col("entries.token").alias("tokens")), {"ignoreNullFields": "false"})
-    numbered = Timeline.of(kept, ["batch_start"], ARRIVAL_ORDER).forward(number=row_count()).rows
-    return (
-        numbered.groupBy("batch_start", floor_div(F.col("number") - 1, rules.payload_records).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("number", F.struct(*fields).alias("token")))).alias("entries"))
-        .select(
-            "batch_start",
-            "part",
-            F.size("entries").cast("long").alias("sent"),
-            F.element_at("entries", 1)["token"]["id"].alias("first_id"),
-            F.element_at("entries", -1)["token"]["id"].alias("last_id"),
-            document.alias("payload"),
-        )
+    entry = F.struct(*ARRIVAL_ORDER, "id", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"))
+    batches = kept.groupBy("batch_start").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return batches.select(
+        "batch_start",
+        F.size("entries").cast("long").alias("sent"),
+        F.element_at("entries", 1)["id"].alias("first_id"),
+        F.element_at("entries", -1)["id"].alias("last_id"),
+        F.concat(F.lit('{"tokens":['), F.array_join("entries.json", ","), F.lit("]}")).alias("payload"),
     )
 
 

@@ -16,9 +16,11 @@ from tokensieve.functions.conditions import holds
 from tokensieve.functions.scores import step_percent
 from tokensieve.functions.tiers import tier
 from tokensieve.functions.times import floor_to
-from tokensieve.operators.timeline import SLICE, Timeline, highest, neighbour, total
+from tokensieve.operators.skew import Salted
+from tokensieve.operators.timeline import SLICE, Timeline, highest, last_known, lowest, neighbour, total
 from tokensieve.rules import HistoryRules, Rules
 from tokensieve.schemas import AVERAGE, GROWTH, STAMP
+from tokensieve.sources.scratch import materialize
 
 SUMMARY_COLUMNS = (
     "snapshot_count",
@@ -28,6 +30,8 @@ SUMMARY_COLUMNS = (
     "first_score",
     "last_score",
     "growth",
+    "lowest_score",
+    "highest_score",
 )
 SNAPSHOT_ORDER = ("created_timestamp", "id")
 
@@ -46,12 +50,16 @@ def single_summary(time: str) -> dict[str, Column]:
         "first_score": score,
         "last_score": score,
         "growth": F.lit(0.0),
+        "lowest_score": F.zeroifnull(score),
+        "highest_score": F.zeroifnull(score),
     }
 
 
 def summary_scores(rules: HistoryRules) -> dict[str, Column]:
     """The average and growth that a summary stands for. A null score adds nothing, but its weight counts."""
-    average = F.coalesce(F.col("weighted_score_sum") / F.col("weight_sum"), F.lit(rules.unknown_average))
+    # Held between the scores, the average of a constant history is exact, and rounding cannot flip it at a threshold.
+    mean = F.least(F.greatest(F.col("weighted_score_sum") / F.col("weight_sum"), "lowest_score"), "highest_score")
+    average = F.when(F.isnotnull("weighted_score_sum"), mean).otherwise(rules.unknown_average)
     return {AVERAGE: average, GROWTH: F.col("growth")}
 
 
@@ -93,6 +101,8 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str], order: Sequence[s
         F.max("first_score").alias("first_score"),
         F.max("last_score").alias("last_score"),
         F.sum("growth").alias("growth"),
+        F.min("lowest_score").alias("lowest_score"),
+        F.max("highest_score").alias("highest_score"),
     )
 
 
@@ -109,33 +119,38 @@ def summarize(snapshots: DataFrame, rules: HistoryRules, keys: Sequence[str] = (
     return merge_summaries(slices, keys, [SLICE], rules) if timeline.is_cut else slices.drop(SLICE)
 
 
-def with_history_size(tokens: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add each token's ``snapshot_count`` and ``latest_timestamp``."""
-    sizes = snapshots.groupBy(F.col("token_id").alias("id")).agg(
+def history_sizes(snapshots: DataFrame) -> DataFrame:
+    """Each token's ``id``, ``snapshot_count`` and ``latest_timestamp``."""
+    return snapshots.groupBy(F.col("token_id").alias("id")).agg(
         F.count("*").alias("snapshot_count"), F.max("created_timestamp").alias("latest_timestamp")
     )
-    return tokens.join(sizes, "id", "left").fillna({"snapshot_count": 0})
 
 
-def rescore(
-    tokens: DataFrame, snapshots: DataFrame, now: int | None, rules: HistoryRules, stamp: bool = True
-) -> DataFrame:
+def history_of(snapshots: DataFrame, tokens: DataFrame) -> DataFrame:
+    """What scoring needs of the snapshots of some tokens."""
+    scores = snapshots.select("token_id", *SNAPSHOT_ORDER, "composite_score")
+    return Salted(scores, ["token_id"], ["id"]).join(tokens.select(F.col("id").alias("token_id")), "left_semi")
+
+
+def with_scores(tokens: DataFrame, summaries: DataFrame, rules: HistoryRules) -> DataFrame:
+    """Give tokens the scores of their summaries where those hold enough history, and flag them as ``rescored``."""
+    rescored = holds(has_enough_history(rules))
+    scores = {name: F.when(rescored, value).otherwise(F.col(name)) for name, value in summary_scores(rules).items()}
+    joined = tokens.join(summaries.withColumnRenamed("token_id", "id"), "id", "left")
+    return joined.withColumns(scores).select(*tokens.columns, rescored.alias("rescored"))
+
+
+def rescore(tokens: DataFrame, snapshots: DataFrame, now: int, rules: HistoryRules, stamp: bool = True) -> DataFrame:
     """Recompute the scores of tokens with enough fresh history, adding ``rescored`` and ``snapshot_count``.
 
-    With ``now`` as ``None``, any history counts as fresh and nothing is stamped.
+    Counting finds those tokens first, so that only their snapshots are shuffled and sorted.
     """
-    eligible, updates = has_enough_history(rules), summary_scores(rules)
-    if now is not None:
-        eligible &= is_fresh(rules, now)
-        if stamp:
-            updates[STAMP] = F.lit(now)
-    columns = {name: F.when(eligible, value).otherwise(F.col(name)) for name, value in updates.items()}
-    return (
-        tokens.join(summarize(snapshots, rules).withColumnRenamed("token_id", "id"), "id", "left")
-        .withColumns({**columns, "rescored": holds(eligible)})
-        .select(*tokens.columns, "rescored", "snapshot_count")
-        .fillna({"snapshot_count": 0})
-    )
+    sizes = materialize(history_sizes(snapshots))
+    eligible = history_of(snapshots, sizes.where(has_enough_history(rules) & is_fresh(rules, now)))
+    tokens = with_scores(tokens, summarize(eligible, rules), rules)
+    if stamp:
+        tokens = tokens.withColumn(STAMP, F.when(F.col("rescored"), now).otherwise(F.col(STAMP)))
+    return tokens.join(sizes.drop("latest_timestamp"), "id", "left").fillna({"snapshot_count": 0})
 
 
 def accumulate(timeline: Timeline, rules: HistoryRules) -> Timeline:
@@ -146,6 +161,8 @@ def accumulate(timeline: Timeline, rules: HistoryRules) -> Timeline:
         previous=neighbour("last_score"),
         count_so_far=total("snapshot_count"),
         clock=highest("latest_timestamp"),
+        lowest_so_far=lowest("lowest_score"),
+        highest_so_far=highest("highest_score"),
         any_score=highest(F.isnotnull("weighted_score_sum")),
     ).forward(growth_so_far=total(growth_after(previous_score)))
 
@@ -164,11 +181,44 @@ def accumulate(timeline: Timeline, rules: HistoryRules) -> Timeline:
         weight_sum=oldest["weights"] / latest_gain,
         weighted_score_sum=F.when(F.col("any_score"), F.coalesce(oldest["scores"] / latest_gain, F.lit(0.0))),
         growth=F.col("growth_so_far"),
+        lowest_score=F.col("lowest_so_far"),
+        highest_score=F.col("highest_so_far"),
         previous_score=previous_score,
         step_perc=step_percent(F.col("first_score"), previous_score),
     )
 
 
+def include_later(timeline: Timeline, is_there: Column, rules: HistoryRules) -> Timeline:
+    """Extend accumulated summaries over snapshots that are dated later but were stored already, by ``is_there``."""
+    score, time = (F.when(is_there, F.col(name)) for name in ("composite_score", "created_timestamp"))
+    step = step_percent(F.col("following.composite_score"), F.col("composite_score"))
+    weight = F.exp((time - F.col("last_time")) * (rules.decay_per_hour / HOUR))
+    later = {
+        "later_count": total(is_there.cast("int")),
+        "later_weight": total(weight),
+        "later_sum": total(weight * score),
+        "later_growth": total(F.when(is_there, step)),
+        "later_lowest": lowest(F.when(is_there, F.zeroifnull(score))),
+        "later_highest": highest(F.when(is_there, F.zeroifnull(score))),
+    }
+    following = last_known(F.when(is_there, F.struct("composite_score"))).excluding_own_row()
+    latest = F.greatest("latest_timestamp", "last_time")
+    faded_sum = F.col("weighted_score_sum") * weight_at(latest, rules)
+    return (
+        timeline.backward(following=following, last_time=highest(time))
+        .backward(**{name: fold.excluding_own_row() for name, fold in later.items()})
+        .with_columns(
+            snapshot_count=F.col("snapshot_count") + F.zeroifnull("later_count"),
+            latest_timestamp=latest,
+            weight_sum=F.col("weight_sum") * weight_at(latest, rules) + F.zeroifnull("later_weight"),
+            weighted_score_sum=F.coalesce(faded_sum + F.col("later_sum"), faded_sum, "later_sum"),
+            growth=F.col("growth") + F.zeroifnull(step) + F.zeroifnull("later_growth"),
+            lowest_score=F.least("lowest_score", "later_lowest"),
+            highest_score=F.greatest("highest_score", "later_highest"),
+        )
+    )
+
+
 def _era_starts(summaries: DataFrame, rules: HistoryRules) -> dict[str, Column]:
     """The moments from which running weights may grow without overflowing.
 

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokensieve.functions.conditions import any_holds, first_holding, list_holding
-from tokensieve.functions.retention import is_junk, purge_causes
+from tokensieve.functions.retention import purge_causes
 from tokensieve.functions.scores import snapshot_metrics, unknown_metrics
 from tokensieve.functions.times import received_second
-from tokensieve.operators.picks import last_per_key
+from tokensieve.operators.picks import first_per_key, last_per_key
 from tokensieve.operators.sequences import with_serial_ids
-from tokensieve.operators.skew import Salted
 from tokensieve.rules import RetentionRules, ScoreRules
 from tokensieve.schemas import METRICS, PAIR_COLUMNS, PRIORITY, STAMP, UNRANKED
 
@@ -67,11 +66,19 @@ def junk_tokens(tokens: DataFrame, now: int, rules: RetentionRules) -> DataFrame
     return tokens.where(any_holds(causes)).withColumns({**causes, "cause": first_holding(causes)})
 
 
-def without_history_of(snapshots: DataFrame, tokens: DataFrame) -> DataFrame:
-    return Salted(snapshots, ["token_id"], ["id"]).join(tokens.select(F.col("id").alias("token_id")), "left_anti")
+def as_token_ids(tokens: DataFrame) -> DataFrame:
+    """The tokens' ids under the name that snapshots know them by."""
+    return tokens.select(F.col("id").alias("token_id"))
 
 
-def purge(tokens: DataFrame, snapshots: DataFrame, now: int, rules: RetentionRules) -> tuple[DataFrame, DataFrame]:
-    """The tokens and snapshots that remain once junk tokens are deleted with their history."""
-    junk = is_junk(rules, now)
-    return tokens.where(~junk), without_history_of(snapshots, tokens.where(junk))
+def log_deletions(log: DataFrame, deletions: DataFrame) -> DataFrame:
+    """The ``deletions``, one per address, that enter the log: those no older than the address's entry."""
+    logged = log.select("address", F.col("delete_timestamp").alias("logged"))
+    is_latest = F.isnull("logged") | (F.col("logged") <= F.col("delete_timestamp"))
+    return deletions.join(logged, "address", "left").where(is_latest).select(*log.columns)
+
+
+def pool_deletions(junk: DataFrame, now: int) -> DataFrame:
+    """The log entries for one purge of ``junk_tokens``. Of several tokens in a pool, the least id gives the cause."""
+    pools = first_per_key(junk.where("address IS NOT NULL").select("address", "id", "cause"), ["address"], ["id"])
+    return pools.select("address", "cause", F.lit(now).cast("long").alias("delete_timestamp"))

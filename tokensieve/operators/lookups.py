@@ -1,4 +1,4 @@
-"""Small joins between tables that have one row per key."""
+"""Small joins that look rows up by a key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from tokensieve.clock import HOUR
 
 
-def with_membership(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
-    """Add a flag that says whether the row's ``id`` is among the unique ids of ``members``."""
-    return rows.join(members.select("id", F.lit(True).alias(name)), "id", "left").fillna({name: False})
+def with_membership(rows: DataFrame, members: DataFrame, name: str, key: str = "id") -> DataFrame:
+    """Add a flag that says whether the row's ``key`` is among the unique keys of ``members``."""
+    return rows.join(members.select(key, F.lit(True).alias(name)), key, "left").fillna({name: False})
+
+
+def touched_by(stored: DataFrame, batch: DataFrame, time: str, *keys: str) -> DataFrame:
+    """The stored rows that have the ``time`` and ``keys`` of a row of the batch.
+
+    The batch's span goes into the scan, so that Parquet skips the files of other times.
+    """
+    within = stored.where(F.col(time).between(*batch.agg(F.min(time), F.max(time)).first()))
+    return within.join(batch.select(time, *keys).distinct(), [time, *keys], "left_semi").select(*stored.columns)
 
 
 def hour_later(rows: DataFrame, hour: str, key: str, **values: str) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tokensieve.functions.conditions import any_holds
 from tokensieve.functions.gate import is_admitted
-from tokensieve.functions.retention import purge_causes
+from tokensieve.functions.retention import is_junk, purge_causes
 from tokensieve.functions.scores import snapshot_metrics
-from tokensieve.operators.ingest import latest_updates, upsert_tokens, without_history_of
+from tokensieve.operators.ingest import latest_updates, upsert_tokens
+from tokensieve.operators.lookups import with_membership
 from tokensieve.operators.timeline import Timeline, highest, neighbour, total
 from tokensieve.rules import RetentionRules, Rules
 from tokensieve.schemas import FIRST_SERIAL_ID, METRICS, STAMP
@@ -25,59 +26,73 @@ PURGE_INPUTS = ("id", "created_timestamp", "fdv", "cur_liq_usd")
 
 
 @dataclass(frozen=True)
-class ReplayState:
-    """The store between two stretches of the log. ``clock`` is the greatest ``observed_ts`` so far."""
+class Progress:
+    """How far the log has been applied. ``clock`` is the greatest ``observed_ts`` so far."""
 
-    tokens: DataFrame
-    snapshots: DataFrame
     clock: int | None = None
     next_snapshot_id: int = FIRST_SERIAL_ID
 
+    def after(self, observations: DataFrame, rules: Rules) -> "Progress":
+        clock = F.greatest(F.max("observed_ts"), F.lit(self.clock))
+        clock, writes = observations.agg(clock, F.count_if(is_admitted(rules.gate))).first()
+        return Progress(clock, self.next_snapshot_id + writes)
+
+
+@dataclass(frozen=True)
+class Changes:
+    """What a stretch of the log does to the store.
+
+    ``erased`` has the ids of stored tokens that were purged with their history, even if they have come back since.
+    ``written`` has the new rows of the tokens that it wrote and left, with their old scores.
+    """
+
+    erased: DataFrame
+    written: DataFrame
+    snapshots: DataFrame
+    progress: Progress
 
-def replay(state: ReplayState, observations: DataFrame, rules: Rules) -> ReplayState:
-    """Apply the next stretch of the log in ``seq`` order. The tokens come back with their old scores."""
-    admitted = is_admitted(rules.gate)
-    final_clock = F.greatest(F.max("observed_ts"), F.lit(state.clock))
-    clock, write_count = observations.agg(final_clock, F.count_if(admitted)).first()
-    writes = materialize(_clocked_writes(observations, state, rules))
+
+def replay(tokens: DataFrame, progress: Progress, observations: DataFrame, rules: Rules) -> Changes:
+    """Apply the next stretch of the log in ``seq`` order. Only tokens that it writes or outlasts take part."""
+    after = progress.after(observations, rules)
+    writes = materialize(_clocked_writes(observations, progress, rules))
+    flagged = with_membership(tokens, writes.select("id").distinct(), "seen")
+    involved = materialize(flagged.where(F.col("seen") | is_junk(rules.retention, F.lit(after.clock))))
     # A stored token takes part as a write without a seq, which sorts before all others.
-    events = writes.unionByName(state.tokens.select(*PURGE_INPUTS, STAMP), allowMissingColumns=True)
-    survivors = materialize(_surviving_writes(events, clock, rules.retention))
+    events = writes.unionByName(involved.select(*PURGE_INPUTS, STAMP), allowMissingColumns=True)
+    survivors = materialize(_surviving_writes(events, after.clock, rules.retention))
     kept, added = survivors.where("seq IS NULL").select("id"), survivors.where("seq IS NOT NULL")
 
     lives = added.groupBy("id").agg(F.count("*").alias("writes"), F.max("clock").alias("clock"))
-    updates = latest_updates(observations.where(admitted)).drop("writes").join(lives, "id")
-    tokens = upsert_tokens(state.tokens.join(kept, "id", "left_semi"), updates, F.col("clock"))
-    new_snapshots = added.select(
-        F.col("snapshot_id").alias("id"),
-        F.col("id").alias("token_id"),
-        *METRICS,
-        F.col("clock").alias("created_timestamp"),
-        "seq",
-    )
-    old_snapshots = without_history_of(state.snapshots, state.tokens.join(kept, "id", "left_anti"))
-    return ReplayState(tokens, old_snapshots.unionByName(new_snapshots), clock, state.next_snapshot_id + write_count)
+    updates = latest_updates(observations.where(is_admitted(rules.gate))).drop("writes").join(lives, "id")
+    written = upsert_tokens(involved.join(kept, "id", "left_semi"), updates, F.col("clock"))
+    return Changes(involved.join(kept, "id", "left_anti").select("id"), written, as_snapshots(added), after)
+
 
+def as_snapshots(writes: DataFrame) -> DataFrame:
+    return writes.selectExpr("snapshot_id AS id", "id AS token_id", *METRICS, "clock AS created_timestamp", "seq")
 
-def _clocked_writes(observations: DataFrame, state: ReplayState, rules: Rules) -> DataFrame:
-    """The admitted observations with the clock before and at each. Rejected ones move the clock too."""
+
+def clocked_log(observations: DataFrame, progress: Progress, rules: Rules) -> Timeline:
+    """The scored log with the clock before and at each observation. Rejected ones move the clock too."""
     log = observations.withColumns({"admitted": is_admitted(rules.gate), **snapshot_metrics(rules.score)})
-    clock_before = F.greatest("seen_before", F.lit(state.clock))
+    clock_before = F.greatest("seen_before", F.lit(progress.clock))
     return (
         Timeline.of(log, [], ["seq"])
         .forward(seen_before=highest("observed_ts").excluding_own_row(), number=total(F.col("admitted").cast("int")))
-        .rows.where("admitted")
-        .select(
-            "seq",
-            *PURGE_INPUTS,
-            *METRICS,
-            clock_before.alias("clock_before"),
-            F.greatest(clock_before, "observed_ts").alias("clock"),
-            (F.col("number") + (state.next_snapshot_id - 1)).alias("snapshot_id"),
+        .with_columns(
+            clock_before=clock_before,
+            clock=F.greatest(clock_before, "observed_ts"),
+            snapshot_id=F.col("number") + (progress.next_snapshot_id - 1),
         )
     )
 
 
+def _clocked_writes(observations: DataFrame, progress: Progress, rules: Rules) -> DataFrame:
+    writes = clocked_log(observations, progress, rules).rows.where("admitted")
+    return writes.select("seq", *PURGE_INPUTS, *METRICS, "clock_before", "clock", "snapshot_id")
+
+
 def _surviving_writes(writes: DataFrame, final_clock: int | None, rules: RetentionRules) -> DataFrame:
     causes = purge_causes(rules, F.coalesce("next_write.clock_before", F.lit(final_clock)))
     too_old_to_insert = causes.pop("never_updated")

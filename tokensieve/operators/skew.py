@@ -8,12 +8,13 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tokensieve.session import shuffle_partitions
+from tokensieve.session import fits_broadcast, shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.tokensieve.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
@@ -36,11 +37,13 @@ class Cuts:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "Cuts":
-        """Choose the cuts from one pass over the key and order columns."""
+        """Choose the cuts from one pass over the key and order columns. A table that any task could hold needs none."""
         partitions = shuffle_partitions(rows.sparkSession)
         min_slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         stride = min(SAMPLES_PER_SLICE, min_slice_rows)
         positions, key_hash = rows.select(*keys, *order), F.xxhash64(F.struct(*keys))
+        if fits_broadcast(rows):
+            return cls(key_hash, positions.schema, [], Counter())
 
         # The first sample is dense enough for the smallest slices; the second is of bounded size.
         fraction = stride / min_slice_rows
@@ -87,13 +90,16 @@ class Salted:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]):
         self._rows, self._keys, self._spread_by = rows, list(keys), spread_by
-        self._cuts = Cuts.find(rows, keys)
+
+    @cached_property
+    def _cuts(self) -> Cuts:
+        return Cuts.find(self._rows, self._keys)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join in which only the hot keys of ``other`` are repeated."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A {how} join would return repeated rows of the other side")
-        if not self._cuts.points:
+        if fits_broadcast(other) or not self._cuts.points:
             return self._rows.join(other, self._keys, how)
         slices = self._cuts.slice_count()
         spread = self._rows.withColumn("_salt", F.pmod(F.hash(*self._spread_by), slices))

@@ -44,6 +44,10 @@ def highest(value: str | Column) -> Fold:
     return Fold(_column(value), F.max, F.greatest)
 
 
+def lowest(value: str | Column) -> Fold:
+    return Fold(_column(value), F.min, F.least)
+
+
 def last_known(value: str | Column) -> Fold:
     """The nearest value that is not null."""
     return Fold(

@@ -1,7 +1,4 @@
-"""Keep the lite feed's batches in a store, so that a late record can still join the batch it belongs to.
-
-Batches are filed by period, and only the periods that receive records are read and written again.
-"""
+"""Keep the lite feed's batches in a store, so that a late record can still join the batch it belongs to."""
 
 from collections.abc import Sequence
 
@@ -9,9 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokensieve.clock import MINUTE
-from tokensieve.functions.times import floor_to
-from tokensieve.operators.batching import ARRIVAL_ORDER, first_in_batch, render_payloads, with_batch_start
-from tokensieve.rules import FeedRules
+from tokensieve.functions.gate import is_admitted_lite
+from tokensieve.functions.times import floor_to, received_second
+from tokensieve.operators.batching import ARRIVAL_ORDER, first_in_batch, render_payloads
+from tokensieve.operators.ingest import record_snapshots
+from tokensieve.operators.lookups import touched_by
+from tokensieve.operators.sequences import next_serial_id
+from tokensieve.rules import FeedRules, Rules
+from tokensieve.schemas import SNAPSHOTS
 from tokensieve.sources.scratch import materialize
 from tokensieve.sources.store import Store
 
@@ -20,24 +22,63 @@ PERIOD_SECONDS = 15 * MINUTE
 
 def merge_into_batches(
     store: Store, table: str, records: DataFrame, order: Sequence[str], rules: FeedRules
-) -> tuple[DataFrame, DataFrame]:
-    """Keep each id's first record per batch in ``table``. Returns the touched periods' rows before and after."""
-    incoming = with_batch_start(records, rules).withColumn("period_start", _period_start())
-    touched = F.col("period_start").isin(incoming.agg(F.collect_set("period_start")).first()[0])
-    before = store.read(table, incoming.schema).where(touched)
-    merged = first_in_batch(before.unionByName(incoming), order, rules).drop("copies")
-    after = store.replace(table, merged.hint("rebalance", "period_start"), partition_by=["period_start"])
-    return before, after.where(touched)
+) -> tuple[DataFrame, DataFrame | None]:
+    """Keep each id's first record per batch in ``table``.
+
+    Returns the records that it gained, and those that were displaced by an earlier one, or None if none was.
+    """
+    gained, displaced = materialize(first_in_batch(records, order, rules).drop("copies")), None
+    if store.has(table):
+        before = materialize(touched_by(store.read(table), gained, "batch_start"))
+        after = materialize(first_in_batch(before.unionByName(gained), order, rules).drop("copies"))
+        gained = materialize(after.join(before, list(order), "left_anti").select(*after.columns))
+        lost = before.join(after, list(order), "left_anti")
+        displaced = None if lost.isEmpty() else lost
+    if displaced is None:
+        store.append(table, gained)
+    else:
+        store.delete_and_append(table, displaced.select(*order), gained)
+    return gained, displaced
+
+
+def snapshot_records(
+    store: Store, table: str, gained: DataFrame, displaced: DataFrame | None, order: Sequence[str], rules: Rules
+) -> DataFrame:
+    """Add a snapshot for each admitted record, take back those of displaced ones, and return the table."""
+    stored, admitted = store.read(table, SNAPSHOTS.schema), is_admitted_lite(rules.gate)
+    added = record_snapshots(gained.where(admitted), order, next_serial_id(stored), rules.score)
+    if displaced is None:
+        return store.append(table, added)
+    undone = displaced.where(admitted).select(F.col("id").alias("token_id"), received_second().alias("second"))
+    theirs = stored.join(undone, "token_id", "left_semi")
+    # Snapshots of the full feed have a seq, and stay even if they share the second.
+    timed = theirs.withColumn("second", F.when(F.isnull("seq"), F.col("created_timestamp")))
+    others = timed.join(undone, undone.columns, "left_anti").drop("second")
+    return store.delete_and_append(table, undone.select("token_id"), others.unionByName(added))
+
+
+def export_payloads(store: Store, records: DataFrame, rules: FeedRules) -> None:
+    """Merge arriving records into their batches, and write each new batch as a line of JSON to ``payloads``.
+
+    Lines are filed by period. Only when a late record changes a batch that has a line is its period written again.
+    """
+    earlier = store.read("batched_arrivals") if store.has("batched_arrivals") else None
+    gained, _ = merge_into_batches(store, "batched_arrivals", records, ARRIVAL_ORDER, rules)
+    gained = gained.withColumn("period_start", _period_start())
+    if earlier is not None:
+        stale = materialize(touched_by(earlier, gained, "batch_start").select(_period_start()).distinct())
+        first, end = stale.agg(F.min("period_start"), F.max("period_start") + PERIOD_SECONDS).first()
+        if first is not None:
+            near = store.read("batched_arrivals").where(F.col("batch_start").between(first, end))
+            kept = near.withColumn("period_start", _period_start()).join(stale, "period_start", "left_semi")
+            store.replace("payloads", _lines(kept), ["period_start"], "text")
+            gained = gained.join(stale, "period_start", "left_anti")
+    store.append("payloads", _lines(gained), ["period_start"], "text")
 
 
-def export_payloads(store: Store, records: DataFrame, rules: FeedRules) -> DataFrame:
-    """Merge arriving records into their batches, write those as lines of JSON to ``payloads``, and return them."""
-    _, kept = merge_into_batches(store, "batched_arrivals", records, ARRIVAL_ORDER, rules)
-    payloads = materialize(render_payloads(kept, rules))
-    lines = payloads.select("payload", _period_start().alias("period_start")).hint("rebalance", "period_start")
-    store.replace("payloads", lines, partition_by=["period_start"], file_format="text")
-    return payloads
+def _lines(kept: DataFrame) -> DataFrame:
+    return render_payloads(kept).select("payload", _period_start()).hint("rebalance", "period_start")
 
 
 def _period_start() -> Column:
-    return floor_to("batch_start", PERIOD_SECONDS)
+    return floor_to("batch_start", PERIOD_SECONDS).alias("period_start")

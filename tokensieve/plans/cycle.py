@@ -1,40 +1,30 @@
 """The steps of one screening cycle, applied to a store inside its transaction."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokensieve.functions.gate import is_admitted, rejections
-from tokensieve.operators.history import rescore
-from tokensieve.operators.ingest import latest_updates, observation_snapshots, purge, rejected_rows, upsert_tokens
+from tokensieve.functions.retention import is_junk
+from tokensieve.operators.history import merge_summaries, rescore, summarize, with_scores
+from tokensieve.operators.ingest import (
+    as_token_ids,
+    latest_updates,
+    observation_snapshots,
+    rejected_rows,
+    upsert_tokens,
+)
 from tokensieve.operators.ranking import boost_trending, classify, mark_promoted, new_shortlist_rows
-from tokensieve.operators.replay import ReplayState, replay
+from tokensieve.operators.replay import Progress, replay
 from tokensieve.operators.sequences import next_serial_id
+from tokensieve.operators.skew import Salted
 from tokensieve.rules import Rules
-from tokensieve.schemas import AVERAGE, FEEDS, FIRST_SERIAL_ID, GROWTH
-from tokensieve.sources.folders import Folder
+from tokensieve.schemas import AVERAGE, GROWTH
 from tokensieve.sources.scratch import materialize
-from tokensieve.sources.store import Store, read_table
-
+from tokensieve.sources.store import Store
 
-def high_water_mark(store: Store, source: str, feed: str, reader: str = "ingest") -> str:
-    """The name under which a store notes the last row that ``reader`` has taken from a feed in this folder."""
-    return f"{reader}:{Folder(store.spark, source).path}/{feed}"
-
-
-def take_new_rows(store: Store, source: str, feed: str, reader: str = "ingest") -> DataFrame:
-    """The feed's rows that arrived after those that ``reader`` has taken from this folder before.
-
-    The new high-water mark is published with the tables, so a retried batch is applied once and a folder that keeps
-    growing is applied piece by piece.
-    """
-    rows, arrival = read_table(store.spark, source, feed), FEEDS[feed].key
-    mark = high_water_mark(store, source, feed, reader)
-    if mark in store.marks:
-        rows = rows.where(F.col(arrival) > store.marks[mark])
-    latest = rows.agg(F.max(arrival)).first()[0]
-    if latest is not None:
-        store.marks[mark] = latest
-    return rows
+REPLAYED_TABLES = ("token_data", "score_snapshots", "token_summaries")
 
 
 def ingest(store: Store, observations: DataFrame, now: int, rules: Rules) -> DataFrame:
@@ -42,10 +32,16 @@ def ingest(store: Store, observations: DataFrame, now: int, rules: Rules) -> Dat
     store.append("rejected_observations", rejected_rows(observations, rejections(rules.gate)))
     admitted = observations.where(is_admitted(rules.gate))
     upserted = materialize(upsert_tokens(store.read("token_data"), latest_updates(admitted), now))
-    stored = store.read("score_snapshots")
-    history = stored.unionByName(observation_snapshots(admitted, next_serial_id(stored), rules.score))
-    tokens, history = purge(upserted, history, now, rules.retention)
-    return rescore(tokens, store.replace("score_snapshots", history), now, rules.history)
+    return purge_and_rescore(store, upserted, admitted, now, rules)
+
+
+def purge_and_rescore(store: Store, tokens: DataFrame, admitted: DataFrame, now: int, rules: Rules) -> DataFrame:
+    """Snapshot the ``admitted`` observations and drop the history of junk. Returns the other tokens, rescored."""
+    junk = as_token_ids(tokens.where(is_junk(rules.retention, now)))
+    added = observation_snapshots(admitted, next_serial_id(store.read("score_snapshots")), rules.score)
+    kept = Salted(added, ["token_id"], ["id"]).join(junk, "left_anti")
+    history = store.delete_and_append("score_snapshots", junk, kept)
+    return rescore(tokens.where(~is_junk(rules.retention, now)), history, now, rules.history)
 
 
 def rank(tokens: DataFrame, now: int, rules: Rules) -> DataFrame:
@@ -63,19 +59,39 @@ def screen(store: Store, observations: DataFrame, now: int, rules: Rules) -> Non
     promote(store, rank(ingest(store, observations, now, rules), now, rules), now)
 
 
-def replay_into(store: Store, observations: DataFrame, rules: Rules) -> None:
-    """Apply observations record by record, continuing from the store's tables and clock."""
-    before = ReplayState(
-        store.read("token_data"),
-        store.read("score_snapshots"),
-        store.marks.get("clock"),
-        store.marks.get("next_snapshot_id", FIRST_SERIAL_ID),
-    )
-    after = replay(before, observations, rules)
-    snapshots = store.replace("score_snapshots", after.snapshots)
+def reaches_back(store: Store, name: str, observations: DataFrame) -> bool:
+    """Note how far ``name`` has come, and say whether these observations belong before one that it has applied."""
+    first, last = observations.agg(F.min("seq"), F.max("seq")).first()
+    if first is None:
+        return False
+    applied = store.marks.get(f"{name}:seq", first - 1)
+    store.marks[f"{name}:seq"] = max(applied, last)
+    return first <= applied
+
+
+def replay_into(store: Store, observations: DataFrame, rules: Rules, afresh: bool = False) -> None:
+    """Apply observations record by record, continuing from the store's tables and clock unless ``afresh``.
+
+    Only tokens that change are written, and they are rescored from the summary that is saved for each.
+    """
+    if afresh:
+        store.rewind(REPLAYED_TABLES, version=0)
+    progress = Progress() if afresh else Progress(*store.marks.get("replay", ()))
+    changes = replay(store.read("token_data"), progress, observations, rules)
+    erased = as_token_ids(changes.erased)
+    store.delete_and_append("score_snapshots", erased, changes.snapshots)
+
+    summaries = summarize(changes.snapshots, rules.history)
+    if store.has("token_summaries"):
+        continued = as_token_ids(changes.written.where("NOT inserted"))
+        saved = store.read("token_summaries").join(continued, "token_id", "left_semi").withColumn("part", F.lit(0))
+        parts = saved.unionByName(summaries.withColumn("part", F.lit(1)))
+        summaries = merge_summaries(parts, ["token_id"], ["part"], rules.history)
+    summaries = materialize(summaries)
+    store.upsert("token_summaries", summaries, ["token_id"], erased)
     # Every write is rescored the moment it arrives, so its history is always fresh.
-    store.replace("token_data", rescore(after.tokens, snapshots, None, rules.history))
-    store.marks.update(clock=after.clock, next_snapshot_id=after.next_snapshot_id)
+    store.upsert("token_data", with_scores(changes.written, summaries, rules.history), ["id"], changes.erased)
+    store.marks["replay"] = astuple(changes.progress)
 
 
 def replayed_tokens(store: Store) -> DataFrame:

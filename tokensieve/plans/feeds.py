@@ -10,9 +10,11 @@ from tokensieve.operators.batching import (
     RESPONSE_ORDER,
     arrival_records,
     first_in_batch,
+    render_payloads,
     requested_records,
     with_batch_start,
 )
+from tokensieve.operators.lookups import touched_by
 from tokensieve.plans.batcher import export_payloads
 from tokensieve.rules import DEFAULT_RULES, Rules
 from tokensieve.sources.responses import (
@@ -22,7 +24,7 @@ from tokensieve.sources.responses import (
     typed_record,
     unreadable_responses,
 )
-from tokensieve.sources.scratch import materialize, scratch_scope
+from tokensieve.sources.scratch import scratch_scope
 from tokensieve.sources.store import Store, read_table
 
 
@@ -41,8 +43,8 @@ def new_pairs_load(
     """
     store = Store(spark, output)
     with scratch_scope(), store.transaction():
-        parsed = materialize(parse_responses(count_deliveries(read_table(spark, source, "feed_responses"))))
-        store.insert_missing("quarantined_responses", unreadable_responses(parsed), ["response_id"])
+        parsed = parse_responses(count_deliveries(read_table(spark, source, "feed_responses")))
+        _quarantine(store, unreadable_responses(parsed))
         pairs = store.insert_missing("new_pairs", requested_records(parsed, rules).drop("volume"), [*RESPONSE_ORDER])
     identity = *RESPONSE_ORDER, "received_ms", "id", "address", "name", "symbol"
     return pairs.select(*identity, *pairs.drop(*identity).columns)
@@ -53,10 +55,17 @@ def feed_quarantine(spark: SparkSession, source: str, output: str | None = None)
     store = Store(spark, output)
     unreadable = unreadable_responses(parse_responses(read_table(spark, source, "feed_responses")))
     with store.transaction():
-        quarantine = store.insert_missing("quarantined_responses", count_deliveries(unreadable), ["response_id"])
+        quarantine = _quarantine(store, count_deliveries(unreadable))
     return quarantine.select("response_id", "received_ms", "reason", "body", "deliveries")
 
 
+def _quarantine(store: Store, unreadable: DataFrame) -> DataFrame:
+    """Write the responses that are new or whose number of deliveries has changed, and return the table."""
+    stored = store.read("quarantined_responses", unreadable.schema)
+    changed = unreadable.join(stored, ["response_id", "deliveries"], "left_anti").select(*unreadable.columns)
+    return store.upsert("quarantined_responses", changed, ["response_id"])
+
+
 def last_pair(spark: SparkSession, source: str) -> DataFrame:
     """Probe the feed: the size of every readable response and its last pair, whatever chain that is on."""
     readable = parse_responses(read_table(spark, source, "feed_responses")).where("records IS NOT NULL")
@@ -89,14 +98,14 @@ def batch_payload_export(
 ) -> DataFrame:
     """De-duplicate and flatten the arriving records, and write one JSON payload per batch.
 
-    A payload holds the batch's tokens and nothing else. A batch that was exported before is replaced, not repeated.
+    A payload holds the batch's tokens and nothing else. A batch is written again only if it has changed.
     """
     store = Store(spark, output)
     records = pair_normalize(spark, source)
-    with store.transaction():
-        payloads = export_payloads(store, records, rules.feed)
+    with scratch_scope(), store.transaction():
+        export_payloads(store, records, rules.feed)
     sizes = with_batch_start(records, rules.feed).groupBy("batch_start").agg(F.count("*").alias("received"))
-    return sizes.join(payloads.drop("part"), "batch_start")
+    return sizes.join(render_payloads(touched_by(store.read("batched_arrivals"), sizes, "batch_start")), "batch_start")
 
 
 def feed_reconciliation(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokensieve.clock import BACKLOG_END, EXPORT_TIME
 from tokensieve.functions.conditions import holds
 from tokensieve.operators.holders import DEVELOPER_SHARE, latest_reports, vet
-from tokensieve.operators.ingest import junk_tokens
+from tokensieve.operators.ingest import junk_tokens, log_deletions, pool_deletions
 from tokensieve.operators.lookups import with_membership
 from tokensieve.operators.picks import first_per_key, last_per_key
 from tokensieve.operators.scams import listed_mints, rug_pulls
@@ -56,21 +56,14 @@ def deletion_log_merge(
 ) -> DataFrame:
     """Record each pool that is due for the purge in the deletion log, where an address's latest deletion wins."""
     store = Store(spark, output, seed=source)
-    junk = junk_tokens(store.read("token_data"), now, rules.retention).where("address IS NOT NULL")
-    deletions = first_per_key(junk.select("address", "id", F.col("cause").alias("new_cause")), ["address"], ["id"])
-    is_new = F.isnull("delete_timestamp")
-    wins = F.isnotnull("new_cause") & (is_new | (F.col("delete_timestamp") <= now))
-    log = materialize(
-        deletions.join(store.read("deletion_log"), "address", "full").select(
-            "address",
-            F.when(wins, F.col("new_cause")).otherwise(F.col("cause")).alias("cause"),
-            F.when(wins, now).otherwise(F.col("delete_timestamp")).alias("delete_timestamp"),
-            F.when(is_new, "inserted").when(wins, "replaced").otherwise("kept").alias("change"),
-        )
-    )
+    before = store.read("deletion_log")
+    deletions = pool_deletions(junk_tokens(store.read("token_data"), now, rules.retention), now)
+    entered = materialize(log_deletions(before, deletions))
     with store.transaction():
-        store.replace("deletion_log", log)
-    return log
+        log = store.upsert("deletion_log", entered, ["address"])
+    marked = with_membership(with_membership(log, before, "was_logged", "address"), entered, "entered", "address")
+    change = F.when(~F.col("entered"), "kept").when(F.col("was_logged"), "replaced").otherwise("inserted")
+    return marked.select(*log.columns, change.alias("change"))
 
 
 def golden_silver_lists(

@@ -7,12 +7,12 @@ from tokensieve.functions.conditions import any_holds, names_holding
 from tokensieve.functions.gate import is_admitted, rejections
 from tokensieve.functions.text import blank_to_null
 from tokensieve.functions.times import hour_start, utc_date, utc_hour
-from tokensieve.operators.lookups import hour_later
+from tokensieve.operators.lookups import hour_later, touched_by
 from tokensieve.operators.sequences import runs
 from tokensieve.operators.timeline import Timeline, highest, neighbour
 from tokensieve.rules import DEFAULT_RULES, Rules
 from tokensieve.schemas import FLAG, PAIR_COLUMNS, TEXT, TIME_ORDER
-from tokensieve.sources.scratch import materialize
+from tokensieve.sources.scratch import materialize, scratch_scope
 from tokensieve.sources.store import Store, read_table
 
 
@@ -39,18 +39,28 @@ def observation_profile(spark: SparkSession, source: str) -> DataFrame:
 def observation_archive(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Archive the log by UTC date and hour, keeping a resent record once, and describe the hours that were written.
 
-    A run replaces the hours that occur in its input and leaves all others as they are.
+    A run replaces the hours that occur in its input and leaves all others as they are. It writes only the records that
+    an hour lacks, unless that hour holds some which the input does not.
     """
     hour = ["obs_date", "obs_hour"]
     observations = read_table(spark, source, "pair_observations").withColumns(
         {"obs_date": utc_date("observed_ts"), "obs_hour": utc_hour("observed_ts")}
     )
+    delivered = materialize(observations.groupBy(*hour).count())
     records = observations.groupBy(*observations.drop("seq").columns).agg(F.min("seq").alias("seq"))
     store = Store(spark, output)
-    with store.transaction():
-        archive = store.replace("observation_archive", records.select(*observations.columns), partition_by=hour)
-    delivered, label = materialize(observations.groupBy(*hour).count()), F.concat_ws(" ", *hour)
-    written = archive.where(label.isin(delivered.agg(F.collect_set(label)).first()[0]))
+
+    def filed(rows: DataFrame) -> DataFrame:
+        return rows.select(*observations.columns).hint("rebalance", *hour)
+
+    with scratch_scope(), store.transaction():
+        if store.has("observation_archive"):
+            records = materialize(records)
+            stored = touched_by(store.read("observation_archive"), delivered, *hour).select(*records.columns)
+            revised = materialize(stored.exceptAll(records).select(*hour).distinct())
+            store.replace("observation_archive", filed(records.join(revised, hour, "left_semi")), hour)
+            records = records.exceptAll(stored).join(revised, hour, "left_anti")
+        written = touched_by(store.append("observation_archive", filed(records), hour), delivered, *hour)
     archived = written.groupBy(*hour).agg(
         F.count("*").alias("records"),
         F.count_distinct("id").alias("tokens"),

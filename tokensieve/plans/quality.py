@@ -10,7 +10,7 @@ from tokensieve.functions.conditions import list_holding, names_holding
 from tokensieve.functions.tiers import is_promotable, is_scored
 from tokensieve.operators import constraints
 from tokensieve.operators.batching import ARRIVAL_ORDER, arrival_records
-from tokensieve.operators.history import has_enough_history, with_history_size
+from tokensieve.operators.history import has_enough_history, history_sizes
 from tokensieve.operators.lookups import with_membership
 from tokensieve.operators.skew import Salted
 from tokensieve.rules import DEFAULT_RULES, Rules
@@ -135,7 +135,8 @@ def foreign_key_check(spark: SparkSession, source: str) -> DataFrame:
 
 def store_audit(spark: SparkSession, source: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Check that priorities, scores, history and the shortlist agree, for instance after an interrupted export."""
-    tokens = with_history_size(read_table(spark, source, "token_data"), read_table(spark, source, "score_snapshots"))
+    sizes = history_sizes(read_table(spark, source, "score_snapshots"))
+    tokens = read_table(spark, source, "token_data").join(sizes, "id", "left").fillna({"snapshot_count": 0})
     tokens = with_membership(tokens, read_table(spark, source, "shortlist"), "is_listed")
     priority, is_listed = F.col(PRIORITY), F.col("is_listed")
     findings = {

@@ -10,12 +10,12 @@ from tokensieve.operators.history import (
     accumulate,
     growth_after,
     has_enough_history,
+    history_sizes,
     is_fresh,
     snapshot_timeline,
     summarize,
     summary_scores,
     weight_at,
-    with_history_size,
 )
 from tokensieve.operators.skew import Salted
 from tokensieve.operators.timeline import Timeline, row_count
@@ -29,7 +29,8 @@ def snapshot_stats(
     spark: SparkSession, source: str, *, now: int = EXPORT_TIME, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Show how much history every token has, and whether that is enough and fresh enough to score."""
-    tokens = with_history_size(read_table(spark, source, "token_data"), read_table(spark, source, "score_snapshots"))
+    sizes = history_sizes(read_table(spark, source, "score_snapshots"))
+    tokens = read_table(spark, source, "token_data").join(sizes, "id", "left").fillna({"snapshot_count": 0})
     status = (
         F.when(F.col("snapshot_count") == 0, "no_history")
         .when(~has_enough_history(rules.history), "too_few")

@@ -2,21 +2,23 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokensieve.clock import BACKLOG_END, EXPORT_TIME, HOUR
 from tokensieve.functions.conditions import holds, list_holding
 from tokensieve.functions.gate import is_admitted, is_admitted_lite, lite_rejections
 from tokensieve.functions.tiers import is_promotable, is_scored
-from tokensieve.operators.batching import ARRIVAL_ORDER, arrival_records, first_in_batch
+from tokensieve.operators.batching import ARRIVAL_ORDER, arrival_records
 from tokensieve.operators.history import rescore
-from tokensieve.operators.ingest import latest_updates, record_snapshots, rejected_rows, upsert_tokens
+from tokensieve.operators.ingest import latest_updates, rejected_rows, upsert_tokens
 from tokensieve.operators.lookups import with_membership
-from tokensieve.operators.sequences import next_serial_id
-from tokensieve.plans.cycle import high_water_mark, ingest, rank, replay_into, replayed_tokens, screen, take_new_rows
+from tokensieve.operators.skew import Salted
+from tokensieve.plans.batcher import merge_into_batches, snapshot_records
+from tokensieve.plans.cycle import ingest, rank, reaches_back, replay_into, replayed_tokens, screen
 from tokensieve.rules import DEFAULT_RULES, Rules
 from tokensieve.schemas import AVERAGE, GROWTH, PAIR_COLUMNS, PRIORITY, SHORTLIST_PRIORITY, STAMP
+from tokensieve.sources.intake import all_taken_rows, take_new_rows
 from tokensieve.sources.scratch import materialize, scratch_scope
 from tokensieve.sources.store import Store, read_table
 
@@ -55,25 +57,13 @@ def scheduled_screening(
     if interval <= 0 or end <= start:
         raise ValueError("end must lie after start, and interval must be positive")
     store = Store(spark, output, seed=source)
-    observations = read_table(spark, source, "pair_observations")
-    newest = observations.agg(F.max("seq")).first()[0]
-    drained = high_water_mark(store, source, "pair_observations")
-
-    def from_mark(column: str, mark: str, offset: int = 0) -> Column:
-        return F.col(column) >= store.marks[mark] + offset if mark in store.marks else F.lit(True)
 
     def run(now: int) -> None:
-        # The run before left what was timed from its clock on or has arrived since; a final run leaves nothing.
-        was_left = from_mark("observed_ts", "schedule:now") | from_mark("seq", "schedule:newest", 1)
-        batch = observations.where(was_left & from_mark("seq", drained, 1))
-        if now < end:
-            batch = batch.where(F.col("observed_ts") < now)
+        batch = take_new_rows(store, source, "pair_observations", due=F.col("observed_ts") < now if now < end else None)
         listed_before = store.read("shortlist")
         screen(store, batch, now, rules)
         added = store.read("shortlist").join(listed_before, "id", "left_anti")
         store.append("promotions", added.select("id", F.lit(now).cast("long").alias("promoted_at")))
-        if newest is not None:
-            store.marks[drained if now == end else "schedule:newest"] = newest
 
     for now in [*range(start + interval, end, interval), end]:
         store.apply_once("schedule:now", now, partial(run, now))
@@ -103,30 +93,46 @@ def ingest_cycle_lite(
 ) -> DataFrame:
     """Apply the batched lite feed to the store: burn gate, partial upsert, snapshot and rescore.
 
-    Columns that the feed lacks keep their values, and nothing is purged or stamped. Returns all tokens.
+    Columns that the feed lacks keep their values, and nothing is purged or stamped. A five-second batch may span
+    several runs. Returns all tokens.
     """
     store = Store(spark, output, seed=source)
     with store.transaction():
         records = arrival_records(take_new_rows(store, source, "pair_arrivals"))
-        kept = materialize(first_in_batch(records, ARRIVAL_ORDER, rules.feed))
-        store.append("rejected_records", rejected_rows(kept, lite_rejections(rules.gate)))
-        admitted = kept.where(is_admitted_lite(rules.gate)).withColumnRenamed("market_cap", "fdv")
-        first_id = next_serial_id(store.read("score_snapshots"))
-        snapshots = store.append("score_snapshots", record_snapshots(admitted, ARRIVAL_ORDER, first_id, rules.score))
-        upserted = upsert_tokens(store.read("token_data"), latest_updates(admitted, ARRIVAL_ORDER), now=None)
+        gained, displaced = merge_into_batches(store, "ingested_records", records, ARRIVAL_ORDER, rules.feed)
+        rejected = rejected_rows(gained, lite_rejections(rules.gate))
+        store.upsert("rejected_records", rejected, [*ARRIVAL_ORDER], displaced)
+        snapshots = snapshot_records(store, "score_snapshots", gained, displaced, ARRIVAL_ORDER, rules)
+        updates = _overwriting_records(store, gained, displaced, rules).withColumnRenamed("market_cap", "fdv")
+        upserted = upsert_tokens(store.read("token_data"), updates, now=None)
         tokens = materialize(rescore(upserted, snapshots, now, rules.history, stamp=False))
         store.replace("token_data", tokens)
     details = "id", "name", "token_address", "twitter", "volume", "fdv", "price_usd"
     return tokens.select(*details, AVERAGE, GROWTH, PRIORITY, STAMP, "snapshot_count", "inserted")
 
 
+def _overwriting_records(store: Store, gained: DataFrame, displaced: DataFrame | None, rules: Rules) -> DataFrame:
+    """The last admitted record of each token for which that is no longer the one applied before."""
+    changed = (gained if displaced is None else gained.unionByName(displaced)).where(is_admitted_lite(rules.gate))
+    furthest = changed.groupBy("id").agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("furthest"))
+    admitted = store.read("ingested_records").where(is_admitted_lite(rules.gate))
+    latest = latest_updates(Salted(admitted, ["id"], ARRIVAL_ORDER).join(furthest), ARRIVAL_ORDER)
+    return latest.where(F.struct(*ARRIVAL_ORDER) <= F.col("furthest"))
+
+
 def ingest_replay(
     spark: SparkSession, source: str, output: str | None = None, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Rebuild tokens and snapshots from an observation log, as if the purge had run after every record."""
+    """Rebuild tokens and snapshots from an observation log, as if the purge had run after every record.
+
+    A further run continues with the new files. If one of them belongs before what was applied, it starts over.
+    """
     store = Store(spark, output)
     with scratch_scope(), store.transaction():
-        replay_into(store, take_new_rows(store, source, "pair_observations"), rules)
+        observations = take_new_rows(store, source, "pair_observations")
+        if afresh := reaches_back(store, "replay", observations):
+            observations = materialize(all_taken_rows(store, "pair_observations"))
+        replay_into(store, observations, rules, afresh)
     return replayed_tokens(store)
 
 

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tokensieve.functions.text import dex_label
 from tokensieve.functions.times import hour_start, utc_date, utc_hour
+from tokensieve.operators.lookups import touched_by
 from tokensieve.schemas import METRICS
 from tokensieve.session import shuffle_partitions
+from tokensieve.sources.intake import take_new_rows
+from tokensieve.sources.scratch import materialize, scratch_scope
 from tokensieve.sources.store import Store, read_table
 
 # 2**14 registers give a standard error of 0.8% on a distinct count.
@@ -29,18 +32,25 @@ def approx_active_tokens(spark: SparkSession, source: str, output: str | None =
     """Estimate the distinct tokens per hour and exchange, with totals.
 
     The HyperLogLog sketch of each hour and exchange is kept in ``activity_sketches``, to be merged into any period.
-    A run replaces the sketches that its input has rows for, so give it whole hours.
+    A further run adds the observations that are new to the sketches they belong to.
     """
     period = F.format_string("%sT%02d", utc_date("hour_start").cast("string"), utc_hour("hour_start"))
-    sketches = (
-        _scan(spark, source, "pair_observations")
-        .where("id IS NOT NULL")
-        .groupBy(hour_start("observed_ts"), "dex_i")
-        .agg(F.count("*").alias("observations"), F.hll_sketch_agg("id", HLL_REGISTER_BITS).alias("sketch"))
-        .select(period.alias("period"), dex_label().alias("dex"), "observations", "sketch")
-    )
     store = Store(spark, output)
-    with store.transaction():
+    with scratch_scope(), store.transaction():
+        sketches = (
+            take_new_rows(store, source, "pair_observations", "activity_sketches")
+            .coalesce(shuffle_partitions(spark))
+            .where("id IS NOT NULL")
+            .groupBy(hour_start("observed_ts"), "dex_i")
+            .agg(F.count("*").alias("observations"), F.hll_sketch_agg("id", HLL_REGISTER_BITS).alias("sketch"))
+            .select(period.alias("period"), dex_label().alias("dex"), "observations", "sketch")
+        )
+        if store.has("activity_sketches"):
+            sketches = materialize(sketches)
+            both = sketches.unionByName(touched_by(store.read("activity_sketches"), sketches, "period", "dex"))
+            sketches = both.groupBy("period", "dex").agg(
+                F.sum("observations").alias("observations"), F.hll_union_agg("sketch").alias("sketch")
+            )
         stored = store.upsert("activity_sketches", sketches, ["period", "dex"])
     merged = F.hll_union_agg("sketch")
     # Uniting a sketch with itself drops the estimator that depends on the order in which rows came.

@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from tokensieve.clock import BACKLOG_END, EXPORT_TIME
 from tokensieve.functions.conditions import list_holding
 from tokensieve.functions.gate import is_admitted, is_admitted_lite, lite_rejections, rejections
+from tokensieve.functions.retention import is_junk
 from tokensieve.functions.scores import snapshot_metrics
 from tokensieve.operators.batching import ARRIVAL_ORDER, arrival_records
 from tokensieve.operators.history import rescore
-from tokensieve.operators.ingest import junk_tokens, latest_updates, observation_snapshots, purge, upsert_tokens
+from tokensieve.operators.ingest import as_token_ids, junk_tokens, latest_updates, observation_snapshots, upsert_tokens
 from tokensieve.operators.lookups import with_membership
 from tokensieve.operators.ranking import boost_trending, classify
 from tokensieve.operators.sequences import next_serial_id
-from tokensieve.plans.cycle import promote, take_new_rows
+from tokensieve.operators.skew import Salted
+from tokensieve.plans.cycle import promote
 from tokensieve.rules import DEFAULT_RULES, Rules
 from tokensieve.schemas import AVERAGE, GROWTH, METRICS, PRIORITY, SHORTLIST_PRIORITY, STAMP
+from tokensieve.sources.intake import take_new_rows
 from tokensieve.sources.scratch import materialize
 from tokensieve.sources.store import Store, read_table
 
@@ -82,9 +85,10 @@ def purge_cascade(
     """
     store = Store(spark, output, seed=source)
     with store.transaction():
-        tokens, snapshots = purge(store.read("token_data"), store.read("score_snapshots"), now, rules.retention)
-        store.replace("token_data", tokens)
-        store.replace("score_snapshots", snapshots)
+        tokens, junk = store.read("token_data"), is_junk(rules.retention, now)
+        history = Salted(store.read("score_snapshots"), ["token_id"], ["id"])
+        store.replace("score_snapshots", history.join(as_token_ids(tokens.where(junk)), "left_anti"))
+        store.replace("token_data", tokens.where(~junk))
 
     def remaining(table: str, token_id: str) -> DataFrame:
         return store.read(table).select(

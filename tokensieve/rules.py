@@ -37,8 +37,6 @@ class FeedRules:
     created_from: int | None = None
     created_until: int | None = None
     batch_seconds: int = 5
-    # A larger batch continues in further payloads, so that no JSON document outgrows a task's memory.
-    payload_records: int = 500_000
 
 
 @dataclass(frozen=True)

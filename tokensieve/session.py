@@ -1,8 +1,9 @@
 """The Spark session and its settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +21,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's estimate of the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | bool) -> Iterator[None]:
+    """Change a setting for the actions inside the block, and put it back."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+        if before is not None:
+            spark.conf.set(name, before)
+
+
 def build_session(name: str = "tokensieve", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. The jobs give the same results on any other session."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()

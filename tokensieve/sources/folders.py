@@ -1,10 +1,16 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """A path as Spark's readers need it, since they take every path for a glob."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", str(path))
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store."""
 
@@ -17,14 +23,28 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted paths that match a glob, relative to this folder."""
-        depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._child(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def subfolders(self, depth: int) -> list[str]:
+        """The sorted paths of the folders ``depth`` levels down, relative to this one."""
+        paths = [""]
+        for _ in range(depth):
+            entries = ((path, entry) for path in paths for entry in self._files.listStatus(self._child(path)))
+            paths = [f"{path}/{entry.getPath().getName()}" for path, entry in entries if entry.isDirectory()]
+        return sorted(path.removeprefix("/") for path in paths)
+
+    def data_files(self, name: str) -> dict[str, list[int]]:
+        """The size and modification time of each file that Spark would read at ``name``, by its whole path."""
+        root, found, entries = f"{self.path}/{name}", {}, self._files.listFiles(self._child(name), True)
+        while entries.hasNext():
+            entry = entries.next()
+            if not re.search(r"/[._]|\._COPYING_$", (path := entry.getPath().toString()).removeprefix(root)):
+                found[path] = [entry.getLen(), entry.getModificationTime()]
+        return found
 
-    def has_file(self, name: str) -> bool:
-        return self._files.isFile(self._child(name))
+    def size(self, name: str) -> int:
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -41,19 +61,27 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
+        self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
 
-class TemporaryFolder(Folder):
-    """A new folder with a unique name, removed on request or when the application ends."""
+class OwnFolder(Folder):
+    """A new folder with a unique name. Only through this object, and so only by its maker, can it be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex[:16]}"
+        super().__init__(spark, f"{parent}/{self.name}")
+        self._files.mkdirs(self._child(""))
+
+    def remove(self, subfolder: str = "") -> None:
+        self._files.cancelDeleteOnExit(self._child(subfolder))
+        self._files.delete(self._child(subfolder), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that is removed on request or when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/intermediate-{uuid4().hex}")
-        self._own_path = self._hadoop_path(self.path)
-        self._files.mkdirs(self._own_path)
-        self._files.deleteOnExit(self._own_path)
-
-    def remove(self) -> None:
-        self._files.cancelDeleteOnExit(self._own_path)
-        self._files.delete(self._own_path, True)
+        super().__init__(spark, parent, "intermediate")
+        self._files.deleteOnExit(self._child(""))

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tokensieve.schemas import FLAG, RESPONSE_KEYS, RESPONSE_RECORD, TEXT
+from tokensieve.schemas import DOUBLE, FLAG, RESPONSE_KEYS, RESPONSE_RECORD, TEXT
+from tokensieve.session import setting
+from tokensieve.sources.scratch import materialize
 
 
 def count_deliveries(responses: DataFrame) -> DataFrame:
@@ -17,8 +19,6 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     Records stay untyped VARIANT values, so that one bad field cannot spoil its neighbours; see ``typed_record``.
     """
-    # JSON may repeat a key, and its last value then counts. Spark can be told so only for the whole session.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # Spark's parser stops after the first JSON value. Parsing [body, checksum] proves that nothing follows the body.
     checksum = F.xxhash64("body").cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), checksum, F.lit("]")))
@@ -28,7 +28,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(~is_json, "malformed")
         .when(F.col("records").isNull(), "no_data")
     )
-    return (
+    parsed = (
         # Coming from a generator, the parsed value is not parsed again by each filter that refers to it.
         responses.withColumn("sealed", F.explode(F.array(sealed)))
         .withColumn("records", F.when(is_json, F.try_variant_get("sealed", "$[0].data", "array<variant>")))
@@ -36,6 +36,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
         .drop("sealed")
     )
+    # JSON may repeat a key, and its last value then counts. Spark can be told so only through the session.
+    with setting(responses.sparkSession, "spark.sql.variant.allowDuplicateKeys", True):
+        return materialize(parsed)
 
 
 def unreadable_responses(parsed: DataFrame) -> DataFrame:
@@ -65,4 +68,7 @@ def _typed(record: Column, path: str, data_type: DataType) -> Column:
     literal = F.to_json(F.try_variant_get(record, path, "variant"))
     if data_type == FLAG:
         return F.when(literal == "false", False).when(literal == "true", True)
-    return literal.try_cast(data_type)
+    if data_type == DOUBLE:
+        return literal.try_cast(data_type)
+    number = literal.try_cast("decimal(38, 18)")
+    return F.coalesce(literal.try_cast(data_type), F.when(number == F.floor(number), number).try_cast(data_type))

@@ -4,10 +4,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokensieve.sources.folders import TemporaryFolder
+from tokensieve.sources.folders import TemporaryFolder, literally
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,8 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tokensieve-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file://{_local_folder().name}"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, and goes when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="tokensieve-", ignore_cleanup_errors=True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     _scoped_folders.get([]).append(folder)
     # Dictionaries take a third of the writing time, which a short-lived copy does not earn back.
     rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(literally(folder.path))
 
 
 @contextmanager

@@ -3,37 +3,58 @@
 Every write is an ordinary Spark write into a new folder. A small JSON manifest then names the folders that make up
 each table, and creating that one file publishes them all at once. Nothing is overwritten, so a job that stops halfway
 leaves the last published tables readable.
+
+An upsert or a deletion writes only the rows that change, and a read lets them hide the older rows with the same key.
+Folders of like size are merged now and then, so that a row is copied a logarithmic number of times.
 """
 
 import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tokensieve.schemas import EXPORTED_TABLES, TABLES
-from tokensieve.sources.folders import Folder
+from tokensieve.schemas import EXPORTED_TABLES, TABLES, TEXT
+from tokensieve.sources.folders import Folder, OwnFolder, literally
 from tokensieve.sources.scratch import materialize, scratch_scope, shared_folder
 
-# After this many appends a table is rewritten as one folder, so that a stream's small files do not pile up in it.
-MAX_APPENDS = 500
+# The newest folders are merged once there are this many and the largest holds at most a quarter of their bytes.
+MERGED_FOLDERS = 8
+# A superseded folder stays for this many further versions, for the readers that are still on it.
+KEPT_VERSIONS = 3
+
+# Says whether a row hides the older ones with its key: null for a plain row, "upsert", or "delete" for a bare key.
+CHANGE = "_change"
+# Part of each folder's name, so that Spark reads it as a column. It rises with every write.
+WRITE = "write"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table that a job published in ``folder``, or else ``<name>.parquet`` with its declared schema."""
     store = Store(spark, folder)
-    if store.has(name):
-        return store.read(name)
-    return spark.read.schema(TABLES[name].schema).parquet(export_path(folder, name))
+    return store.read(name) if store.has(name) else read_files(spark, name, [export_path(folder, name)])
+
+
+def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """Some Parquet files of a declared table."""
+    schema = TABLES[name].schema
+    return spark.read.schema(schema).parquet(*map(literally, paths)) if paths else no_rows(spark, schema)
 
 
 def export_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, unlike one made from a Python list."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).limit(0).select(F.lit(None).cast(row_type.toNullable()).alias("row")).select("row.*")
+
+
 class Store:
     """The tables published in ``root``, for one writer at a time and any number of readers.
 
@@ -45,6 +66,8 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, root or f"{shared_folder(spark)}/output-{uuid4().hex}")
         self._seed = seed
+        # The folders that this object wrote, as table, write and partition, with the last version that used each.
+        self._last_used: dict[tuple[str, OwnFolder, str], int] = {}
         self._load()
 
     @property
@@ -55,36 +78,35 @@ class Store:
         return name in self._tables
 
     def folders(self, name: str) -> list[str]:
-        """Where the table's current files are, for readers other than Spark."""
+        """Where the table's current files are, oldest first."""
         return [f"{self.root}/{name}/{folder}" for folder in self._tables[name]["folders"]]
 
     def superseded_folders(self) -> list[str]:
-        """The folders that no current table uses. The store never deletes them, since a reader may still be on one."""
-        current = {folder.split("/")[0] for table in self._tables.values() for folder in table["folders"]}
-        return [f"{self.root}/{path}" for path in self._folder.find("*/write=*") if path.split("/")[1] not in current]
+        """The folders that no current table uses. Those of earlier runs are left for the store's owner to remove."""
+        found = []
+        for name, table in self._tables.items():
+            folders = Folder(self.spark, f"{self.root}/{name}").subfolders(1 + len(table["partition_by"]))
+            found += [f"{self.root}/{name}/{folder}" for folder in folders if folder not in table["folders"]]
+        return found
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The table's rows. One that was never written is empty, with its declared columns or ``schema``."""
+        if self._is_seeded(name):
+            return read_table(self.spark, self._seed, name)
         if not self.has(name):
-            if self._is_seeded(name):
-                return read_table(self.spark, self._seed, name)
-            return self._empty(schema or TABLES[name].schema)
-        table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        if not table["folders"]:
-            return self._empty(schema)
-        rows = self.spark.read.load(self.folders(name), table["format"], schema, basePath=f"{self.root}/{name}")
-        return rows.select(*schema.names)
+            return no_rows(self.spark, schema or TABLES[name].schema)
+        return _without_changes(self._current_rows(name, list(self._tables[name]["folders"])))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish the block's writes and ``marks`` together, or not at all if it raises. Reads see earlier writes."""
         try:
             yield
-            manifest = {"tables": self._tables, "marks": self.marks}
+            manifest = {"tables": self._tables, "marks": self.marks, "writes": self._writes}
             self._folder.create_file(_manifest_name(self.version + 1), json.dumps(manifest).encode())
         finally:
             self._load()
+        self.expire(KEPT_VERSIONS)
 
     def apply_once(self, writer: str, batch: int, step: Callable[[], object]) -> bool:
         """Run ``step`` in a transaction unless ``writer`` has published this batch or a later one; say if it ran."""
@@ -99,52 +121,127 @@ class Store:
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> DataFrame:
         """Replace the table, or just the partitions that occur in ``rows``, and return the table."""
-        written = self._write(name, rows, partition_by, file_format)
+        rows = _declared_columns(name, rows)
+        table = self._declare(name, rows, partition_by, file_format)
+        written = self._write(name, rows)
         replaced = {_partition_of(folder) for folder in written}
-        kept = [folder for folder in self._tables[name]["folders"] if _partition_of(folder) not in replaced]
-        self._tables[name]["folders"] = kept + written
+        kept = {folder: size for folder, size in table["folders"].items() if _partition_of(folder) not in replaced}
+        table.update(folders=kept | written, keys=[])
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+    ) -> DataFrame:
         """Add rows to the stored ones, and return the table."""
-        if self._is_seeded(name) or (self.has(name) and len(self.folders(name)) >= MAX_APPENDS):
-            return self.replace(name, self.read(name).unionByName(_declared_columns(name, rows)))
-        written = self._write(name, rows)
-        self._tables[name]["folders"] += written
-        return self.read(name)
+        rows = _declared_columns(name, rows)
+        if self._is_seeded(name):
+            return self.replace(name, self.read(name).unionByName(rows))
+        self._declare(name, rows, partition_by, file_format)
+        return self._add(name, rows)
 
     def insert_missing(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
         """Add the rows whose key is not stored yet, and return the table."""
         return self.append(name, rows.join(self.read(name, rows.schema), keys, "left_anti").select(*rows.columns))
 
-    def upsert(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Put ``rows`` in place of the stored rows with the same keys, and return the table."""
-        if not self.has(name) and not self._is_seeded(name):
+    def upsert(self, name: str, rows: DataFrame, keys: list[str], deleted: DataFrame | None = None) -> DataFrame:
+        """Put ``rows`` in place of the stored rows with their keys or the ``deleted`` ones, and return the table."""
+        return self._change(name, rows, "upsert", keys, deleted)
+
+    def delete_and_append(self, name: str, deleted: DataFrame, rows: DataFrame) -> DataFrame:
+        """Drop the stored rows that equal a ``deleted`` one in its columns, add ``rows``, and return the table."""
+        return self._change(name, rows, None, deleted.columns, deleted)
+
+    def rewind(self, names: Sequence[str], version: int) -> None:
+        """Put tables back as they were at a version, whose folders must still be there."""
+        earlier = self._manifest(version).get("tables", {})
+        self._tables = {name: table for name, table in self._tables.items() if name not in names}
+        self._tables |= {name: table for name, table in earlier.items() if name in names}
+
+    def expire(self, kept_versions: int) -> None:
+        """Remove the folders that this object wrote and that were superseded over ``kept_versions`` versions ago."""
+        for own in list(self._last_used):
+            name, write, partition = own
+            if self.has(name) and _folder_name(write, partition) in self._tables[name]["folders"]:
+                self._last_used[own] = self.version
+            elif self._last_used[own] < self.version - kept_versions:
+                write.remove(partition)
+                del self._last_used[own]
+
+    def _change(
+        self, name: str, rows: DataFrame, change: str | None, keys: list[str], deleted: DataFrame | None
+    ) -> DataFrame:
+        rows = _declared_columns(name, rows)
+        if self._is_seeded(name) or (self.has(name) and self._tables[name]["keys"] not in ([], keys)):
+            rows = materialize(rows) if change else rows
+            stored = self.read(name)
+            for hiding in (each for each in (rows if change else None, deleted) if each is not None):
+                stored = stored.join(hiding.select(F.struct(*keys).alias("_key")), _has_key(keys), "left_anti")
+            return self.replace(name, stored.unionByName(rows))
+        if not self.has(name):
             return self.replace(name, rows)
-        rows = materialize(rows)
-        return self.replace(name, rows.unionByName(self.read(name).join(rows, keys, "left_anti")))
+        changes = rows.withColumn(CHANGE, F.lit(change).cast(TEXT))
+        if deleted is not None:
+            changes = changes.unionByName(deleted.select(*keys, F.lit("delete").alias(CHANGE)), True)
+        self._tables[name]["keys"] = keys
+        return self._add(name, changes)
+
+    def _add(self, name: str, rows: DataFrame) -> DataFrame:
+        table, written = self._tables[name], self._write(name, rows)
+        table["folders"] |= written
+        for partition in map(_partition_of, written):
+            sizes = {folder: size for folder, size in table["folders"].items() if _partition_of(folder) == partition}
+            if due := _due_for_merging(sizes):
+                current = self._current_rows(name, due)
+                merged = self._write(name, _without_changes(current) if len(due) == len(sizes) else current)
+                table["folders"] = {folder: size for folder, size in table["folders"].items() if folder not in due}
+                table["folders"] |= merged
+        return self.read(name)
 
-    def _write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
-    ) -> list[str]:
-        rows = _declared_columns(name, rows)
-        folder = f"write=v{self.version + 1}-{uuid4().hex[:12]}"
-        rows.write.save(f"{self.root}/{name}/{folder}", file_format, partitionBy=list(partition_by))
-        self._tables.setdefault(name, {"folders": []}).update(schema=rows.schema.jsonValue(), format=file_format)
-        pattern = "/".join([name, folder, *(f"{column}=*" for column in partition_by)])
-        return [path.removeprefix(f"{name}/") for path in self._folder.find(pattern)]
+    def _current_rows(self, name: str, folders: list[str]) -> DataFrame:
+        """The rows and deletions in these folders that none in a later one hides."""
+        table = self._tables[name]
+        schema, keys = StructType.fromJson(table["schema"]), table["keys"]
+        if not folders:
+            return no_rows(self.spark, schema)
+        schema = (schema.add(CHANGE, TEXT) if keys else schema).add(WRITE, TEXT)
+        paths = [literally(f"{self.root}/{name}/{folder}") for folder in folders]
+        reader = self.spark.read.format(table["format"]).schema(schema).option("basePath", f"{self.root}/{name}")
+        rows = reader.load(paths).select(*schema.names)
+        if keys and len(paths) > 1:
+            changes = reader.load(paths[1:]).where(F.isnotnull(CHANGE))
+            latest = changes.groupBy(F.struct(*keys).alias("_key")).agg(F.max(WRITE).alias("_latest"))
+            rows = rows.join(latest, _has_key(keys) & (F.col(WRITE) < F.col("_latest")), "left_anti")
+        return rows.drop(WRITE)
+
+    def _declare(self, name: str, rows: DataFrame, partition_by: Sequence[str], file_format: str) -> dict:
+        table = self._tables.setdefault(name, {"folders": {}, "keys": []})
+        table.update(schema=rows.schema.jsonValue(), format=file_format, partition_by=list(partition_by))
+        return table
+
+    def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
+        """Write to a new folder, and return it, or its partitions, with their sizes."""
+        table, self._writes = self._tables[name], self._writes + 1
+        write = OwnFolder(self.spark, f"{self.root}/{name}", f"{WRITE}=w{self._writes:012d}")
+        rows.write.save(write.path, table["format"], "append", table["partition_by"])
+        partitions = write.subfolders(len(table["partition_by"]))
+        self._last_used |= {(name, write, partition): self.version for partition in partitions}
+        return {_folder_name(write, partition): write.size(partition) for partition in partitions}
 
     def _load(self) -> None:
         self.version = self._latest_version()
-        manifest = json.loads(self._folder.read_text(_manifest_name(self.version))) if self.version else {}
+        manifest = self._manifest(self.version)
         self._tables: dict[str, dict] = manifest.get("tables", {})
-        self.marks: dict[str, int | None] = manifest.get("marks", {})
+        self._writes: int = manifest.get("writes", 0)
+        self.marks: dict[str, Any] = manifest.get("marks", {})
+
+    def _manifest(self, version: int) -> dict:
+        return json.loads(self._folder.read_text(_manifest_name(version))) if version else {}
 
     def _latest_version(self) -> int:
         """Versions are consecutive, so a galloping search finds the last without listing them all."""
         version, stride = 0, 1
         while stride:
-            if self._folder.has_file(_manifest_name(version + stride)):
+            if self._folder.has(_manifest_name(version + stride)):
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
@@ -153,16 +250,32 @@ class Store:
     def _is_seeded(self, name: str) -> bool:
         return self._seed is not None and name in EXPORTED_TABLES and not self.has(name)
 
-    def _empty(self, schema: StructType | str) -> DataFrame:
-        """An empty table that the optimizer knows to be empty, unlike one made from a Python list."""
-        row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self.spark.range(1).limit(0).select(F.lit(None).cast(row_type.toNullable()).alias("row")).select("row.*")
+
+def _due_for_merging(sizes: dict[str, int]) -> list[str]:
+    for start in range(len(sizes) - MERGED_FOLDERS + 1):
+        newest = list(sizes.values())[start:]
+        if max(newest) * MERGED_FOLDERS <= 2 * sum(newest):
+            return list(sizes)[start:]
+    return []
+
+
+def _has_key(keys: list[str]) -> Column:
+    """Compared as structs, null keys are equal too."""
+    return F.struct(*keys) == F.col("_key")
+
+
+def _without_changes(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(CHANGE).eqNullSafe("delete")).drop(CHANGE) if CHANGE in rows.columns else rows
 
 
 def _manifest_name(version: int) -> str:
     return f"_versions/{version:010d}.json"
 
 
+def _folder_name(write: OwnFolder, partition: str) -> str:
+    return f"{write.name}/{partition}".removesuffix("/")
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 

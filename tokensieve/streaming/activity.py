@@ -1,13 +1,14 @@
 """Streams over event time, in which a late row corrects the results that it touches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokensieve.clock import DAY, HOUR, MINUTE
+from tokensieve.clock import HOUR, MINUTE
 from tokensieve.functions.times import floor_to
 from tokensieve.operators.holders import REPORT_ORDER
+from tokensieve.operators.lookups import touched_by
 from tokensieve.operators.picks import last_per_key
-from tokensieve.operators.quotes import candle_figures, price_quotes
+from tokensieve.operators.quotes import price_quotes
 from tokensieve.operators.sequences import as_of_join, number_sessions
 from tokensieve.operators.skew import Salted
 from tokensieve.operators.trends import candidate_words
@@ -29,34 +30,44 @@ ENRICHED_REPORTS = (
 
 
 def stream_price_candles(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    seconds: int = 5 * MINUTE,
-    max_lateness: int = 2 * DAY,
-    pace: Pace = DRAIN,
+    spark: SparkSession, source: str, output: str | None = None, *, seconds: int = 5 * MINUTE, pace: Pace = DRAIN
 ) -> DataFrame:
     """Keep each token's price candles current in ``live_candles``, the open ones too.
 
-    Spark's state store holds the candles, and the watermark closes each ``max_lateness`` seconds after its end, by
-    default as long as any token is kept. A row that comes later still is in ``price_candles`` but not here.
+    A candle remembers when it ``opened`` and ``closed``, so a row is merged into it exactly, however late it comes.
     """
-    store = Store(spark, output)
-    candles = (
-        price_quotes(read_stream(spark, source, "pair_observations", pace), "id", "volume")
-        .withColumn("event_time", F.timestamp_seconds("observed_ts"))
-        .withWatermark("event_time", f"{max_lateness} seconds")
-        .groupBy("id", F.window("event_time", f"{seconds} seconds").alias("bucket_start"))
-        .agg(*candle_figures())
-        .withColumn("bucket_start", F.unix_seconds("bucket_start.start"))
+    store, key = Store(spark, output), ["id", "bucket_start"]
+    quotes = price_quotes(read_stream(spark, source, "pair_observations", pace), "id", "volume")
+    single = quotes.select(
+        "id",
+        floor_to("observed_ts", seconds).alias("bucket_start"),
+        *(F.col("price_usd").alias(f"{name}_price") for name in ("open", "high", "low", "close")),
+        "volume",
+        F.lit(1).cast("long").alias("observations"),
+        *(F.struct(*TIME_ORDER).alias(name) for name in ("opened", "closed")),
     )
 
-    def step(changed: DataFrame) -> None:
-        store.upsert("live_candles", changed, ["id", "bucket_start"])
-
-    run_stream(candles, store, "price_candles", step, pace)
-    return store.read("live_candles", candles.schema)
+    def merged(candles: DataFrame) -> DataFrame:
+        figures = {
+            "open_price": F.min_by("open_price", "opened"),
+            "high_price": F.max("high_price"),
+            "low_price": F.min("low_price"),
+            "close_price": F.max_by("close_price", "closed"),
+            "volume": F.max_by("volume", "closed"),
+            "observations": F.sum("observations"),
+            "opened": F.min("opened"),
+            "closed": F.max("closed"),
+        }
+        return candles.groupBy(*key).agg(*(figure.alias(name) for name, figure in figures.items()))
+
+    def step(candles: DataFrame) -> None:
+        if store.has("live_candles"):
+            candles = materialize(merged(candles))
+            candles = candles.unionByName(touched_by(store.read("live_candles"), candles, "bucket_start", "id"))
+        store.upsert("live_candles", merged(candles), key)
+
+    run_stream(single, store, "price_candles", step, pace)
+    return store.read("live_candles", single.schema).drop("opened", "closed")
 
 
 def stream_coverage_sessions(
@@ -76,11 +87,18 @@ def stream_coverage_sessions(
         F.max("peak_fdv").alias("peak_fdv"),
     ]
 
+    def by_minute(spans: DataFrame) -> DataFrame:
+        return spans.groupBy("id", floor_to("session_start", gap).alias("minute")).agg(*united).drop("minute")
+
     def step(moments: DataFrame) -> None:
-        stored = store.read("coverage_sessions", SESSIONS).join(moments.select("id").distinct(), "id", "left_semi")
-        spans = stored.unionByName(moments).groupBy("id", floor_to("session_start", gap).alias("minute")).agg(*united)
-        numbered = number_sessions(materialize(spans), ["id"], "session_start", "session_end", gap)
-        store.upsert("coverage_sessions", numbered.groupBy("id", "session").agg(*united).drop("session"), ["id"])
+        arrived = materialize(by_minute(moments))
+        since = arrived.groupBy("id").agg((F.min("session_start") - gap).alias("since"))
+        earliest = since.agg(F.min("since")).first()[0]
+        recent = store.read("coverage_sessions", SESSIONS).where(F.col("session_end") > F.lit(earliest))
+        reopened = materialize(recent.join(since, "id").where("session_end > since").drop("since"))
+        spans = materialize(by_minute(reopened.unionByName(arrived)))
+        sessions = number_sessions(spans, ["id"], "session_start", "session_end", gap).groupBy("id", "session")
+        store.upsert("coverage_sessions", sessions.agg(*united).drop("session"), ["id", "session_start"], reopened)
 
     observations = read_stream(spark, source, "pair_observations", pace).where("id IS NOT NULL")
     stream = observations.selectExpr(
@@ -98,16 +116,18 @@ def stream_trending_words(
     reach = TREND_WINDOW - TREND_SLIDE
     first_seen = F.min("first_seen").alias("first_seen")
 
+    def quarters_from(first: Column) -> Column:
+        return F.explode(F.sequence(first, first + reach, F.lit(TREND_SLIDE)))
+
     def step(sightings: DataFrame) -> None:
         names = materialize(sightings.groupBy("id", "name", "quarter").agg(first_seen))
         uses = store.append("word_uses", candidate_words(names, rules.trends).drop("name", "position"))
-        quarters = names.agg(F.collect_set("quarter")).first()[0]
-        windows = {quarter - back for quarter in quarters for back in range(0, TREND_WINDOW, TREND_SLIDE)}
-        covered = {window + ahead for window in windows for ahead in range(0, TREND_WINDOW, TREND_SLIDE)}
+        windows = materialize(names.select(quarters_from(F.col("quarter") - reach).alias("window_start")).distinct())
+        covered = windows.select(quarters_from(F.col("window_start")).alias("quarter"))
         counts = (
-            uses.where(F.col("quarter").isin(covered))
-            .withColumn("window_start", F.explode(F.sequence(F.col("quarter") - reach, "quarter", F.lit(TREND_SLIDE))))
-            .where(F.col("window_start").isin(windows))
+            touched_by(uses, covered, "quarter")
+            .withColumn("window_start", quarters_from(F.col("quarter") - reach))
+            .join(windows, "window_start", "left_semi")
             .groupBy("window_start", "word")
             .agg(F.count_distinct("id").alias("tokens"), first_seen)
             .where(F.col("tokens") >= rules.trends.min_frequency)

@@ -16,7 +16,7 @@ from tokensieve.rules import DEFAULT_RULES, Rules
 from tokensieve.schemas import AVERAGE, SHORTLIST_PRIORITY, TOP_TIERS
 from tokensieve.sources.scratch import materialize
 from tokensieve.sources.store import Store, read_table
-from tokensieve.streaming.runner import DRAIN, Pace, read_stream, require_arrival_order, run_stream
+from tokensieve.streaming.runner import DRAIN, Pace, read_stream, run_in_order, run_stream
 
 TIER_ALERTS = f"id string, name string, seq long, observed_ts long, observations long, tier int, {AVERAGE} double"
 LIQUIDITY_ALERTS = (
@@ -30,13 +30,17 @@ def stream_shortlist_alerts(
 ) -> DataFrame:
     """Append one alert to ``tier_alerts`` at the moment a token first reaches tier 1 or 2.
 
-    The state is one summary per token, however long its history. Files must arrive in ``seq`` order.
+    The state is one summary per token, however long its history. A file that is late in ``seq`` has the alerts worked
+    out anew.
     """
     store = Store(spark, output)
+    score = composite_score(rules.score).alias("composite_score")
 
-    def step(batch: DataFrame) -> None:
-        summaries = materialize(batch).withColumns(single_summary("observed_ts"))
-        require_arrival_order(store, "shortlist_alerts", summaries)
+    def step(observations: DataFrame, afresh: bool) -> None:
+        if afresh:
+            store.rewind(["tier_state", "tier_alerts"], version=0)
+        admitted = observations.where(is_admitted(rules.gate)).select("id", "seq", "observed_ts", "name", "fdv", score)
+        summaries = admitted.withColumns(single_summary("observed_ts"))
         # A token's saved summary has no seq, and so leads its new rows.
         state = summaries.select("id", *SUMMARY_COLUMNS)
         saved = store.read("tier_state", state.schema).join(summaries.select("id").distinct(), "id", "left_semi")
@@ -49,10 +53,7 @@ def stream_shortlist_alerts(
         )
         store.insert_missing("tier_alerts", first_per_key(reached, ["id"], ["seq"]), ["id"])
 
-    admitted = read_stream(spark, source, "pair_observations", pace).where(is_admitted(rules.gate))
-    score = composite_score(rules.score).alias("composite_score")
-    stream = admitted.select("id", "seq", "observed_ts", "name", "fdv", score)
-    run_stream(stream, store, "shortlist_alerts", step, pace)
+    run_in_order(source, store, "shortlist_alerts", step, pace)
     return store.read("tier_alerts", TIER_ALERTS)
 
 
@@ -61,30 +62,30 @@ def stream_liquidity_alerts(
 ) -> DataFrame:
     """Append to ``liquidity_alerts`` whenever a shortlisted token falls below the liquidity floor or recovers.
 
-    Every token starts as liquid, and its last alert is its state. Files must arrive in ``seq`` order.
+    Every token starts as liquid, and ``liquidity_states`` keeps its last alert. A file that is late in ``seq`` has the
+    alerts worked out anew.
     """
     store = Store(spark, output)
+    figures = liquidity_ratio().alias("liquidity_ratio"), is_illiquid(rules.retention).alias("illiquid")
 
-    def step(readings: DataFrame) -> None:
-        require_arrival_order(store, "liquidity_alerts", readings)
-        past_alerts = store.read("liquidity_alerts", LIQUIDITY_ALERTS)
-        states = past_alerts.groupBy("id").agg(F.max_by(F.col("alert") == "illiquid", "seq").alias("was_illiquid"))
+    def step(observations: DataFrame, afresh: bool) -> None:
+        if afresh:
+            store.rewind(["liquidity_states", "liquidity_alerts"], version=0)
+        readings = observations.select("seq", "id", "observed_ts", *figures).dropna()
+        states = store.read("liquidity_states", "id string, was_illiquid boolean")
         watched = read_table(spark, source, "shortlist").select("id", SHORTLIST_PRIORITY).join(states, "id", "left")
-        changes = (
+        changes = materialize(
             Timeline.of(materialize(Salted(readings, ["id"], ["seq"]).join(watched)), ["id"], ["seq"])
             .forward(before=neighbour("illiquid"))
             .rows.where(F.col("illiquid") != holds(F.coalesce("before.illiquid", "was_illiquid")))
             .withColumn("alert", F.when(F.col("illiquid"), "illiquid").otherwise("recovered"))
+            .select("seq", "id", "observed_ts", "alert", "liquidity_ratio", SHORTLIST_PRIORITY)
         )
-        store.append("liquidity_alerts", changes.select(*past_alerts.columns))
+        store.append("liquidity_alerts", changes)
+        is_illiquid_now = F.max_by(F.col("alert") == "illiquid", "seq").alias("was_illiquid")
+        store.upsert("liquidity_states", changes.groupBy("id").agg(is_illiquid_now), ["id"])
 
-    stream = (
-        read_stream(spark, source, "pair_observations", pace)
-        .withColumns({"liquidity_ratio": liquidity_ratio(), "illiquid": is_illiquid(rules.retention)})
-        .select("seq", "id", "observed_ts", "liquidity_ratio", "illiquid")
-        .dropna()
-    )
-    run_stream(stream, store, "liquidity_alerts", step, pace)
+    run_in_order(source, store, "liquidity_alerts", step, pace)
     return store.read("liquidity_alerts", LIQUIDITY_ALERTS)
 
 

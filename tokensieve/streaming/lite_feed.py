@@ -5,19 +5,21 @@ from pyspark.sql import functions as F
 
 from tokensieve.functions.gate import is_admitted_lite
 from tokensieve.functions.records import LITE_COLUMNS
-from tokensieve.functions.times import received_second
 from tokensieve.operators.batching import ARRIVAL_ORDER, RESPONSE_ORDER, arrival_records, requested_records
-from tokensieve.operators.ingest import record_snapshots
 from tokensieve.operators.picks import last_per_key
-from tokensieve.operators.sequences import next_serial_id
-from tokensieve.plans.batcher import export_payloads, merge_into_batches
+from tokensieve.operators.skew import Salted
+from tokensieve.plans.batcher import export_payloads, merge_into_batches, snapshot_records
 from tokensieve.rules import DEFAULT_RULES, Rules
-from tokensieve.schemas import SNAPSHOTS
 from tokensieve.sources.responses import count_deliveries, parse_responses, unreadable_responses
 from tokensieve.sources.scratch import materialize
 from tokensieve.sources.store import Store
 from tokensieve.streaming.runner import DRAIN, Pace, read_stream, run_stream
 
+LITE_TOKENS = (
+    "id string, name string, market_cap double, cur_liq_usd double, twitter string, response_id long, "
+    "snapshot_count long"
+)
+
 
 def stream_batch_export(
     spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = DRAIN, rules: Rules = DEFAULT_RULES
@@ -43,35 +45,37 @@ def stream_feed_to_store(
     store = Store(spark, output)
 
     def step(responses: DataFrame) -> None:
-        parsed = materialize(parse_responses(count_deliveries(responses)))
-        store.insert_missing("quarantined_responses", unreadable_responses(parsed), ["response_id"])
-        _apply_records(store, materialize(requested_records(parsed, rules)), rules)
+        parsed = parse_responses(count_deliveries(responses))
+        _quarantine(store, unreadable_responses(parsed))
+        _apply_records(store, requested_records(parsed, rules), rules)
 
-    stream = read_stream(spark, source, "feed_responses", pace)
-    run_stream(stream, store, "feed_to_store", step, pace)
-    tokens = store.read("lite_tokens", _as_tokens(requested_records(parse_responses(stream), rules)).schema)
+    run_stream(read_stream(spark, source, "feed_responses", pace), store, "feed_to_store", step, pace)
     last_response = F.col("response_id").alias("last_response_id")
+    tokens = store.read("lite_tokens", LITE_TOKENS)
     return tokens.select("id", "name", "market_cap", "cur_liq_usd", "twitter", last_response, "snapshot_count")
 
 
+def _quarantine(store: Store, unreadable: DataFrame) -> None:
+    """A stream sees each delivery once, so its counts add to the stored ones."""
+    again = store.read("quarantined_responses", unreadable.schema).join(unreadable, "response_id", "left_semi")
+    responses = unreadable.unionByName(again).groupBy(*unreadable.drop("deliveries").columns)
+    store.upsert("quarantined_responses", responses.agg(F.sum("deliveries").alias("deliveries")), ["response_id"])
+
+
 def _apply_records(store: Store, records: DataFrame, rules: Rules) -> None:
-    admitted, record_key = is_admitted_lite(rules.gate), [*RESPONSE_ORDER]
-    before, after = merge_into_batches(store, "batched_responses", records, RESPONSE_ORDER, rules.feed)
-    gained = materialize(after.where(admitted).join(before, record_key, "left_anti"))
-    displaced = before.where(admitted).join(after, record_key, "left_anti")
-
-    first_id = next_serial_id(store.read("lite_snapshots", SNAPSHOTS.schema))
-    snapshots = store.append("lite_snapshots", record_snapshots(gained, RESPONSE_ORDER, first_id, rules.score))
-    writes = _as_tokens(gained)
-    if displaced.isEmpty():
-        writes = writes.unionByName(store.read("lite_tokens", writes.schema))
-    else:
-        # A response overtook an earlier one of its batch, so some records that were applied must be taken back.
-        undone = displaced.select(F.col("id").alias("token_id"), received_second().alias("created_timestamp"))
-        older = snapshots.where(F.col("id") < first_id).join(undone, undone.columns, "left_anti")
-        store.replace("lite_snapshots", snapshots.where(F.col("id") >= first_id).unionByName(older))
-        writes = _as_tokens(store.read("batched_responses").where(admitted))
-    store.replace("lite_tokens", last_per_key(writes, ["id"], RESPONSE_ORDER, snapshot_count=F.sum("snapshot_count")))
+    admitted = is_admitted_lite(rules.gate)
+    gained, displaced = merge_into_batches(store, "batched_responses", records, RESPONSE_ORDER, rules.feed)
+    snapshot_records(store, "lite_snapshots", gained, displaced, RESPONSE_ORDER, rules)
+    writes, undone = _as_tokens(gained.where(admitted)), None
+    written = writes.select("id").distinct()
+    writes = writes.unionByName(store.read("lite_tokens", writes.schema).join(written, "id", "left_semi"))
+    if displaced is not None:
+        # A response overtook an earlier one of its batch, so these tokens are rebuilt from the records that stand.
+        undone = materialize(displaced.where(admitted).select("id").distinct())
+        standing = Salted(store.read("batched_responses").where(admitted), ["id"], RESPONSE_ORDER)
+        writes = writes.join(undone, "id", "left_anti").unionByName(_as_tokens(standing.join(undone, "left_semi")))
+    tokens = last_per_key(writes, ["id"], RESPONSE_ORDER, snapshot_count=F.sum("snapshot_count"))
+    store.upsert("lite_tokens", tokens, ["id"], undone)
 
 
 def _as_tokens(records: DataFrame) -> DataFrame:

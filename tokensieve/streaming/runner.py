@@ -2,13 +2,16 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokensieve.plans.cycle import reaches_back
 from tokensieve.schemas import TABLES
-from tokensieve.sources.folders import Folder
-from tokensieve.sources.store import Store, export_path
+from tokensieve.sources.folders import Folder, literally
+from tokensieve.sources.scratch import materialize
+from tokensieve.sources.store import Store, export_path, read_files
 
 
 @dataclass(frozen=True)
@@ -27,13 +30,13 @@ DRAIN = Pace()
 
 def read_stream(spark: SparkSession, source: str, name: str, pace: Pace) -> DataFrame:
     """Stream the files of ``<name>.parquet`` with the declared schema, oldest first."""
-    if not Folder(spark, source).find(f"{name}.parquet"):
+    if not Folder(spark, source).has(f"{name}.parquet"):
         raise FileNotFoundError(export_path(source, name))
     reader = spark.readStream.schema(TABLES[name].schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # The file source takes a plain path only if it is a folder. As a glob it may be a single file too.
-    return reader.parquet(f"{source}/{{{name}}}.parquet")
+    return reader.parquet(f"{literally(source)}/{{{name}}}.parquet")
 
 
 def run_stream(stream: DataFrame, store: Store, name: str, step: Callable[[DataFrame], object], pace: Pace) -> None:
@@ -60,14 +63,23 @@ def run_stream(stream: DataFrame, store: Store, name: str, step: Callable[[DataF
         query.awaitTermination()
     finally:
         query.stop()
+    store.expire(kept_versions=0)
 
 
-def require_arrival_order(store: Store, name: str, observations: DataFrame) -> None:
-    """Refuse a micro-batch that reaches back before one already applied, since its results would be wrong."""
-    mark = f"{name}:seq"
-    first, last = observations.agg(F.min("seq"), F.max("seq")).first()
-    if first is None:
-        return
-    if mark in store.marks and first <= store.marks[mark]:
-        raise ValueError(f"{name} needs its files in seq order, but {first} came after {store.marks[mark]}")
-    store.marks[mark] = last
+def run_in_order(source: str, store: Store, name: str, step: Callable[[DataFrame, bool], object], pace: Pace) -> None:
+    """Stream the observations to a ``step`` whose results depend on their ``seq`` order.
+
+    It is called with a micro-batch and False. If that batch belongs before one already applied, it is called with all
+    observations so far and True, and must start afresh. The feed's files are read again for that, so they must be kept
+    for as long as a late one may come.
+    """
+
+    def apply(batch: DataFrame) -> None:
+        observations = materialize(batch)
+        files = store.append(f"{name}_files", observations.select("file").distinct())
+        if afresh := reaches_back(store, name, observations):
+            observations = read_files(store.spark, "pair_observations", [unquote(row.file) for row in files.collect()])
+        step(observations.drop("file"), afresh)
+
+    stream = read_stream(store.spark, source, "pair_observations", pace)
+    run_stream(stream.withColumn("file", F.col("_metadata.file_path")), store, name, apply, pace)

@@ -13,7 +13,7 @@ from tokensieve.rules import DEFAULT_RULES, Rules
 from tokensieve.schemas import AVERAGE, GROWTH, PRIORITY
 from tokensieve.sources.scratch import materialize
 from tokensieve.sources.store import Store
-from tokensieve.streaming.runner import DRAIN, Pace, read_stream, require_arrival_order, run_stream
+from tokensieve.streaming.runner import DRAIN, Pace, read_stream, run_in_order, run_stream
 
 TOKEN_PROGRESS = "id string, last_seq long, admitted_count long"
 RUNNING_SCORES = f"token_id string, snapshot_count long, latest_timestamp long, {AVERAGE} double, {GROWTH} double"
@@ -24,16 +24,11 @@ def stream_token_state(
 ) -> DataFrame:
     """Keep tokens, snapshots and scores current as observations stream in, purging after every record.
 
-    Files must arrive in ``seq`` order; a late ``observed_ts`` is fine. Returns the tokens that are left.
+    A late ``observed_ts`` is applied when it comes; a file that is late in ``seq`` has the log replayed. Returns the
+    tokens that are left.
     """
     store = Store(spark, output)
-
-    def step(batch: DataFrame) -> None:
-        observations = materialize(batch)
-        require_arrival_order(store, "token_state", observations)
-        replay_into(store, observations, rules)
-
-    run_stream(read_stream(spark, source, "pair_observations", pace), store, "token_state", step, pace)
+    run_in_order(source, store, "token_state", lambda log, afresh: replay_into(store, log, rules, afresh), pace)
     return replayed_tokens(store).drop("first_seq")
 
 
@@ -54,7 +49,8 @@ def stream_token_upsert(
         rows = materialize(batch)
         store.append("rejected_observations", rows.where("reasons IS NOT NULL").select(*rejected.columns))
         updates = rows.where("reasons IS NULL")
-        store.replace("token_data", upsert_tokens(store.read("token_data"), updates, F.col("observed_ts")))
+        touched = store.read("token_data").join(updates, "id", "left_semi")
+        store.upsert("token_data", upsert_tokens(touched, updates, F.col("observed_ts")), ["id"])
         store.upsert("token_progress", updates.selectExpr("id", "seq AS last_seq", "writes AS admitted_count"), ["id"])
 
     run_stream(latest.unionByName(rejected, allowMissingColumns=True), store, "token_upsert", step, pace)
