@@ -1,6 +1,7 @@
 """Learn how tokens normally trade and change hands, and rank those that do not."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tokensieve.functions.retention import is_illiquid, liquidity_ratio
 from tokensieve.functions.trading import buy_share, trade_size, turnover
 from tokensieve.models.moments import moments
 from tokensieve.operators.holders import INSIDER_SHARE, REPORT_ORDER, SNIPERS, TOP_HOLDER_SHARE, percentage
-from tokensieve.operators.scams import developer_sales, rug_pulls, trading_regularity
+from tokensieve.operators.scams import market_scams
 from tokensieve.operators.skew import Salted
 from tokensieve.operators.timeline import Timeline, row_count
 from tokensieve.rules import DEFAULT_RULES, Rules
@@ -25,6 +26,8 @@ DECILE_SPAN = 2.563
 MAX_LEARNT_DEVIATION = 3
 # Added to every variance, so that traits that nearly repeat each other do not turn noise into distance.
 VARIANCE_FLOOR = 0.1
+# Every token counts as having been seen so many more times at the norm.
+PRIOR_OBSERVATIONS = 2
 
 
 def market_anomalies(
@@ -34,7 +37,8 @@ def market_anomalies(
 
     ``anomaly_score`` is the Mahalanobis distance from the typical token, so an odd combination of ordinary traits
     counts too. ``main_trait`` is the trait furthest from its median, and ``deviation`` says by how many standard
-    deviations. Tokens need enough history to be scored. The table ``market_norms`` holds each trait's norm.
+    deviations. Both are drawn towards the norm where a token has few observations. The table ``market_norms`` holds
+    each trait's norm.
     """
     observations = read_table(spark, source, "pair_observations").where("id IS NOT NULL")
     tokens = materialize(_unflagged_tokens(observations, read_table(spark, source, "holder_reports"), rules))
@@ -51,33 +55,32 @@ def market_anomalies(
         F.struct(F.abs(name).alias("size"), F.lit(name).alias("main_trait"), F.col(name).alias("deviation"))
         for name in traits
     ]
-    scored = deviations.withColumns(
-        {"anomaly_score": _distance_from_norm(deviations, traits), "main": F.greatest(*candidates)}
-    ).select("id", "address", "observations", "anomaly_score", "main.main_trait", "main.deviation")
+    trust, main = F.col("observations") / (F.col("observations") + PRIOR_OBSERVATIONS), F.greatest(*candidates)
+    scored = deviations.select(
+        "id",
+        "address",
+        "observations",
+        (trust * _distance_from_norm(deviations, traits)).alias("anomaly_score"),
+        main["main_trait"].alias("main_trait"),
+        (trust * main["deviation"]).alias("deviation"),
+    )
     ranking = Timeline.of(materialize(scored).withColumn("by_score", -F.col("anomaly_score")), [], ["by_score", "id"])
     return ranking.forward(rank=row_count()).rows.select("rank", *scored.columns)
 
 
 def _unflagged_tokens(observations: DataFrame, reports: DataFrame, rules: Rules) -> DataFrame:
-    """The traits of tokens that pass the gate and show no illiquidity, rug pull, bundling or developer dump."""
+    """The traits of tokens that pass the gate, stay liquid and break no rule on trading or holders."""
     traded = observations.groupBy("id").agg(
         F.count("*").alias("observations"),
         (F.bool_or(is_admitted(rules.gate)) & ~F.bool_or(is_illiquid(rules.retention))).alias("is_sound"),
         F.max_by("address", F.when(F.isnotnull("address"), F.col("seq"))).alias("address"),
         *(trait.alias(name) for name, trait in _trading_traits().items()),
     )
-    tokens = materialize(
-        traded.where(F.col("is_sound") & (F.col("observations") >= rules.history.min_snapshots))
-        .join(rug_pulls(observations, rules.scams), "id", "left_anti")
-        .join(trading_regularity(observations, rules).where("bundled"), "id", "left_anti")
-    )
-    pools = (
-        reports.distinct()
-        .groupBy("address")
-        .agg(*(trait.alias(name) for name, trait in _ownership_traits().items()))
-        .join(developer_sales(reports, rules).groupBy("address").agg(F.count("*").alias("dumps")), "address", "left")
-    )
-    return Salted(tokens, ["address"], ["id"]).join(pools, "left").where("dumps IS NULL")
+    sound = materialize(traded.where("is_sound"))
+    caught = (rows.select("id") for rows in market_scams(sound, observations, reports, rules).values())
+    pools = reports.distinct().groupBy("address").agg(*(each.alias(name) for name, each in _ownership_traits().items()))
+    described = Salted(sound, ["address"], ["id"]).join(pools, "left")
+    return described.join(reduce(DataFrame.union, caught), "id", "left_anti")
 
 
 def _trading_traits() -> dict[str, Column]:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tokensieve.functions.conditions import any_holds
 from tokensieve.functions.trading import trade_count, trade_size
-from tokensieve.operators.holders import DEVELOPER_SHARE, share_timeline
+from tokensieve.operators.holders import DEVELOPER_SHARE, holder_risks, latest_reports, share_timeline
 from tokensieve.operators.picks import first_per_key
 from tokensieve.operators.sequences import with_trailing_max
 from tokensieve.operators.skew import Salted
@@ -70,3 +71,14 @@ def trading_regularity(observations: DataFrame, rules: Rules) -> DataFrame:
         .where(F.col("observations") >= rules.history.min_snapshots)
         .withColumn("bundled", F.greatest("size_variation", "rate_variation") < rules.scams.bundled_variation)
     )
+
+
+def market_scams(tokens: DataFrame, observations: DataFrame, reports: DataFrame, rules: Rules) -> dict[str, DataFrame]:
+    """For each rule on trading and holders, rows with the ``id`` of tokens it catches. ``tokens`` gives their pools."""
+    by_pool = Salted(tokens.select("id", "address"), ["address"], ["id"])
+    return {
+        "rug_pull": rug_pulls(observations, rules.scams),
+        "developer_dump": by_pool.join(developer_sales(reports, rules).select("address").distinct()),
+        "bundled": trading_regularity(observations, rules).where("bundled"),
+        "risky_holders": by_pool.join(latest_reports(reports).where(any_holds(holder_risks(rules.holders)))),
+    }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokensieve.functions.text import canonical_link
+from tokensieve.operators.copies import LINK, LINK_KINDS, link_uses, reused_links
 from tokensieve.operators.graph import connected_components, nearest_sources
 from tokensieve.operators.scams import confirmed_mints, rug_pulls, trading_regularity
 from tokensieve.operators.skew import Salted
@@ -11,9 +11,6 @@ from tokensieve.rules import DEFAULT_RULES, Rules
 from tokensieve.sources.scratch import materialize
 from tokensieve.sources.store import read_table
 
-LINK_KINDS = ("twitter", "website", "img_url")
-LINK = ("kind", "link")
-
 
 def rug_pull_events(spark: SparkSession, source: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Detect rug pulls: the first moment at which a token has lost nine tenths of its last hour's peak liquidity."""
@@ -31,12 +28,6 @@ def _sightings(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     return stored.select("id", *columns).union(observed.select("id", *columns)).where("id IS NOT NULL")
 
 
-def _link_uses(spark: SparkSession, source: str) -> DataFrame:
-    """One row per token and cleaned link. Repeats are dropped first, so each spelling is cleaned once per token."""
-    spellings = _sightings(spark, source, *LINK_KINDS).distinct().unpivot("id", list(LINK_KINDS), *LINK)
-    return materialize(spellings.withColumn("link", canonical_link("link")).dropna().distinct())
-
-
 def _shared_links(uses: DataFrame) -> DataFrame:
     """The links with several users, each with the least of them as ``low``."""
     users = uses.groupBy(*LINK).agg(F.min("id").alias("low"), F.count("*").alias("tokens"))
@@ -45,21 +36,12 @@ def _shared_links(uses: DataFrame) -> DataFrame:
 
 def recycled_links(spark: SparkSession, source: str) -> DataFrame:
     """Find social accounts, websites and images that more than one token has used, and who launched first."""
-    uses = _link_uses(spark, source)
-    dated = _sightings(spark, source, "created_timestamp").where("created_timestamp > 0")
-    seniority = F.struct(F.isnull("launch"), "launch", "id")
-    links = (
-        Salted(uses, ["id"], LINK)
-        .join(dated.groupBy("id").agg(F.min("created_timestamp").alias("launch")), "left")
-        .groupBy(*LINK)
-        .agg(F.count("*").alias("tokens"), F.min_by("id", seniority).alias("first_user"))
-    )
-    return Salted(uses, LINK, ["id"]).join(links.where("tokens > 1"))
+    return reused_links(_sightings(spark, source, "created_timestamp", *LINK_KINDS))
 
 
 def link_families(spark: SparkSession, source: str) -> DataFrame:
     """Group tokens into families that chains of recycled links tie together, to expose serial launchers."""
-    uses = _link_uses(spark, source)
+    uses = link_uses(_sightings(spark, source, *LINK_KINDS))
     shared = materialize(_shared_links(uses))
     ties = Salted(uses, LINK, ["id"]).join(shared).withColumnRenamed("id", "high").where("low < high")
     members = materialize(connected_components(ties).withColumnRenamed("component", "family_id"))
@@ -76,6 +58,6 @@ def blacklist_proximity(spark: SparkSession, source: str) -> DataFrame:
     mints = materialize(_sightings(spark, source, "token_address").distinct())
     confirmed = confirmed_mints(read_table(spark, source, "blacklist"))
     scams = Salted(mints, ["token_address"], ["id"]).join(confirmed, "left_semi")
-    uses = _link_uses(spark, source)
+    uses = link_uses(_sightings(spark, source, *LINK_KINDS))
     members = materialize(Salted(uses, LINK, ["id"]).join(_shared_links(uses), "left_semi"))
     return nearest_sources(members, LINK, scams)

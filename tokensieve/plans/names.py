@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokensieve.clock import HOUR
-from tokensieve.functions.conditions import holds
 from tokensieve.functions.text import canonical_name
 from tokensieve.functions.tiers import in_top_tier
 from tokensieve.functions.times import floor_to
+from tokensieve.operators.copies import copycats
 from tokensieve.operators.lookups import hour_later
 from tokensieve.operators.similarity import similar_pairs
 from tokensieve.operators.skew import Salted
@@ -52,30 +52,7 @@ def rising_words(spark: SparkSession, source: str, *, rules: Rules = DEFAULT_RUL
 
 def copycat_tokens(spark: SparkSession, source: str) -> DataFrame:
     """Find tokens that copy the name and symbol of an earlier one, other than further pools of the same mint."""
-    brand = ["brand_name", "brand_symbol"]
-    tokens = (
-        read_table(spark, source, "token_data")
-        .withColumns({"brand_name": canonical_name("name"), "brand_symbol": canonical_name("symbol")})
-        .where("brand_name != '' AND brand_symbol != ''")
-    )
-    seniority = F.struct(F.isnull("created_timestamp"), "created_timestamp", "id")
-    groups = tokens.groupBy(*brand).agg(
-        F.min_by(F.struct("id", "token_address", "created_timestamp"), seniority).alias("original"),
-        F.count("*").alias("group_size"),
-    )
-    original = F.col("original")
-    return (
-        Salted(tokens, brand, ["id"])
-        .join(groups.where("group_size > 1"))
-        .where((F.col("id") != original["id"]) & ~holds(F.col("token_address") == original["token_address"]))
-        .select(
-            "id",
-            "name",
-            original["id"].alias("original_id"),
-            F.try_subtract("created_timestamp", original["created_timestamp"]).alias("seconds_later"),
-            "group_size",
-        )
-    )
+    return copycats(read_table(spark, source, "token_data"))
 
 
 def similar_names(spark: SparkSession, source: str, *, threshold: float = 0.7) -> DataFrame:

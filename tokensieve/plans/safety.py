@@ -5,14 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokensieve.functions.conditions import any_holds, list_holding
-from tokensieve.operators.holders import holder_risks, latest_reports
-from tokensieve.operators.scams import developer_sales, listed_mints
+from tokensieve.functions.conditions import list_holding
+from tokensieve.operators.copies import copycats, reused_links
+from tokensieve.operators.scams import listed_mints, market_scams
 from tokensieve.operators.skew import Salted
-from tokensieve.plans.fraud import bundler_signals, recycled_links, rug_pull_events
-from tokensieve.plans.names import copycat_tokens
 from tokensieve.rules import DEFAULT_RULES, Rules
-from tokensieve.schemas import SHORTLIST_PRIORITY
+from tokensieve.schemas import PAIR_COLUMNS, SHORTLIST_PRIORITY
 from tokensieve.sources.scratch import scratch_scope
 from tokensieve.sources.store import Store, read_table
 
@@ -28,7 +26,7 @@ def shortlist_safety(
     store = Store(spark, output, seed=source)
     shortlist = store.read("shortlist")
     with scratch_scope(), store.transaction():
-        verdicts = store.replace("safety_verdicts", _verdicts(shortlist, _failures(spark, source, shortlist, rules)))
+        verdicts = store.replace("safety_verdicts", _verdicts(shortlist, _failures(store, source, rules)))
         store.replace("whitelist", shortlist.join(verdicts.where("whitelisted"), "id", "left_semi"))
     return verdicts
 
@@ -42,18 +40,19 @@ def _verdicts(shortlist: DataFrame, failures: dict[str, DataFrame]) -> DataFrame
     )
 
 
-def _failures(spark: SparkSession, source: str, shortlist: DataFrame, rules: Rules) -> dict[str, DataFrame]:
+def _failures(store: Store, source: str, rules: Rules) -> dict[str, DataFrame]:
     """For each check, gravest first, rows with the ``id`` of the tokens that fail it."""
-    reports = read_table(spark, source, "holder_reports")
-    by_mint, by_pool = Salted(shortlist, ["token_address"], ["id"]), Salted(shortlist, ["address"], ["id"])
-    reported = by_pool.join(latest_reports(reports), "left")
+    observations, reports = (read_table(store.spark, source, name) for name in ("pair_observations", "holder_reports"))
+    shortlist, tokens = (store.read(name).select(*PAIR_COLUMNS) for name in ("shortlist", "token_data"))
+    # A token that has been purged is still judged, by its copy on the shortlist.
+    known = tokens.unionByName(shortlist.join(tokens, "id", "left_anti"))
+    sightings = tokens.union(shortlist).union(observations.select(*PAIR_COLUMNS))
+    market = market_scams(shortlist, observations, reports, rules)
     return {
-        "blacklisted": by_mint.join(listed_mints(read_table(spark, source, "blacklist"))),
-        "rug_pull": rug_pull_events(spark, source, rules=rules),
-        "developer_dump": by_pool.join(developer_sales(reports, rules).select("address").distinct()),
-        "bundled": bundler_signals(spark, source, rules=rules).where("bundled"),
-        "copycat": copycat_tokens(spark, source),
-        "recycled_link": recycled_links(spark, source).where("id != first_user"),
-        "risky_holders": reported.where(any_holds(holder_risks(rules.holders))),
-        "no_report": reported.where("report_id IS NULL"),
+        "blacklisted": Salted(shortlist, ["token_address"], ["id"]).join(listed_mints(store.read("blacklist"))),
+        **{check: market[check] for check in ("rug_pull", "developer_dump", "bundled")},
+        "copycat": copycats(known),
+        "recycled_link": reused_links(sightings).where("id != first_user"),
+        "risky_holders": market["risky_holders"],
+        "no_report": Salted(shortlist, ["address"], ["id"]).join(reports.select("address").distinct(), "left_anti"),
     }
