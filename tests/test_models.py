@@ -1,6 +1,8 @@
 """Models: held-out quality, freedom from leaks, agreement with brute force, and behaviour on degenerate input."""
 
 import random
+import string
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -137,6 +139,23 @@ def test_narratives_recover_planted_themes(spark, tmp_path):
     assert sorted(narrative for _, narrative in pairs) == [0, 1, 2, 3]
 
 
+def test_narratives_have_no_limit_on_their_words(spark, tmp_path):
+    rng = random.Random(0)
+    themes = [["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(5)] for _ in range(300)]
+    names = [(number, " ".join(words)) for number, theme in enumerate(themes) for words in combinations(theme, 2)]
+    source = write_source(tmp_path, token_data=[token(f"{number} {name}", name=name) for number, name in names])
+    assigned = by_key(narratives.name_narratives(spark, source), "id", "narrative")
+    pairs = {(token_id.split()[0], narrative) for token_id, narrative in assigned.items()}
+    assert sorted(narrative for _, narrative in pairs) == list(range(1, 301))
+
+
+def test_anomalies_rank_short_lives_but_not_risky_holders(spark, tmp_path):
+    log = observations(*({"id": name, "address": name, "volume": 100.0 * len(name)} for name in ("once", "risky")))
+    report = {"report_id": 1, "address": "risky", "reported_ts": NOW, "sniper_wallets_count": 11}
+    source = write_source(tmp_path, pair_observations=log, holder_reports=[report])
+    assert by_key(anomalies.market_anomalies(spark, source), "id", "observations") == {"once": 1}
+
+
 def test_anomalies_rank_a_wash_trader_first_and_leave_out_known_scams(spark, medium, tmp_path):
     wash_trades = [{"id": "washed", "volume": 10.0 + n, "buys_count": 90_000 * n} for n in range(1, 13)]
     source = write_source(

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from tokensieve.sources.store import Store
 PRIOR_STRENGTH = 5.0
 # Scaled figures are clipped here, so that one absurd value from a feed cannot decide a prediction.
 SCALED_LIMIT = 2
-MAX_WORDS = 2**14
-MIN_WORD_EXAMPLES = 5
+# Words are hashed into so many features, so that none is left out however many there are.
+WORD_FEATURES = 2**16
 TOLERANCE = 1e-5
 
 
@@ -62,8 +62,7 @@ def _fit(training: DataFrame, figures: Sequence[str], words: str | None) -> Pipe
     stages = [SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__")]
     inputs = [f"scaled_{name}" for name in figures]
     if words:
-        vocabulary = {"vocabSize": MAX_WORDS, "minDF": MIN_WORD_EXAMPLES}
-        stages.append(CountVectorizer(inputCol=words, outputCol="word_flags", binary=True, **vocabulary))
+        stages.append(HashingTF(inputCol=words, outputCol="word_flags", binary=True, numFeatures=WORD_FEATURES))
         inputs.append("word_flags")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     stages.append(LogisticRegression(regParam=PRIOR_STRENGTH / size, standardization=False, tol=TOLERANCE))

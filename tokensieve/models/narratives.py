@@ -4,18 +4,22 @@ Names are too short for a topic model to see a mixture in. What they do show is
 narrative is a community in the graph of words that share names.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokensieve.functions.text import can_trend, distinct_words
+from tokensieve.operators.communities import communities
 from tokensieve.operators.picks import last_per_key
+from tokensieve.operators.sequences import with_serial_ids
+from tokensieve.operators.skew import Salted
 from tokensieve.operators.trends import words_in_names
 from tokensieve.rules import DEFAULT_RULES, Rules
 from tokensieve.sources.scratch import materialize
 from tokensieve.sources.store import Store, read_table
 
 LABEL_WORDS = 3
+# Two words of a name meet if they stand at most so many places apart.
+NEIGHBOURS = 4
 NO_NARRATIVE = {"narrative": 0, "label": "none", "evidence": "", "confidence": 0.0}
 
 
@@ -24,7 +28,6 @@ def name_narratives(
     source: str,
     output: str | None = None,
     *,
-    vocabulary_size: int = 1000,
     min_names: int = 3,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -35,17 +38,18 @@ def name_narratives(
     table ``narrative_words`` holds what was learnt.
     """
     tokens = read_table(spark, source, "token_data").select("id", "name", "symbol")
-    words = F.sort_array(F.filter(distinct_words("name"), lambda word: can_trend(word, rules.trends)))
+    words = F.filter(distinct_words("name"), lambda word: can_trend(word, rules.trends))
     # Copies of a name count once, or one much-copied token would make a narrative of its own.
     names = materialize(tokens.select(words.alias("words")).distinct())
     store = Store(spark, output)
     with store.transaction():
-        lexicon = store.replace("narrative_words", _learn_lexicon(names, vocabulary_size, min_names))
+        lexicon = store.replace("narrative_words", _learn_lexicon(names, min_names))
 
     # Words are also found inside others, as the "cat" of "Hypercat". A longer word is less likely to be chance.
     found = words_in_names(tokens.select("id", F.concat_ws(" ", "name", "symbol").alias("name")), lexicon)
     votes = (
-        found.join(F.broadcast(lexicon), "word")
+        Salted(materialize(found), ["word"], ["id"])
+        .join(lexicon)
         .groupBy("id", "narrative", "label")
         .agg(
             F.array_join(F.sort_array(F.collect_list("word")), " ").alias("evidence"),
@@ -56,51 +60,25 @@ def name_narratives(
     return tokens.join(chosen.drop("weight"), "id", "left").fillna(NO_NARRATIVE)
 
 
-def _learn_lexicon(names: DataFrame, vocabulary_size: int, min_names: int) -> DataFrame:
-    """Spark counts words and their meetings; only the vocabulary's square of counts is grouped locally."""
-    common = (
-        names.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") >= min_names)
-        .orderBy(F.desc("count"), "word")
-        .limit(vocabulary_size)
-    )
-    vocabulary = [row.word for row in common.collect()]
-    place = {word: index for index, word in enumerate(vocabulary)}
-    meetings = (
-        names.select(F.filter("words", lambda word: word.isin(vocabulary)).alias("words"))
-        .withColumn("first", F.explode("words"))
-        .withColumn("second", F.explode("words"))
-        .where("first < second")
-        .groupBy("first", "second")
-        .count()
-    )
-    together = np.zeros((len(vocabulary), len(vocabulary)))
-    for first, second, count in meetings.collect():
-        together[place[first], place[second]] = count
+def _learn_lexicon(names: DataFrame, min_names: int) -> DataFrame:
+    """Each ``word`` that recurs and keeps company with others, its ``narrative`` and that one's ``label``."""
+    counts = names.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("names"))
+    recurring = materialize(counts.where(F.col("names") >= min_names))
 
-    rows = []
-    for number, members in enumerate(word_communities(together + together.T), start=1):
-        label = " ".join(vocabulary[index] for index in members[:LABEL_WORDS])
-        rows += [(vocabulary[index], number, label) for index in members]
-    return names.sparkSession.createDataFrame(rows, "word string, narrative int, label string")
+    def followers(word: Column, index: Column) -> Column:
+        return F.transform(F.slice("words", index + 2, NEIGHBOURS), lambda other: F.struct(word, other))
 
+    pairs = names.select(F.inline(F.flatten(F.transform("words", followers))).alias("one", "other"))
+    edges = materialize(pairs.groupBy("one", "other").agg(F.count("*").alias("weight")))
+    for end, spread_by in (("one", "other"), ("other", "one")):
+        edges = Salted(edges, [end], [spread_by]).join(recurring.withColumnRenamed("word", end), "left_semi")
+    mirrored = edges.selectExpr("other AS one", "one AS other", "weight").unionByName(edges)
+    found = communities(mirrored.groupBy("one", "other").agg(F.sum("weight").alias("weight")))
+    members = materialize(found.withColumnRenamed("node", "word").join(recurring, "word"))
 
-def word_communities(together: np.ndarray) -> list[list[int]]:
-    """Groups of two or more indexes, by greedy modularity (Clauset, Newman and Moore, 2004).
-
-    The two groups that meet most in excess of chance are merged, until no two meet more often than chance.
-    """
-    if not together.any():
-        return []
-    shares = together / together.sum()
-    excess = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
-    np.fill_diagonal(excess, -np.inf)
-    groups = {index: [index] for index in range(len(together))}
-    while excess.max() > 0:
-        kept, merged = np.unravel_index(excess.argmax(), excess.shape)
-        groups[kept] += groups.pop(merged)
-        excess[kept, :] = excess[:, kept] = excess[kept] + excess[merged]
-        excess[merged, :] = excess[:, merged] = -np.inf
-    return sorted(sorted(members) for members in groups.values() if len(members) > 1)
+    place = F.row_number().over(Window.partitionBy("community").orderBy(F.desc("names"), "word"))
+    leaders = members.withColumn("place", place).where(F.col("place") <= LABEL_WORDS).groupBy("community")
+    label = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ")
+    labels = materialize(leaders.agg(label.alias("label"), (-F.max("names")).alias("rarity")))
+    numbered = with_serial_ids(labels, ["rarity", "label"], 1).withColumn("narrative", F.col("id").cast("int"))
+    return Salted(members, ["community"], ["word"]).join(numbered).select("word", "narrative", "label")
