@@ -1,12 +1,15 @@
 """Link families, distances and similar names against brute force. All names and links here are made up."""
 
 import random
-from itertools import combinations
+import string
+from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import by_key, token, write_source
 from tests.comparison import assert_same_rows
+from tokensieve.operators import similarity
 from tokensieve.operators.graph import connected_components
 from tokensieve.operators.similarity import PAIRS_PER_SIGNATURE, similar_pairs
 from tokensieve.plans.fraud import blacklist_proximity, link_families
@@ -71,3 +74,20 @@ def test_similarity_join_finds_exactly_the_similar_pairs(spark, monkeypatch, thr
     assert_same_rows(
         found.select("a.name", "b.name", "similarity").collect(), [pair for pair in all_pairs if pair[2] >= threshold]
     )
+
+
+def test_comparisons_grow_about_linearly_on_names_made_of_common_words(spark, monkeypatch):
+    rng, compared = random.Random(0), []
+    words = ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(4, 7))) for _ in range(41)]
+    names = [(" ".join(three),) for three in permutations(words, 3)]
+
+    def count_instead(entries, threshold):
+        meetings = F.count_if("is_smaller") * F.count_if(~F.col("is_smaller"))
+        compared[-1] += entries.groupBy("signature").agg(meetings.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+        return spark.range(0)
+
+    monkeypatch.setattr(similarity, "_verified_pairs", count_instead)
+    for size in (8000, 32_000):
+        compared.append(0)
+        similar_pairs(spark.createDataFrame(rng.sample(names, size), "name string"), 0.7)
+    assert compared[1] < 4**1.4 * compared[0], compared

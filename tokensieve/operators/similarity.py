@@ -19,6 +19,9 @@ from tokensieve.sources.scratch import materialize
 
 # About how many pairs can be ruled out in the time it takes to shuffle one more signature.
 PAIRS_PER_SIGNATURE = 100
+# The trigrams of one word occur together, so a crowd may fail to halve this many times in a row and still be split.
+# One that holds out longer consists of names that are alike, and lengthening would only repeat their comparisons.
+PATIENCE = 2
 
 
 def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
@@ -34,11 +37,15 @@ def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Each ``row`` with its ``trigrams`` in ascending order of how many names have them, and a 64-bit ``sketch``."""
+    """Each ``row`` with its ``trigrams`` from rare to common, and a 64-bit ``sketch``.
+
+    Trigrams that are about equally common are ordered by a hash, so that neighbours come from different words.
+    """
     uses = names.select(F.struct("*").alias("row"), F.explode(trigrams("name")).alias("trigram"))
     counted = Salted(uses, ["trigram"], ["row"]).join(materialize(uses.groupBy("trigram").count()), "left")
+    rank = F.struct(F.floor(F.log(8.0, "count")), F.xxhash64("trigram"), "trigram")
     return counted.groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("trigrams"),
+        F.sort_array(F.collect_list(rank))["trigram"].alias("trigrams"),
         F.count("*").cast("int").alias("size"),
         F.expr("bit_or(shiftleft(1L, pmod(hash(trigram), 64)))").alias("sketch"),
     )
@@ -56,6 +63,7 @@ def _uncrowded_signatures(sets: DataFrame, threshold: float) -> Iterator[DataFra
             "signature": F.lit(0),
             "last": F.lit(0),
             "crowd_size": F.lit(float("inf")),
+            "stalls": F.lit(0),
         }
     )
     for length in count(1):
@@ -69,7 +77,7 @@ def _uncrowded_signatures(sets: DataFrame, threshold: float) -> Iterator[DataFra
         if crowds.isEmpty():
             yield entries
             return
-        judged = Salted(entries.drop("crowd_size"), ["signature"], ["row"]).join(crowds, "left")
+        judged = Salted(entries.drop("crowd_size", "stalls"), ["signature"], ["row"]).join(crowds, "left")
         # A set that needs no more than the signature cannot count on sharing a longer one.
         yield judged.where(F.isnull("crowd_size") | (F.col("overlap") <= length))
         crowd = judged.where("crowd_size IS NOT NULL AND last < size")
@@ -81,11 +89,14 @@ def _furthest(length: int) -> Column:
 
 
 def _crowds(entries: DataFrame, length: int) -> DataFrame:
-    """The signatures that are cheaper to lengthen than to compare, as long as lengthening still halves them."""
+    """The signatures that are cheaper to lengthen than to compare, as long as lengthening still splits them."""
     pairs = F.count_if("is_smaller") * F.count_if(~F.col("is_smaller")).cast("double")
     longer_signatures = F.sum(_furthest(length + 1) - F.col("last"))
-    is_crowded = (pairs > PAIRS_PER_SIGNATURE * longer_signatures) & (2 * F.count("*") <= F.max("crowd_size"))
-    sizes = entries.groupBy("signature").agg(F.count("*").alias("crowd_size"), is_crowded.alias("is_crowded"))
+    stalls = F.when(2 * F.count("*") <= F.max("crowd_size"), 0).otherwise(F.max("stalls") + 1)
+    is_crowded = (pairs > PAIRS_PER_SIGNATURE * longer_signatures) & (stalls <= PATIENCE)
+    sizes = entries.groupBy("signature").agg(
+        F.count("*").alias("crowd_size"), stalls.alias("stalls"), is_crowded.alias("is_crowded")
+    )
     return sizes.where("is_crowded").drop("is_crowded")
 
 

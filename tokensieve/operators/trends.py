@@ -1,5 +1,7 @@
 """Words that recur in token names, and the names that contain them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,32 +22,39 @@ def candidate_words(rows: DataFrame, rules: TrendRules) -> DataFrame:
     return split_names(rows, rules).where(can_trend(F.col("word"), rules))
 
 
-def recurring_words(tokens: DataFrame, rules: TrendRules) -> DataFrame:
+def recurring_words(tokens: DataFrame, rules: TrendRules, within: Sequence[str] = ()) -> DataFrame:
     """Words with their ``frequency`` and number of ``tokens``. Occurrences count, so one name can trend alone."""
     return (
         candidate_words(tokens, rules)
-        .groupBy("word")
+        .groupBy(*within, "word")
         .agg(F.count("*").alias("frequency"), F.count_distinct("id").alias("tokens"))
         .where(F.col("frequency") >= rules.min_frequency)
     )
 
 
-def words_in_names(tokens: DataFrame, words: DataFrame) -> DataFrame:
-    """One row per token ``id`` and ``word`` of ``words`` that occurs anywhere in its lower-cased name.
+def words_in_names(tokens: DataFrame, words: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per token ``id`` and ``word`` that occurs anywhere in its lower-cased name, both equal in ``within``.
 
-    Testing every word against every name would be quadratic. Instead each name is cut into its substrings of the few
-    lengths that words have, and those are equi-joined with the words, which therefore need not fit a broadcast.
+    Testing every word against every name would be quadratic. Instead the few bytes at each place in a name look up how
+    long the words are that start so, and only substrings of those lengths are equi-joined with the words. No side has
+    to fit a broadcast.
     """
     # Bytes can be cut without scanning the name, and in UTF-8 a match of bytes is a match of whole characters.
-    words = materialize(words.select(F.col("word").cast("binary").alias("piece")))
-    lengths = words.agg(F.collect_set(F.length("piece"))).first()[0]
-    last_start = F.length("text") - F.col("length") + 1
-    pieces = (
-        tokens.select("id", lowercase("name").cast("binary").alias("text"))
-        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+    words = materialize(words.select(*within, F.col("word").cast("binary").alias("piece")))
+    head_bytes = words.agg(F.min(F.length("piece"))).first()[0] or 1
+    heads = words.groupBy(F.substring("piece", 1, head_bytes).alias("head"))
+    last_start = F.length("text") - (head_bytes - 1)
+    places = (
+        tokens.select(*within, "id", lowercase("name").cast("binary").alias("text"))
         .where(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("piece", F.substring("text", "start", "length"))
+        .withColumn("head", F.substring("text", "start", F.lit(head_bytes)))
+    )
+    pieces = (
+        Salted(places, ["head"], ["id"])
+        .join(heads.agg(F.collect_set(F.length("piece")).alias("lengths")))
+        .withColumn("length", F.explode("lengths"))
+        .select(*within, "id", F.substring("text", "start", "length").alias("piece"))
     )
-    found = Salted(pieces, ["piece"], ["id"]).join(words, "left_semi")
-    return found.select("id", F.col("piece").cast("string").alias("word")).distinct()
+    found = Salted(pieces, [*within, "piece"], ["id"]).join(words, "left_semi")
+    return found.select(*within, "id", F.col("piece").cast("string").alias("word")).distinct()
