@@ -32,6 +32,8 @@ class AwkwardTables:
             score_snapshots=[self.snapshot(number) for number in self.serials(600)],
             blacklist=[self.blacklist_entry(number) for number in self.serials(8)],
             deletion_log=[self.deletion(address) for address in IDS[::2]],
+            pool_launches=[self.launch(number) for number in self.serials(40)],
+            trades=self.trades(900),
         )
 
     def pick(self, *values):
@@ -149,6 +151,29 @@ class AwkwardTables:
         pairs = [self.rarely(record(), None, {}) for _ in range(self.pick(0, 1, 5, 9))]
         return {"arrival_id": number, "received_ms": self.received_ms(), "pairs": self.rarely(pairs, None)}
 
+    def launch(self, number: int) -> dict:
+        wallets = {"dev_wallet": self.pick(None, *IDS[:3]), "dev_funding_wallet": self.pick(None, *IDS[:3])}
+        supply = self.pick(None, 0, 800, 10**12)
+        return wallets | {"launch_id": number, "address": self.key(), "launch_ts": self.time(), "supply": supply}
+
+    def trades(self, count: int) -> list[dict]:
+        trades = [
+            {
+                "trade_id": number,
+                "address": self.key(),
+                "traded_ts": self.time() + self.pick(0, 5, 6),
+                "wallet": self.key(),
+                "funding_wallet": self.pick(None, *IDS[:3]),
+                "side": self.rarely(self.pick("buy", "sell"), None, "BUY"),
+                "token_amount": self.rarely(self.pick(1, 10, 2**40), None, 0, -1),
+                "amount_usd": self.rarely(self.pick(0.0, 0.1, 30.0), None, -1.0),
+            }
+            for number in self.serials(count)
+        ]
+        for beat, trade in enumerate(trades[: count // 4]):
+            trade.update(address="hot", token_amount=7, traded_ts=NOW + 10 * beat + self.rarely(self.pick(0, 1), 2, 10))
+        return trades + self.random.choices(trades, k=count // 10)
+
     def blacklist_entry(self, number: int) -> dict:
         status = self.pick("confirmed", "confirmed", "pending", "pending", "", "Confirmed")
         return {"id": number, "status": status, "address": "pool", "token_address": f"{self.pick(*IDS[:9])}pump"}

@@ -4,11 +4,12 @@ import math
 from collections import Counter, defaultdict
 from itertools import pairwise
 
-from tests.builders import read_rows
-from tests.comparison import connect
+from tests.builders import by_key, read_rows
+from tests.comparison import assert_same_rows, connect
 from tokensieve.definitions import definition
 from tokensieve.rules import STOP_WORDS
-from tokensieve.schemas import AVERAGE, GROWTH, PAIR_COLUMNS, PRIORITY, SHORTLIST_PRIORITY, STAMP
+from tokensieve.schemas import AVERAGE, GROWTH, PAIR_COLUMNS, PRIORITY, SHORTLIST, SHORTLIST_PRIORITY, STAMP, TOKENS
+from tokensieve.sources.store import Store
 
 # By score class and cap class: the tier with growth below 100, and from 100.
 TIERS = {
@@ -46,7 +47,9 @@ def average_and_growth(history: list[tuple[int, float | None]]) -> tuple[float,
 class SequentialStore:
     def __init__(self, folder: str | None = None):
         self.tokens, self.shortlist, self.histories = {}, {}, defaultdict(list)
+        self.deletions, self.blocked_mints = {}, set()
         if folder:
+            self.deletions = {row["address"]: row for row in read_rows(folder, "deletion_log")}
             self.tokens = {row["id"]: row for row in read_rows(folder, "token_data")}
             self.shortlist = {row["id"]: row | {"promoted_at": None} for row in read_rows(folder, "shortlist")}
             for row in sorted(read_rows(folder, "score_snapshots"), key=lambda row: row["id"]):
@@ -60,6 +63,18 @@ class SequentialStore:
             self._purge(clock)
             self._rescore(clock, [observation["id"]])
 
+    def screen_live(self, log: list[dict], blocked_mints: set[str], interval: int = 300) -> None:
+        self.blocked_mints, clock, ranked = blocked_mints, -math.inf, None
+        for observation in log:
+            clock = max(clock, observation["observed_ts"])
+            self._write(observation, clock, clock)
+            self._purge(clock)
+            self._rescore(clock, self.tokens)
+            if ranked != clock // interval:
+                ranked = clock // interval
+                self._classify(clock)
+                self._promote(clock)
+
     def screen(self, batch: list[dict], now: int) -> None:
         for observation in batch:
             self._write(observation, observation["observed_ts"], now)
@@ -79,13 +94,26 @@ class SequentialStore:
         self.histories[token_id].append((time, observation["score"]))
 
     def _purge(self, now: int) -> None:
-        for token_id, token in list(self.tokens.items()):
+        for token_id, token in sorted(self.tokens.items(), reverse=True):
             fdv, liquidity, created = token["fdv"], token["cur_liq_usd"], token["created_timestamp"]
             lifetime = 300 if token[STAMP] is None else 3600 if fdv is not None and fdv < 10_000 else 172_800
             is_illiquid = fdv and liquidity is not None and liquidity / fdv < 0.03
             if is_illiquid or (created is not None and now - created >= lifetime):
                 del self.tokens[token_id]
                 self.histories.pop(token_id, None)
+                self._log(token, is_illiquid, now)
+
+    def _log(self, token: dict, is_illiquid: bool, now: int) -> None:
+        age = -1 if token["created_timestamp"] is None else now - token["created_timestamp"]
+        causes = {
+            "low_cap": token["fdv"] is not None and token["fdv"] < 10_000 and age >= 3600,
+            "never_updated": token[STAMP] is None and age >= 300,
+            "illiquid": is_illiquid,
+            "expired": True,
+        }
+        entry = {"address": token["address"], "cause": next(filter(causes.get, causes)), "delete_timestamp": now}
+        if token["address"] is not None and self.deletions.get(token["address"], entry)["delete_timestamp"] <= now:
+            self.deletions[token["address"]] = entry
 
     def _rescore(self, now: int, token_ids) -> None:
         for token_id in self.tokens.keys() & token_ids:
@@ -109,7 +137,18 @@ class SequentialStore:
             if any(word in name for word in trending):
                 token.update({PRIORITY: 0.5, STAMP: now})
         for token in self.tokens.values():
-            if token[PRIORITY] in (0.5, 1, 2):
+            if token[PRIORITY] in (0.5, 1, 2) and token["token_address"] not in self.blocked_mints:
                 copy = token | {SHORTLIST_PRIORITY: token[PRIORITY], "promoted_at": now}
                 self.shortlist.setdefault(token["id"], copy)
                 token.update({PRIORITY: 5.0, STAMP: now})
+
+
+def assert_store_equals(store: Store, model: SequentialStore) -> None:
+    for name, table, rows in (("token_data", TOKENS, model.tokens), ("shortlist", SHORTLIST, model.shortlist)):
+        expected = [[row[column] for column in table.columns] for row in rows.values()]
+        assert_same_rows(store.read(name).collect(), expected)
+    snapshots = store.read("score_snapshots")
+    assert_same_rows(
+        by_key(snapshots, "id", "token_id", "created_timestamp", "composite_score").values(),
+        [(token_id, *snapshot) for token_id, history in model.histories.items() for snapshot in history],
+    )

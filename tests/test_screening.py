@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOW, by_key, observations, read_rows, write_source
 from tests.comparison import assert_matches_definition, assert_same_rows
-from tests.sequential import SequentialStore, scored_log
+from tests.sequential import SequentialStore, assert_store_equals, scored_log
 from tokensieve.clock import BACKLOG_END, HOUR
 from tokensieve.plans import cycle, screening, steps
-from tokensieve.schemas import SHORTLIST, TOKENS
+from tokensieve.schemas import TOKENS
 from tokensieve.sources.store import Store
 
 
@@ -16,17 +16,6 @@ class Stopped(Exception):
     """Stands in for the job being killed."""
 
 
-def assert_store_equals(store: Store, model: SequentialStore) -> None:
-    for name, table, rows in (("token_data", TOKENS, model.tokens), ("shortlist", SHORTLIST, model.shortlist)):
-        expected = [[row[column] for column in table.columns] for row in rows.values()]
-        assert_same_rows(store.read(name).collect(), expected)
-    snapshots = store.read("score_snapshots")
-    assert_same_rows(
-        by_key(snapshots, "id", "token_id", "created_timestamp", "composite_score").values(),
-        [(token_id, *snapshot) for token_id, history in model.histories.items() for snapshot in history],
-    )
-
-
 def stop_before_marking(monkeypatch, at: int) -> None:
     """Stop the run at ``at`` after it has written snapshots and the shortlist, but before the tokens."""
     mark_promoted = cycle.mark_promoted

@@ -1,16 +1,15 @@
 """Streams give their defined result however they are cut, ordered, stopped and restarted."""
 
-import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import NOW, observations, read_rows, write_file
+from tests.builders import deliver, observations, read_rows, write_file
 from tests.comparison import assert_matches_definition, assert_same_rows
+from tokensieve.definitions import QUERIES
 from tokensieve.jobs import JOBS
 from tokensieve.plans.feeds import batch_payload_export
 from tokensieve.plans.steps import admission_gate
@@ -24,20 +23,15 @@ STREAMED_TABLES = {
     "stream_batch_export": ["pair_arrivals"],
     "stream_feed_to_store": ["feed_responses"],
     "stream_running_scores": ["score_snapshots"],
+    "stream_holder_ledger": ["trades"],
     "stream_holder_join": ["holder_reports", "pair_observations"],
 }
-NEEDS_ARRIVAL_ORDER = ("stream_token_state", "stream_shortlist_alerts", "stream_liquidity_alerts")
+# In order, these continue from their saved state. Out of order, they work the log through again.
+ORDER_SENSITIVE = ("stream_token_state", "stream_shortlist_alerts", "stream_liquidity_alerts")
 FILE_BY_FILE = Pace(files_per_batch=1)
 PIECES = 3
 
 
-def deliver(folder: Path, table: str, number: int, rows: list[dict]) -> None:
-    hidden = folder / f"{table}.parquet" / f".piece-{number}"
-    write_file(hidden, table, rows)
-    os.utime(hidden, (NOW + number, NOW + number))
-    hidden.rename(hidden.with_name(f"piece-{number}.parquet"))
-
-
 def cut(source: str, table: str, in_order: bool) -> list[list[dict]]:
     rows = sorted(read_rows(source, table), key=lambda row: row[TABLES[table].key])
     if not in_order:
@@ -73,13 +67,16 @@ def assert_side_tables_agree(spark, name: str, store: Store, result, source: str
 
 
 @pytest.mark.usefixtures("either_plan")
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_cuts_late_rows_and_a_restart_do_not_change_the_result(spark, awkward, tmp_path, output, monkeypatch, name):
+@pytest.mark.parametrize(
+    ("name", "in_order"),
+    [*((name, False) for name in STREAMED_TABLES if name in QUERIES), *((name, True) for name in ORDER_SENSITIVE)],
+)
+def test_cuts_late_rows_and_a_restart_change_nothing(spark, awkward, tmp_path, output, monkeypatch, name, in_order):
     feed = tmp_path / "feed"
     for table in EXPORTED_TABLES.keys() - STREAMED_TABLES[name]:
         write_file(feed / f"{table}.parquet", table, read_rows(awkward, table))
     for table in STREAMED_TABLES[name]:
-        for number, rows in enumerate(cut(awkward, table, in_order=name in NEEDS_ARRIVAL_ORDER)):
+        for number, rows in enumerate(cut(awkward, table, in_order)):
             deliver(feed, table, number, rows)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
@@ -125,17 +122,10 @@ def test_a_mistyped_input_folder_is_an_error(spark, tmp_path):
         JOBS["stream_token_state"](spark, str(tmp_path / "missing"))
 
 
-def test_files_out_of_arrival_order_stop_an_ordered_stream(spark, tmp_path, output):
-    write_file(tmp_path / "shortlist.parquet", "shortlist", [])
-    for number, observation in enumerate(reversed(observations({}, {}))):
-        deliver(tmp_path, "pair_observations", number, [observation])
-    with pytest.raises(StreamingQueryException, match="needs its files in seq order"):
-        JOBS["stream_liquidity_alerts"](spark, str(tmp_path), output, pace=FILE_BY_FILE)
-
-
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_a_stream_without_files_returns_no_rows(spark, tmp_path, name):
     for table in STREAMED_TABLES[name]:
         (tmp_path / f"{table}.parquet").mkdir()
-    write_file(tmp_path / "token_data.parquet", "token_data", [])
+    for table in EXPORTED_TABLES.keys() - STREAMED_TABLES[name]:
+        write_file(tmp_path / f"{table}.parquet", table, [])
     assert JOBS[name](spark, str(tmp_path)).collect() == []

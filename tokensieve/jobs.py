@@ -16,8 +16,9 @@ from tokensieve.plans import (
     screening,
     sketches,
     steps,
+    wallets,
 )
-from tokensieve.streaming import activity, alerts, lite_feed, tokens
+from tokensieve.streaming import activity, alerts, ledger, lite_feed, live_screening, tokens
 
 GROUPS = {
     "Screening": (
@@ -53,6 +54,7 @@ GROUPS = {
         feeds.feed_reconciliation,
     ),
     "Streams": (
+        live_screening.stream_screening,
         tokens.stream_token_state,
         tokens.stream_token_upsert,
         tokens.stream_running_scores,
@@ -65,6 +67,7 @@ GROUPS = {
         activity.stream_coverage_sessions,
         activity.stream_trending_words,
         activity.stream_holder_join,
+        ledger.stream_holder_ledger,
     ),
     "Score history": (
         scores.snapshot_stats,
@@ -127,6 +130,9 @@ GROUPS = {
         ownership.developer_dumps,
         ownership.insider_outcomes,
         ownership.insider_exit_recovery,
+        wallets.multi_wallet_buys,
+        wallets.bundler_wallets,
+        wallets.wallet_tracker,
     ),
     "Models": (
         crash_risk.crash_risk_model,

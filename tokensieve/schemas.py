@@ -139,6 +139,25 @@ OBSERVATIONS = Table({"seq": LONG, "observed_ts": LONG, **PAIR_COLUMNS}, require
 FEED_RESPONSES = Table({"response_id": LONG, "received_ms": LONG, "body": TEXT})
 PAIR_ARRIVALS = Table({"arrival_id": LONG, "received_ms": LONG, "pairs": T.ArrayType(struct_of(RECORD_FIELDS))})
 HOLDER_REPORTS = Table({"report_id": LONG, "address": TEXT, "reported_ts": LONG, **HOLDER_FIGURES})
+POOL_LAUNCHES = Table(
+    {
+        "launch_id": LONG,
+        "address": TEXT,
+        "launch_ts": LONG,
+        **dict.fromkeys(("dev_wallet", "dev_funding_wallet"), TEXT),
+        "supply": LONG,
+    }
+)
+TRADES = Table(
+    {
+        "trade_id": LONG,
+        "address": TEXT,
+        "traded_ts": LONG,
+        **dict.fromkeys(("wallet", "funding_wallet", "side"), TEXT),
+        "token_amount": LONG,
+        "amount_usd": DOUBLE,
+    }
+)
 
 TOKENS = Table(
     {**PAIR_COLUMNS, AVERAGE: DOUBLE, GROWTH: DOUBLE, PRIORITY: DOUBLE, STAMP: LONG},
@@ -194,6 +213,8 @@ FEEDS = {
     "feed_responses": FEED_RESPONSES,
     "pair_arrivals": PAIR_ARRIVALS,
     "holder_reports": HOLDER_REPORTS,
+    "pool_launches": POOL_LAUNCHES,
+    "trades": TRADES,
 }
 EXPORTED_TABLES = {
     "token_data": TOKENS,
