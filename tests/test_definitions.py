@@ -1,30 +1,51 @@
 """Every job that SQL can state returns what its SQL definition does."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.builders import write_source
 from tests.comparison import assert_matches_definition
 from tokensieve.definitions import QUERIES
+from tokensieve.functions.gate import is_admitted
 from tokensieve.jobs import JOBS
+from tokensieve.rules import DEFAULT_RULES
+from tokensieve.sources.store import read_table
 
 DEFINED = [name for name in JOBS if name in QUERIES]
 # Streams meet the awkward tables in the streaming tests, piece by piece.
 DEFINED_BATCH = [name for name in DEFINED if not name.startswith("stream_")]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+# Their plans for huge tables are part of every test run; the other jobs' are among the slow tests.
+MAIN_JOBS = ("screen_shortlist", "ingest_replay", "ingest_cycle_lite", "tier_timeline", "bundler_wallets")
 
 
+@pytest.fixture
+def explained_writes(monkeypatch) -> None:
+    """Print the plan of everything that a job writes, since its result may only read that back."""
+    writer = DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: rows.explain() or writer(rows)))
+
+
+@pytest.mark.usefixtures("explained_writes")
 @pytest.mark.parametrize("name", DEFINED)
 def test_job_matches_its_definition(spark, medium, name, capsys):
     result = JOBS[name](spark, medium)
     assert_matches_definition(result, name, medium)
     result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    plans = capsys.readouterr().out
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]
+
+
+def test_the_gate_reaches_the_scan(spark, small, capsys):
+    read_table(spark, small, "pair_observations").where(is_admitted(DEFAULT_RULES.gate)).explain("formatted")
+    [pushed] = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert all(column in pushed for column in ("init_liq_usd", "mint_authority", "lp_burned_perc", "dex_i"))
 
 
-@pytest.mark.slow
 @pytest.mark.usefixtures("tiny_slices")
-@pytest.mark.parametrize("name", DEFINED_BATCH)
+@pytest.mark.parametrize(
+    "name", [name if name in MAIN_JOBS else pytest.param(name, marks=pytest.mark.slow) for name in DEFINED_BATCH]
+)
 def test_job_matches_its_definition_on_awkward_rows_with_hot_keys_cut(spark, awkward, name):
     assert_matches_definition(JOBS[name](spark, awkward), name, awkward)
 
