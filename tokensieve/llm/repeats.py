@@ -27,6 +27,7 @@ from tokensieve.llm.measures import let
 from tokensieve.llm.prefix_free import PrefixFreeParse
 from tokensieve.llm.rows import split_crowded, whole_row, whole_text
 from tokensieve.llm.workers import prepare_workers
+from tokensieve.session import setting
 from tokensieve.sources.scratch import materialize
 
 MIN_BYTES = 400
@@ -53,10 +54,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, group_bytes: int
     texts = rows.select("key", content.alias("content")).where(F.length("content") >= min_bytes)
 
     choices = _anchor_choices(min_bytes)
-    lone = materialize(_gather(_lone_stretches(texts, min_bytes, choices[0])))
-    suspects = _open_passages(texts.join(lone, "key", "left"), min_bytes)
-    cleared = _unique_by_suffix_order(_bounded_groups(suspects, min_bytes, choices, group_bytes), min_bytes)
-    unique = materialize(_gather(lone.select("key.*", F.inline("unique")).unionByName(cleared)))
+    # Each step ends in a table, so its shuffle files can go at once instead of waiting for a garbage collection.
+    with setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        lone = materialize(_gather(_lone_stretches(texts, min_bytes, choices[0])))
+        suspects = _open_passages(texts.join(lone, "key", "left"), min_bytes)
+        cleared = _unique_by_suffix_order(_bounded_groups(suspects, min_bytes, choices, group_bytes), min_bytes)
+        unique = materialize(_gather(lone.select("key.*", F.inline("unique")).unionByName(cleared)))
 
     covered = F.transform(
         _open_windows(content, min_bytes), lambda run: _range(run["start"], run["stop"] + (min_bytes - 1))
