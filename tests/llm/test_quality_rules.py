@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, assert_matches_sql, assert_passed_through, documents, prose
 from tokensieve.llm import quality_rules, queries
+from tokensieve.llm.measures import words_of
 from tokensieve.llm.quality_rules import Estimate, assess_quality, drop_low_quality, plan_cascade
 
 # Prose that is spoilt on purpose, each time in the way that one rule is for.
@@ -23,7 +24,8 @@ JUNK = {
 
 def test_each_rule_rejects_its_own_kind_of_junk_only(spark):
     rules = quality_rules.BASE_RULES | quality_rules.STYLE_RULES
-    broken = F.array_compact(F.array(*(F.when(rule(F.col("text")), name) for name, rule in rules.items())))
+    text = F.col("text")
+    broken = F.array_compact(F.array(*(F.when(rule(text, words_of(text)), name) for name, rule in rules.items())))
     docs = documents(spark, [(0, text, name) for name, text in (JUNK | {"clean": prose(7)}).items()])
     assert dict(docs.select("source", broken).collect()) == {name: [name] for name in rules} | {"clean": []}
 
@@ -64,11 +66,11 @@ def test_the_report_matches_its_sql(spark, small, tmp_path):
 
 
 def test_rules_are_ordered_by_rejection_per_cost(spark):
-    def slow(text):
+    def slow(text, words):
         toil = F.aggregate(F.sequence(F.lit(1), F.length(text) + 60_000), F.lit(0), lambda a, b: F.hash(a, b))
         return (toil != 0) & (F.length(text) < 70)
 
-    rules = {"slow": slow, "idle": lambda text: F.length(text) > 100, "sharp": lambda text: F.length(text) < 60}
+    rules = {"slow": slow, "idle": lambda text, _: F.length(text) > 100, "sharp": lambda text, _: F.length(text) < 60}
     plan = plan_cascade(documents(spark, [(size, "x" * size) for size in range(100)]), rules)
     assert plan[0].rule == "sharp"
     assert {step.rule: round(step.rejection, 1) for step in plan} == {"slow": 0.7, "idle": 0.0, "sharp": 0.6}
@@ -76,8 +78,8 @@ def test_rules_are_ordered_by_rejection_per_cost(spark):
 
 def test_a_rejected_document_meets_no_later_rule(spark, monkeypatch):
     rules = {
-        "later": lambda text: F.assert_true(text != "junk").isNotNull(),
-        "first": lambda text: text == "junk",
+        "later": lambda text, _: F.assert_true(text != "junk").isNotNull(),
+        "first": lambda text, _: text == "junk",
     }
     monkeypatch.setattr(quality_rules, "plan_cascade", lambda *_: [Estimate("first", 1, 1), Estimate("later", 0, 1)])
     kept = drop_low_quality(documents(spark, [(1, "junk"), (2, "fine")]), rules)

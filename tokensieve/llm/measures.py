@@ -4,6 +4,7 @@ A word is a run of characters other than ASCII white space.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW_WORDS = 8
 
+_LOW_BITS = 2**31 - 1
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Named inside a lambda, it would be computed for every element."""
@@ -45,25 +48,50 @@ def stutters(words: Column) -> Column:
     return let(words, lambda bound: F.size(F.filter(bound, lambda word, index: word == F.get(bound, index - 1))))
 
 
+def ngram_hashes(words: Column, width: int) -> Column:
+    """A hash of every run of ``width`` words, built by doubling."""
+
+    def widened(hashes: Column, step: int) -> Column:
+        heads, tails = (F.slice(hashes, start, F.greatest(F.size(hashes) - step, F.lit(0))) for start in (1, step + 1))
+        return F.zip_with(heads, tails, lambda head, tail: F.shiftleft(head, step).bitwiseXOR(tail))
+
+    hashes, covered = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = let(hashes, partial(widened, step=step)), covered + step
+    return hashes
+
+
 def repeated_words(words: Column, width: int = REPEAT_WINDOW_WORDS) -> Column:
-    """How many words lie in a window of ``width`` words that occurs more than once, its first time included."""
+    """How many words lie in a window of ``width`` words that occurs more than once, its first time included.
 
-    def windows_of(bound: Column) -> Column:
-        starts = F.when(F.size(bound) > width, F.sequence(F.lit(1), F.size(bound) - (width - 1)))
-        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(bound, start, width)))
+    Hashes clear most texts at once and most windows of the others. Those that are left are compared as text.
+    """
 
-    def starts_of_twins(ordered: Column) -> Column:
-        def has_twin(window: Column, index: Column) -> Column:
-            return window["words"].isin(F.get(ordered, index - 1)["words"], F.get(ordered, index + 1)["words"])
+    def count(bound: Column, hashes: Column) -> Column:
+        def spelt_out(packed: Column) -> Column:
+            start = packed.bitwiseAND(_LOW_BITS).cast("int")
+            return F.struct(F.concat_ws(" ", F.slice(bound, start + 1, width)).alias("words"), start.alias("start"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        packed = F.transform(hashes, lambda each, start: each.bitwiseAND(~_LOW_BITS).bitwiseOR(start))
+        suspects = _twins(packed, lambda each: each.bitwiseAND(~_LOW_BITS))
+        starts = F.sort_array(_twins(F.transform(suspects, spelt_out), lambda window: window["words"])["start"])
+        return F.when(repeats(hashes) > 0, let(starts, covered)).otherwise(0)
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(width)))
-        return F.aggregate(added, F.lit(0), lambda total, count: total + count)
+        return F.aggregate(added, F.lit(0), lambda total, each: total + each)
+
+    return let(words, lambda bound: let(ngram_hashes(bound, width), partial(count, bound))).cast("long")
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements that share their ``key`` with another. The key must lead their sort order."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(value: Column, index: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
-        return F.when(repeats(windows) > 0, let(let(F.sort_array(placed), starts_of_twins), covered)).otherwise(0)
+        return F.filter(ordered, has_twin)
 
-    return let(let(words, windows_of), count).cast("long")
+    return let(F.sort_array(values), with_twin)

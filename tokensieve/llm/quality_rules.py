@@ -6,7 +6,7 @@ those that reject the most per second go first. The order changes what the casca
 
 import time
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,43 +39,42 @@ MIN_LETTER_SHARE = 0.4
 MAX_REPEATED_LINE_SHARE = 0.3
 MEAN_WORD_CHARS = (2, 15)
 
-# From a text that is not null to whether the rule rejects it.
-Rule = Callable[[Column], Column]
+# From a text that is not null and its words, which are split once for all rules, to whether the rule rejects it.
+Rule = Callable[[Column, Column], Column]
 
 
-def too_few_words(text: Column) -> Column:
-    return F.size(words_of(text)) < MIN_WORDS
+def too_few_words(text: Column, words: Column) -> Column:
+    return F.size(words) < MIN_WORDS
 
 
-def repeated_passages(text: Column) -> Column:
-    return let(words_of(text), lambda words: _too_repetitive(repeated_words(words), F.size(words).cast("long")))
+def repeated_passages(text: Column, words: Column) -> Column:
+    return _too_repetitive(repeated_words(words), F.size(words).cast("long"))
 
 
-def symbol_noise(text: Column) -> Column:
+def symbol_noise(text: Column, words: Column) -> Column:
     return matches(text, SYMBOLS) > MAX_SYMBOL_SHARE * F.length(text)
 
 
-def shouting(text: Column) -> Column:
+def shouting(text: Column, words: Column) -> Column:
     return matches(text, r"\p{Lu}") > MAX_CAPITAL_SHARE * F.length(text)
 
 
-def few_letters(text: Column) -> Column:
+def few_letters(text: Column, words: Column) -> Column:
     return matches(text, r"[^\p{L}\p{M}]") > (1 - MIN_LETTER_SHARE) * F.length(text)
 
 
-def repeated_lines(text: Column) -> Column:
+def repeated_lines(text: Column, words: Column) -> Column:
     """Weighs lines by their length, so that a few repeated headings do not count for much."""
     least_new = 1 - MAX_REPEATED_LINE_SHARE
     return let(lines_of(text), lambda lines: word_chars(F.array_distinct(lines)) < least_new * word_chars(lines))
 
 
-def stuttering(text: Column) -> Column:
-    return let(words_of(text), lambda words: stutters(words) > MAX_STUTTER_SHARE * F.size(words))
+def stuttering(text: Column, words: Column) -> Column:
+    return stutters(words) > MAX_STUTTER_SHARE * F.size(words)
 
 
-def odd_word_length(text: Column) -> Column:
-    mean = let(words_of(text), lambda words: word_chars(words) / F.greatest(F.size(words), F.lit(1)))
-    return let(mean, lambda chars: ~chars.between(*MEAN_WORD_CHARS))
+def odd_word_length(text: Column, words: Column) -> Column:
+    return let(F.try_divide(word_chars(words), F.size(words)), lambda mean: ~mean.between(*MEAN_WORD_CHARS))
 
 
 BASE_RULES = {rule.__name__: rule for rule in (too_few_words, repeated_passages)}
@@ -96,7 +95,7 @@ def drop_low_quality(
     docs: DataFrame, rules: Mapping[str, Rule] = BASE_RULES | STYLE_RULES, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
     """Keep the rows that no rule rejects. Null and empty texts have too few words."""
-    return docs.where(_passes(rules, plan_cascade(docs, rules, sample_rows)))
+    return docs.where(~_applied(_cascade(rules, plan_cascade(docs, rules, sample_rows))))
 
 
 def assess_quality(
@@ -107,20 +106,24 @@ def assess_quality(
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``, all zero for a
     null or empty text. As every row needs them, the base rules come free and lead the cascade of the other ``rules``.
     """
+    rejects = _cascade(rules, plan_cascade(docs, rules, sample_rows))
 
-    def counts(words: Column) -> Column:
-        return F.struct(
+    def judged(text: Column, words: Column, counts: Column) -> Column:
+        failed = (counts.n_words < MIN_WORDS) | _too_repetitive(counts.n_repeat_words, counts.n_words)
+        kept = F.when(failed, False).otherwise(~rejects(text, words))
+        return counts.withField("base_failed", failed).withField("kept", kept)
+
+    def assessed(text: Column, words: Column) -> Column:
+        counts = F.struct(
             F.size(words).cast("long").alias("n_words"),
             word_chars(words).alias("word_chars"),
-            matches(whole_text(), SYMBOLS).alias("n_symbols"),
-            repeats(lines_of(whole_text())).alias("n_dup_lines"),
+            matches(text, SYMBOLS).alias("n_symbols"),
+            repeats(lines_of(text)).alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
         )
+        return let(counts, partial(judged, text, words))
 
-    passes = _passes(rules, plan_cascade(docs, rules, sample_rows))
-    failed = (F.col("n_words") < MIN_WORDS) | _too_repetitive(F.col("n_repeat_words"), F.col("n_words"))
-    counted = with_fields(docs, let(words_of(whole_text()), counts))
-    return counted.withColumns({"base_failed": failed, "kept": F.when(failed, False).otherwise(passes)})
+    return with_fields(docs, _applied(assessed))
 
 
 def plan_cascade(docs: DataFrame, rules: Mapping[str, Rule], sample_rows: int = SAMPLE_ROWS) -> list[Estimate]:
@@ -128,25 +131,34 @@ def plan_cascade(docs: DataFrame, rules: Mapping[str, Rule], sample_rows: int =
     texts = docs.select(whole_text().alias("text"))
     with scratch_scope():
         sample = materialize(texts.sample(min(1.0, sample_rows / max(texts.count(), 1)), seed=0))
-        reading = min(_try_rule(sample, "", lambda text: F.octet_length(text) == 0).seconds for _ in range(2))
+        reading = min(_try_rule(sample, "", lambda text, words: F.size(words) == 0).seconds for _ in range(2))
         trials = [_try_rule(sample, name, rule) for name, rule in rules.items()]
     estimates = [trial._replace(seconds=max(trial.seconds - reading, LEAST_SECONDS)) for trial in trials]
     return sorted(estimates, key=lambda estimate: -estimate.rejection / estimate.seconds)
 
 
 def _try_rule(sample: DataFrame, name: str, rule: Rule) -> Estimate:
-    trial = sample.coalesce(1).agg(F.count_if(rule(F.col("text"))), F.count("*"))
+    trial = sample.coalesce(1).agg(F.count_if(_applied(rule)), F.count("*"))
     started = time.perf_counter()
     [(rejected, rows)] = trial.collect()
     # Half a rejection is granted, so that rules which reject nothing in the sample are still ordered by their cost.
     return Estimate(name, (rejected + 0.5) / (rows + 1), time.perf_counter() - started)
 
 
-def _passes(rules: Mapping[str, Rule], plan: list[Estimate]) -> Column:
-    """One CASE expression, whose branches Spark tries in order and no further than the first that holds."""
-    rejections = [rules[estimate.rule](whole_text()) for estimate in plan]
-    never = F.when(F.lit(False), False)
-    return reduce(lambda cascade, rejects: cascade.when(rejects, False), rejections, never).otherwise(True)
+def _cascade(rules: Mapping[str, Rule], plan: list[Estimate]) -> Rule:
+    """All rules as one CASE expression, whose branches Spark tries in order and only until one holds."""
+
+    def rejects(text: Column, words: Column) -> Column:
+        cascade = F.when(F.lit(False), False)
+        for estimate in plan:
+            cascade = cascade.when(rules[estimate.rule](text, words), True)
+        return cascade.otherwise(False)
+
+    return rejects
+
+
+def _applied(function: Callable[[Column, Column], Column]) -> Column:
+    return let(words_of(whole_text()), partial(function, whole_text()))
 
 
 def _too_repetitive(repeated: Column, words: Column) -> Column:
