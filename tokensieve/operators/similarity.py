@@ -19,9 +19,13 @@ from tokensieve.sources.scratch import materialize
 
 # About how many pairs can be ruled out in the time it takes to shuffle one more signature.
 PAIRS_PER_SIGNATURE = 100
-# The trigrams of one word occur together, so a crowd may fail to halve this many times in a row and still be split.
-# One that holds out longer consists of names that are alike, and lengthening would only repeat their comparisons.
-PATIENCE = 2
+# The trigrams of one word occur together, so a crowd may fail to halve this many times and still be split further.
+# It may also consist of names that are all alike, whose comparisons each lengthening would only repeat. So patience is
+# for large crowds whose signatures branch little, as those of short names do.
+PATIENCE = 3
+PATIENT_BRANCHING = 6
+# From so many names on, a trigram is common and a crowd is large.
+MANY_NAMES = 256
 
 
 def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
@@ -39,11 +43,11 @@ def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
 def _rarest_first(names: DataFrame) -> DataFrame:
     """Each ``row`` with its ``trigrams`` from rare to common, and a 64-bit ``sketch``.
 
-    Trigrams that are about equally common are ordered by a hash, so that neighbours come from different words.
+    Common trigrams of about equal frequency are ordered by a hash, so that neighbours come from different words.
     """
     uses = names.select(F.struct("*").alias("row"), F.explode(trigrams("name")).alias("trigram"))
     counted = Salted(uses, ["trigram"], ["row"]).join(materialize(uses.groupBy("trigram").count()), "left")
-    rank = F.struct(F.floor(F.log(8.0, "count")), F.xxhash64("trigram"), "trigram")
+    rank = F.struct(F.least("count", F.lit(MANY_NAMES)), F.floor(F.log(8.0, "count")), F.xxhash64("trigram"), "trigram")
     return counted.groupBy("row").agg(
         F.sort_array(F.collect_list(rank))["trigram"].alias("trigrams"),
         F.count("*").cast("int").alias("size"),
@@ -92,10 +96,13 @@ def _crowds(entries: DataFrame, length: int) -> DataFrame:
     """The signatures that are cheaper to lengthen than to compare, as long as lengthening still splits them."""
     pairs = F.count_if("is_smaller") * F.count_if(~F.col("is_smaller")).cast("double")
     longer_signatures = F.sum(_furthest(length + 1) - F.col("last"))
-    stalls = F.when(2 * F.count("*") <= F.max("crowd_size"), 0).otherwise(F.max("stalls") + 1)
-    is_crowded = (pairs > PAIRS_PER_SIGNATURE * longer_signatures) & (stalls <= PATIENCE)
+    size = F.count("*")
+    has_halved = 2 * size <= F.max("crowd_size")
+    stalls = F.max("stalls") + (~has_halved).cast("int")
+    may_stall = (stalls <= PATIENCE) & (size >= MANY_NAMES) & (longer_signatures <= PATIENT_BRANCHING * size)
+    is_crowded = (pairs > PAIRS_PER_SIGNATURE * longer_signatures) & (has_halved | may_stall)
     sizes = entries.groupBy("signature").agg(
-        F.count("*").alias("crowd_size"), stalls.alias("stalls"), is_crowded.alias("is_crowded")
+        size.alias("crowd_size"), stalls.alias("stalls"), is_crowded.alias("is_crowded")
     )
     return sizes.where("is_crowded").drop("is_crowded")
 
