@@ -80,7 +80,7 @@ def test_the_safety_check_sees_the_store_as_it_is_now(spark, tmp_path, output):
         token_data=[token("original", created_timestamp=NOW - 9, token_address="own", **{PRIORITY: 1.0})],
         shortlist=[token("purged", token_address="gone", **{SHORTLIST_PRIORITY: 1.0})],
         pair_observations=observations(
-            *[{"id": "copy", "address": "pool-copy", "fdv": 30_000.0}] * 10,
+            *({"id": "copy", "address": "pool-copy", "fdv": 30_000.0, "volume": 100.0 * n} for n in range(10)),
             {"id": "pulled", "name": "Other", "token_address": "gone"},
             {"id": "pulled", "name": "Other", "token_address": "gone", "cur_liq_usd": 1.0},
         ),

@@ -73,7 +73,7 @@ def assert_side_tables_agree(spark, name: str, store: Store, result, source: str
 )
 def test_cuts_late_rows_and_a_restart_change_nothing(spark, awkward, tmp_path, output, monkeypatch, name, in_order):
     feed = tmp_path / "feed"
-    for table in EXPORTED_TABLES.keys() - STREAMED_TABLES[name]:
+    for table in {*EXPORTED_TABLES, "pool_launches"}.difference(STREAMED_TABLES[name]):
         write_file(feed / f"{table}.parquet", table, read_rows(awkward, table))
     for table in STREAMED_TABLES[name]:
         for number, rows in enumerate(cut(awkward, table, in_order)):

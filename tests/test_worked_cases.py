@@ -124,7 +124,8 @@ def test_another_pool_of_the_same_mint_is_no_copycat(report):
 def test_a_word_rises_only_past_the_hour_before(report):
     names = [(-1, "cat dog"), (-HOUR, "cat"), (0, "Cat DOG dog"), (HOUR - 1, "cat dog"), (5, None), (5, "the")]
     tokens = [token(str(n), name=name, created_timestamp=NOW + delay) for n, (delay, name) in enumerate(names)]
-    assert report("rising_words", token_data=tokens) == [(NOW, "dog", 2, 1, 0.5)]
+    expected = [(NOW - HOUR, "cat", 2, 0, 1.0), (NOW, "dog", 2, 1, 0.5)]
+    assert_same_rows(report("rising_words", token_data=tokens), expected)
 
 
 def test_the_audit_names_every_disagreement(report):
