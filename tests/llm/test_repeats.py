@@ -65,7 +65,8 @@ def test_stretches_cover_every_window_and_keep_equal_ones_together(texts, sizes)
 
 
 @pytest.mark.parametrize(("min_bytes", "group_bytes"), [(400, 1 << 20), (40, 600)], ids=["roomy", "crowded"])
-def test_shared_passages_and_odd_rows(spark, min_bytes, group_bytes):
+def test_shared_passages_and_odd_rows(spark, monkeypatch, min_bytes, group_bytes):
+    monkeypatch.setattr("tokensieve.llm.repeats.MAX_PASSAGE_WINDOWS", 500)
     passage = prose(99, 8)
     rows = [(100 + number, prose(100 + number, 3) + passage + prose(200 + number, 3)) for number in range(40)]
     rows += [(200, f"{prose(30)}|{prose(30)}"), (201, "é" * 300), (202, "ab" * 199 + "a"), *ODD_ROWS]

@@ -155,10 +155,10 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("score", quality(whole_text()))
 
 
-def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> LabelModel:
+def fit_label_model(patterns: np.ndarray, counts: np.ndarray, iterations: int = 200) -> LabelModel:
     """Expectation-maximization for labellers that err independently, from how often each row of votes occurs."""
     prior, accuracies = 0.5, np.full(patterns.shape[1], PRIOR_ACCURACY)
-    for _ in range(rounds):
+    for _ in range(iterations):
         good = sigmoid(_log_odds(prior) + patterns @ _log_odds(accuracies))
         right = (counts * good) @ (patterns == GOOD) + (counts * (1 - good)) @ (patterns == BAD)
         accuracies = (right + PRIOR_VOTES * PRIOR_ACCURACY) / (counts @ (patterns != ABSTAIN) + PRIOR_VOTES)

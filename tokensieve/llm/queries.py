@@ -26,7 +26,7 @@ from tokensieve.llm import (
 from tokensieve.llm.arrays import pack_records
 from tokensieve.llm.bpe import Codec
 from tokensieve.llm.rows import whole_text
-from tokensieve.sources.folders import TemporaryFolder
+from tokensieve.sources.folders import Folder, TemporaryFolder, literally
 from tokensieve.sources.scratch import shared_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -40,15 +40,20 @@ FOLDS, HELD_OUT_FOLD = 4, 2
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
 
+# Larger Parquet files have several row groups, which Spark reads in parallel by itself.
+SPLIT_BYTES = 128 << 20
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(literally(f"{folder}/{name}.parquet"))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the documents. Fewer files than there are cores are dealt out, since work on text is bound by CPU."""
+    """Read the documents. A few small files are dealt out to all cores, since work on text is bound by CPU."""
     docs, cores = read_corpus_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
-    return docs.repartition(cores) if len(docs.inputFiles()) < cores else docs
+    if len(docs.inputFiles()) < cores and Folder(spark, folder).size("documents.parquet") < cores * SPLIT_BYTES:
+        return docs.repartition(cores)
+    return docs
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:

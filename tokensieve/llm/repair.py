@@ -1,7 +1,7 @@
 """Re-Pair grammar compression of one sequence of token ids (Larsson and Moffat, 2000).
 
 Re-Pair replaces the most frequent pair of neighbours by a new symbol, again and again. Replacements that do not touch
-commute, so each round here makes all those at once in which a pair is more frequent than both pairs that it overlaps.
+commute, so each pass here makes all those at once in which a pair is more frequent than both pairs that it overlaps.
 """
 
 from dataclasses import dataclass
@@ -99,7 +99,7 @@ def _unbeaten(ranks: np.ndarray, overlaps_next: np.ndarray) -> np.ndarray:
 
 
 class _LinkedSequence:
-    """Symbols that keep their places while others go, so that a round costs what its candidates cost."""
+    """Symbols that keep their places while others go, so that a pass costs what its candidates cost."""
 
     def __init__(self, ids: np.ndarray):
         self._symbols = ids.astype(np.int32)

@@ -33,6 +33,7 @@ from tokensieve.sources.scratch import materialize
 MIN_BYTES = 400
 GROUP_BYTES = 1 << 20
 MAX_STRETCH_WINDOWS = 2048
+MAX_PASSAGE_WINDOWS = 1 << 18
 PORTION_BYTES = 1 << 17
 
 _RANGES = "array<struct<start: int, stop: int>>"
@@ -56,7 +57,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, group_bytes: int
     choices = _anchor_choices(min_bytes)
     # Each step ends in a table, so its shuffle files can go at once instead of waiting for a garbage collection.
     with setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
-        lone = materialize(_gather(_lone_stretches(texts, min_bytes, choices[0])))
+        everything = _open_passages(texts.withColumn("unique", F.lit(None)), min_bytes)
+        lone = materialize(_gather(_lone_stretches(everything, min_bytes, choices[0])))
         suspects = _open_passages(texts.join(lone, "key", "left"), min_bytes)
         cleared = _unique_by_suffix_order(_bounded_groups(suspects, min_bytes, choices, group_bytes), min_bytes)
         unique = materialize(_gather(lone.select("key.*", F.inline("unique")).unionByName(cleared)))
@@ -78,21 +80,27 @@ def _anchor_choices(min_bytes: int) -> list[int]:
     return choices
 
 
-def _lone_stretches(texts: DataFrame, min_bytes: int, choices: int) -> DataFrame:
-    stretches = texts.select("key.*", F.inline(_stretches(min_bytes, choices, with_content=False)))
-    uses = F.sum(F.col("periodic").cast("int") + 1).alias("uses")
-    firsts = (F.first(name).alias(name) for name in ("doc_id", "text_hash", "start", "stop"))
-    return stretches.groupBy("anchor").agg(uses, *firsts).where("uses = 1")
+def _lone_stretches(passages: DataFrame, min_bytes: int, choices: int) -> DataFrame:
+    found = passages.withColumn("found", F.explode(_stretches(min_bytes, choices, with_content=False)))
+    uses = F.sum(F.col("found.periodic").cast("int") + 1).alias("uses")
+    keys = (F.first(name).alias(name) for name in ("doc_id", "text_hash"))
+    ends = (F.first(F.col("start") + F.col("found")[name]).alias(name) for name in ("start", "stop"))
+    return found.groupBy("found.anchor").agg(uses, *keys, *ends).where("uses = 1")
 
 
 def _open_passages(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """The text of each run of windows that are not known to be ``unique``."""
+    """The text of the windows that are not known to be ``unique``, in runs of bounded length."""
 
-    def passage(whole: Column, run: Column) -> Column:
-        return F.struct(run["start"], _cut(whole, _range(run["start"], run["stop"] + (min_bytes - 1))))
+    def passages(whole: Column, run: Column) -> Column:
+        def passage(start: Column) -> Column:
+            windows = F.least(run["stop"] - start, F.lit(MAX_PASSAGE_WINDOWS))
+            return F.struct(start, F.substring(whole, start + 1, windows + (min_bytes - 1)))
 
-    found = let(F.col("content"), lambda whole: F.transform(_open_windows(whole, min_bytes), partial(passage, whole)))
-    return texts.select("key.*", F.lit(1).cast("long").alias("copies"), F.inline(found).alias("start", "content"))
+        return F.transform(F.sequence(run["start"], run["stop"] - 1, F.lit(MAX_PASSAGE_WINDOWS)), passage)
+
+    runs = let(F.col("content"), lambda whole: F.transform(_open_windows(whole, min_bytes), partial(passages, whole)))
+    copies = F.lit(1).cast("long").alias("copies")
+    return texts.select("key.*", copies, F.inline(F.flatten(runs)).alias("start", "content"))
 
 
 def _bounded_groups(passages: DataFrame, min_bytes: int, choices: list[int], group_bytes: int) -> DataFrame:

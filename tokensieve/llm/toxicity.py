@@ -41,7 +41,7 @@ class ToxicityModel(NamedTuple):
 
     def assess(self, texts: pa.Array, threshold: float) -> pa.StructArray:
         sentences, bags = split_sentences(texts)
-        logits = sentence_features(sentences).sums(self.weights) + self.bias
+        logits = Features.stack(map(sentence_features, linear.text_portions(sentences))).sums(self.weights) + self.bias
         chances, characters = sigmoid(logits), arrays.offsets_of(pc.utf8_length(sentences).to_numpy())
         blamed = np.flatnonzero(chances >= threshold)
         origin = characters[bags[arrays.owners(bags)[blamed]]]
