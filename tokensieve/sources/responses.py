@@ -19,6 +19,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     Records stay untyped VARIANT values, so that one bad field cannot spoil its neighbours; see ``typed_record``.
     """
+    # JSON may repeat a key, and its last value then counts. Spark reads that setting while the plan is built.
+    with setting(responses.sparkSession, "spark.sql.variant.allowDuplicateKeys", True):
+        return materialize(_parsed(responses))
+
+
+def _parsed(responses: DataFrame) -> DataFrame:
     # Spark's parser stops after the first JSON value. Parsing [body, checksum] proves that nothing follows the body.
     checksum = F.xxhash64("body").cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), checksum, F.lit("]")))
@@ -28,7 +34,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(~is_json, "malformed")
         .when(F.col("records").isNull(), "no_data")
     )
-    parsed = (
+    return (
         # Coming from a generator, the parsed value is not parsed again by each filter that refers to it.
         responses.withColumn("sealed", F.explode(F.array(sealed)))
         .withColumn("records", F.when(is_json, F.try_variant_get("sealed", "$[0].data", "array<variant>")))
@@ -36,9 +42,6 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
         .drop("sealed")
     )
-    # JSON may repeat a key, and its last value then counts. Spark can be told so only through the session.
-    with setting(responses.sparkSession, "spark.sql.variant.allowDuplicateKeys", True):
-        return materialize(parsed)
 
 
 def unreadable_responses(parsed: DataFrame) -> DataFrame:
