@@ -45,9 +45,10 @@ class CachedTokenizer:
         self._ids = pa.array([], pa.list_(pa.int32()))
         self._idle_batches = np.zeros(0, np.int32)
 
+        self._added = {number: token.content for number, token in self._tokenizer.get_added_tokens_decoder().items()}
         # White space beyond ASCII begins with one of these four bytes in UTF-8.
         unsure = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-        unsure += [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        unsure += [token.encode()[0] for token in self._added.values()]
         self._begins_word = bytes(byte not in unsure for byte in range(256))
         self._cuts_at_words = self._encode_by_words(pa.array([_PROBE]))[0].as_py() == self.encode_one(_PROBE)
 
@@ -56,6 +57,8 @@ class CachedTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without added special tokens. A null text has none."""
+        # Arrow's allocator would otherwise sit on several batches' worth of freed memory.
+        pa.default_memory_pool().release_unused()
         return self._encode_by_words(texts) if self._cuts_at_words else self._encode_each(texts.fill_null(""))
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
@@ -74,11 +77,20 @@ class CachedTokenizer:
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._ids[:0]]
-        for some in batched(texts.to_numpy(zero_copy_only=False), 2048):
+        for some in batched(texts.to_numpy(zero_copy_only=False), 64):
             ids = [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             parts.append(pack_lists(np.fromiter(chain(*ids), np.int32), offsets_of(list(map(len, ids)))))
         return pa.concat_arrays(parts)
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """A call costs more than a word. So many go into one, parted by an added token, which no merge crosses."""
+        for number, token in self._added.items():
+            lines = [token.join(some) + token for some in batched(words.to_numpy(zero_copy_only=False), 128)]
+            ids = self._encode_each(pa.array(lines, pa.large_string())).flatten().to_numpy()
+            if len(ends := np.flatnonzero(ids == number)) == len(words):
+                return pack_lists(ids[ids != number], np.append(0, ends - np.arange(len(ends))))
+        return self._encode_each(words)
+
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
         content, offsets = unpack_strings(texts)
         cuts = self._word_offsets(content, offsets)
@@ -105,7 +117,7 @@ class CachedTokenizer:
         slots[slots < 0] = len(self._words) + np.arange(len(new))
 
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(new.cast(pa.large_string()))])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new.cast(pa.large_string()))])
         self._idle_batches = np.pad(self._idle_batches + 1, (0, len(new)))
         self._idle_batches[known] = 0
         found = self._ids.take(slots)
