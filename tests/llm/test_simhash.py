@@ -11,6 +11,7 @@ from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, prose,
 from tokensieve.llm import queries
 from tokensieve.llm.bit_slices import close_pairs
 from tokensieve.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tokensieve.session import setting
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -72,6 +73,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_passed_through(kept)
 
 
+def test_dropping_shuffles_the_documents_once(spark, small, capsys):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        drop_near_duplicates(queries.read_corpus_table(spark, small, "documents")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 

@@ -54,7 +54,8 @@ def drop_near_duplicates(
     leaders = nodes.join(followers, "id", "left_anti").select("id.key")
 
     repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").withField("text", F.isnull("row.text"))))
-    rows = docs.select(document_key().alias("key"), whole_row())
+    # With exactly the type of the leaders' keys, the window and the join share one shuffle of the documents.
+    rows = docs.select(document_key().cast(leaders.schema["key"].dataType).alias("key"), whole_row())
     distinct = rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
     return distinct.join(leaders, "key", "left_semi").select("row.*")
 
