@@ -1,4 +1,4 @@
-"""Communities of a weighted graph by greedy modularity, with many merges in each round."""
+"""Communities of a weighted graph by greedy modularity, with many merges in each pass."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
