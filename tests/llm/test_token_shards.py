@@ -79,3 +79,10 @@ def test_the_index_matches_the_library(spark, tokenizer, medium):
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert_same_rows(queries.token_file_index(spark, medium).collect(), expected)
+
+
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    folder = str(tmp_path / "tokens[1]")
+    write_token_shards(documents(spark, [(1, None)]), folder, queries.tokenizer_path(queries.BYTE_TOKENIZER), end_id=2)
+    assert read_documents(spark, folder).select("doc_id", "start", "n_tokens").collect() == [(1, 0, 1)]
+    assert read_range(spark, folder, 0, 1).collect() == [(0, [2])]

@@ -26,6 +26,7 @@ from tokensieve.llm.repair import Grammar, compress
 from tokensieve.llm.rows import document_key, whole_text
 from tokensieve.llm.word_cache import cached_tokenizer
 from tokensieve.llm.workers import prepare_workers
+from tokensieve.sources.folders import literally
 
 SHARD_TOKENS = 1 << 19
 
@@ -99,7 +100,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                 }
             )
 
-    shards = _placed_shards(spark, folder, spark.read.parquet(f"{folder}/parts"))
+    shards = _placed_shards(spark, folder, _read_parts(spark, folder))
     return shards.mapInArrow(expand, "doc_id long, start long, n_tokens long, ids binary")
 
 
@@ -117,14 +118,18 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
     def overlapping(rows: DataFrame, size: str) -> DataFrame:
         return rows.where(F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col(size), F.lit(stop)))
 
-    parts = overlapping(spark.read.parquet(f"{folder}/parts"), "size")
+    parts = overlapping(_read_parts(spark, folder), "size")
     first_part, last_part = parts.agg(F.min("part"), F.max("part")).first()
     shards = _placed_shards(spark, folder, parts).where(F.col("part").between(first_part, last_part))
     return overlapping(shards, "n_tokens").mapInArrow(extract, "start long, ids array<int>")
 
 
 def _read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(from_arrow_schema(_SHARD)).parquet(f"{folder}/shards")
+    return spark.read.schema(from_arrow_schema(_SHARD)).parquet(literally(f"{folder}/shards"))
+
+
+def _read_parts(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(literally(f"{folder}/parts"))
 
 
 def _placed_shards(spark: SparkSession, folder: str, parts: DataFrame) -> DataFrame:
