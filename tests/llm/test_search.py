@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import assert_matches_sql
-from tokensieve.llm import queries
+from tokensieve.llm import queries, search
 from tokensieve.llm.mtree import MTree
-from tokensieve.llm.search import build_index, quantize, top_k
+from tokensieve.llm.regions import Root, nearest_pivots, spread_pivots
+from tokensieve.llm.search import Index, build_index, quantize, top_k
 
 
 def brute_force(rows: list[tuple], asked: list[tuple], k: int) -> list[tuple]:
@@ -47,6 +48,52 @@ def test_stored_bounds_spare_most_of_the_work_on_clustered_vectors():
     assert MTree.build(ids, vectors, 32).search(ids[:200], vectors[:200], 10).computed < 0.15 * 200 * 8000
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_a_floor_keeps_the_scores_that_tie_with_it(shape):
+    ids, vectors = np.arange(300), SHAPES[shape](np.random.default_rng(4), 300)
+    tree = MTree.build(ids, vectors, 8)
+    unbounded = tree.search(ids[:20], vectors[:20], 10)
+    floors = unbounded.scores[4::10]
+    found = tree.search(ids[:20], vectors[:20], 10, floors)
+    assert found.ids.tolist() == unbounded.ids[unbounded.scores >= floors.repeat(10)].tolist()
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_the_root_rules_out_no_region_that_holds_a_score(shape):
+    vectors = SHAPES[shape](np.random.default_rng(5), 200)
+    pivots = spread_pivots(vectors[:100], 60)
+    regions, distances = nearest_pivots(vectors, pivots)
+    root = Root(pivots, np.array([distances[regions == region].max(initial=0) for region in range(len(pivots))]))
+    for vector, region in zip(vectors, regions, strict=True):
+        assert root.within_reach(vectors, vectors @ vector)[:, region].all()
+
+
+def test_queries_travel_to_few_shards_of_a_stored_index_of_clusters(spark, tmp_path, monkeypatch):
+    rows = list(enumerate(clustered(np.random.default_rng(6), 2000).tolist()))
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    for name, table in build_index(vectors, shard_rows=100, page_size=16)._asdict().items():
+        table.write.parquet(str(tmp_path / name))
+    index = Index(*(spark.read.parquet(str(tmp_path / name)) for name in Index._fields))
+    visits, search_shards = [], search._search_shards
+
+    def counting(some, **options):
+        visits.append(some.count())
+        return search_shards(some, **options)
+
+    monkeypatch.setattr(search, "_search_shards", counting)
+    assert_same_rows(top_k(index, vectors.where("vec_id < 50"), 5).collect(), brute_force(rows, rows[:50], 5))
+    assert sum(visits) < 0.15 * 50 * index.pages.select("region", "shard").distinct().count()
+
+
+def test_a_row_that_fills_half_the_table_is_dealt_over_shards(spark):
+    rows = list(enumerate(clustered(np.random.default_rng(7), 600).tolist())) + [(600, [400] * 8)] * 600
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    index = build_index(vectors, shard_rows=100, page_size=16, sample_rows=50)
+    sizes = index.pages.where("is_leaf").groupBy("region", "shard").agg(F.sum(F.size("links")).alias("size")).collect()
+    assert sum(row.size for row in sizes) == len(rows) and max(row.size for row in sizes) < 150
+    assert_same_rows(top_k(index, vectors.where("vec_id >= 590"), 5).collect(), brute_force(rows, rows[590:601], 5))
+
+
 def test_many_shards_and_blocks_with_odd_rows(spark):
     rng = np.random.default_rng(3)
     usable = list(enumerate(rng.integers(-3, 4, (200, 4)).tolist()))

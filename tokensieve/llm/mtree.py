@@ -14,7 +14,7 @@ PAGE_SIZE = 128
 # Distances are rounded, so a bound must miss by this share of their scale before it prunes. Scores are exact.
 SLACK = 1e-6
 
-_NO_SCORE = np.iinfo(np.int64).min + 1
+NO_SCORE = np.iinfo(np.int64).min + 1
 
 
 class Page(NamedTuple):
@@ -68,13 +68,16 @@ class MTree(NamedTuple):
         load(np.arange(len(ids)), None)
         return cls(pages, float(norms.max()))
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Matches:
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | int = NO_SCORE
+    ) -> Matches:
         """The ``k`` highest scores of each query among vectors with another id, ties going to the smaller id.
 
         Pages are opened best first, by the least distance that anything in them could have. Queries that wait for the
-        same page open it together, those inside its ball first, so that scores come from one matrix product.
+        same page open it together, those inside its ball first, so that scores come from one matrix product. Scores
+        below a query's floor are not wanted, which prunes from the first page on.
         """
-        best = _Leaders(queries, self.sphere, k)
+        best = _Leaders(queries, self.sphere, k, floors)
         nowhere, tickets, computed = np.zeros(len(queries)), count(), 0
         waiting = [(0.0, next(tickets), len(self.pages) - 1, np.arange(len(queries)), nowhere, nowhere)]
         while waiting:
@@ -88,7 +91,7 @@ class MTree(NamedTuple):
             scores, links = best.scores_of(askers, page.vectors[entries]), page.links[entries]
             computed += scores.size
             if page.is_leaf:
-                best.offer(askers, links, np.where(query_ids[askers, None] == links, _NO_SCORE, scores))
+                best.offer(askers, links, np.where(query_ids[askers, None] == links, NO_SCORE, scores))
                 continue
 
             to_entries = best.distances(askers, scores.T)
@@ -99,20 +102,20 @@ class MTree(NamedTuple):
                         visit = link, askers[some], bounds[some], distances[some]
                         heapq.heappush(waiting, (bounds[some].min(), next(tickets), *visit))
 
-        found = best.scores > _NO_SCORE
+        found = (best.scores > NO_SCORE) & (best.scores >= np.reshape(floors, (-1, 1)))
         return Matches(np.repeat(query_ids, found.sum(axis=1)), best.ids[found], best.scores[found], computed)
 
 
 class _Leaders:
     """The best k so far of each query, and its ``reach``: the distance beyond which nothing can join them."""
 
-    def __init__(self, queries: np.ndarray, sphere: float, k: int):
+    def __init__(self, queries: np.ndarray, sphere: float, k: int, floors: np.ndarray | int):
         self._scale = np.square(queries, dtype=float).sum(axis=1) + sphere
         # Doubles multiply far faster than integers, and exactly while no sum can pass 2**53.
         self._queries = queries.astype(float) if self._scale.max(initial=0) < 2**53 else queries
-        self.scores = np.full((len(queries), k), _NO_SCORE)
+        self.scores = np.full((len(queries), k), NO_SCORE)
         self.ids = np.zeros((len(queries), k), np.int64)
-        self.reach = np.full(len(queries), np.inf)
+        self.reach = self._reach_of(np.arange(len(queries)), floors)
 
     def scores_of(self, askers: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         width = min(self._queries.shape[1], vectors.shape[1])
@@ -129,8 +132,11 @@ class _Leaders:
         ids = np.hstack([self.ids[askers], np.tile(ids, (len(askers), 1))])
         order = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
         self.scores[askers], self.ids[askers] = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
-        full = askers[self.scores[askers, -1] > _NO_SCORE]
-        self.reach[full] = self.distances(full, self.scores[full, -1]) + SLACK * np.sqrt(self._scale[full])
+        full = askers[self.scores[askers, -1] > NO_SCORE]
+        self.reach[full] = np.minimum(self.reach[full], self._reach_of(full, self.scores[full, -1]))
+
+    def _reach_of(self, askers: np.ndarray, scores: np.ndarray | int) -> np.ndarray:
+        return self.distances(askers, scores) + SLACK * np.sqrt(self._scale[askers])
 
 
 def _cluster(points: np.ndarray, fanout: int, random: np.random.Generator) -> list[np.ndarray]:

@@ -1,29 +1,38 @@
-"""Exact top-k search by inner product, over a forest of M-trees.
+"""Exact top-k search by inner product, in an M-tree that is spread over the cluster.
 
-The vectors are dealt into shards of bounded size, and each shard becomes one tree, stored as a table of pages. The
-queries go in blocks of bounded size. One call searches one tree for one block, and only its k best leave the task.
+The root page divides the vectors into regions. A region is dealt into shards of bounded size, and each shard becomes
+one subtree, stored as a table of pages.
+
+A query first searches one shard of its most promising region. The k-th score found there is its *floor*, and it then
+goes only to the regions whose covering radius allows that score. So the bounds spare shuffles as well as products. One
+call searches one subtree for a block of queries of bounded size, and only their k best leave the task.
 """
 
 import math
-from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tokensieve.llm.arrays import list_offsets
-from tokensieve.llm.mtree import PAGE_SIZE, MTree, Page
+from tokensieve.llm.arrays import list_offsets, offsets_of, pack_lists, pack_records
+from tokensieve.llm.mtree import NO_SCORE, PAGE_SIZE, MTree, Page
+from tokensieve.llm.regions import Root, nearest_pivots, spread_pivots
 from tokensieve.llm.workers import prepare_workers
 from tokensieve.sources.scratch import materialize
 
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 1024
+SAMPLE_ROWS = 8192
+# Bounds the root page, which is all that is collected or broadcast.
+MAX_REGIONS = 1024
 
 _PAGE = pa.schema(
     {
+        "region": pa.int32(),
         "shard": pa.int32(),
         "page": pa.int32(),
         "sphere": pa.float64(),
@@ -36,61 +45,132 @@ _PAGE = pa.schema(
 )
 
 
+class Index(NamedTuple):
+    """Two tables that can be stored: the ``root`` of ``(region, pivot, radius, shards)``, and the ``pages`` below."""
+
+    root: DataFrame
+    pages: DataFrame
+
+
 def quantize(embedding: Column, scale: int) -> Column:
     """``floor(scale * x)`` of each component, or null where that is not a finite number within a long."""
     scaled = F.transform(embedding, lambda component: component.cast("double") * scale)
     return F.transform(scaled, lambda value: F.when(F.abs(value) < 2.0**63, F.floor(value)))
 
 
-def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The pages of M-trees over all rows ``(vec_id, vector)`` of integers, as a table that can be stored.
+def build_index(
+    vectors: DataFrame, shard_rows: int = SHARD_ROWS, page_size: int = PAGE_SIZE, sample_rows: int = SAMPLE_ROWS
+) -> Index:
+    """Index all rows ``(vec_id, vector)`` of integers. The pivots come from at most ``sample_rows`` of them.
 
     A row takes no part if its id, its vector or a component is null, or if its scores could overflow a long. Repeated
-    rows are each indexed, and vectors of different lengths count as filled up with zeros.
+    rows are each indexed, and vectors of different lengths count as filled up with zeros. The three sizes change what
+    a search costs, never what it finds.
     """
+    spark, usable, rows = vectors.sparkSession, _usable(vectors), max(vectors.count(), 1)
+    prepare_workers(spark)
+    sample = usable.sample(min(sample_rows / rows, 1.0), seed=0).limit(sample_rows).toArrow()
+    pivots = spread_pivots(_matrix(sample["vector"].combine_chunks()), min(math.ceil(rows / shard_rows), MAX_REGIONS))
+    placed = _placed_in_regions(usable, pivots)
+
+    radii, shards = [0.0] * len(pivots), [1] * len(pivots)
+    for region, radius, size in placed.groupBy("region").agg(F.max("distance"), F.count("*")).collect():
+        radii[region], shards[region] = radius, math.ceil(size / shard_rows)
+    root = pa.table({"region": range(len(pivots)), "pivot": list(pivots), "radius": radii, "shards": shards})
 
-    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            tree = MTree.build(*_ids_and_matrix(pa.Table.from_batches(batches)), page_size)
-            shared = {"shard": TaskContext.get().partitionId(), "sphere": tree.sphere}
-            for number, page in enumerate(tree.pages):
-                row = shared | page._asdict() | {"page": number, "vectors": page.vectors.ravel()}
-                yield pa.RecordBatch.from_pylist([row], _PAGE)
+    def plant(members: pa.Table) -> pa.Table:
+        tree = MTree.build(*_ids_and_matrix(members), page_size)
+        shared = {"region": members["region"][0].as_py(), "shard": members["shard"][0].as_py(), "sphere": tree.sphere}
+        pages = (page._replace(vectors=page.vectors.ravel())._asdict() for page in tree.pages)
+        return pa.Table.from_pylist([shared | page | {"page": number} for number, page in enumerate(pages)], _PAGE)
 
-    prepare_workers(vectors.sparkSession)
-    shards = max(math.ceil(vectors.count() / shard_rows), 1)
-    return materialize(_usable(vectors).repartition(shards).mapInArrow(plant, from_arrow_schema(_PAGE)))
+    dealt = placed.select("region", F.pmod(F.hash("serial"), _of_region(shards)).alias("shard"), "vec_id", "vector")
+    pages = dealt.groupBy("region", "shard").applyInArrow(plant, from_arrow_schema(_PAGE))
+    return Index(spark.createDataFrame(root), materialize(pages))
 
 
-def top_k(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
+def top_k(index: Index, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """For each query ``(vec_id, vector)``, its ``k`` highest inner products: ``query_id, rank, vec_id, score``.
 
     Ties go to the smaller ``vec_id``, and a query gets fewer rows if the index has fewer. Vectors with the query's own
     id are passed over. Queries are left out as ``build_index`` leaves vectors out; a repeated one is asked once, and
     different vectors under one id share one ranking.
     """
+    spark, entries = queries.sparkSession, index.root.toArrow().sort_by("region")
+    prepare_workers(spark)
+    root = spark.sparkContext.broadcast(Root(_matrix(entries["pivot"].combine_chunks()), entries["radius"].to_numpy()))
+    shards = entries["shards"].to_pylist()
+    visit = partial(_search_shards, pages=index.pages, shards=shards, k=k, block_queries=block_queries)
+
+    @F.arrow_udf("int")
+    def most_promising(vectors: pa.Array) -> pa.Array:
+        return pa.array(root.value.most_promising(_matrix(vectors)), pa.int32())
+
+    @F.arrow_udf("array<int>")
+    def within_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+        reached = root.value.within_reach(_matrix(vectors), floors.to_numpy())
+        return pack_lists(reached.nonzero()[1].astype(np.int32), offsets_of(reached.sum(axis=1)))
+
+    asked = _usable(queries).distinct().withColumn("region", most_promising("vector"))
+    asked = materialize(asked.withColumn("shard", F.pmod(F.xxhash64("vec_id"), _of_region(shards)).cast("int")))
+    nearby = materialize(_ranked(visit(asked.withColumn("floor", F.lit(NO_SCORE))), k))
+
+    floors = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    floor, visited = F.coalesce("score", F.lit(NO_SCORE)).alias("floor"), F.struct("region", "shard").alias("visited")
+    floored = asked.join(floors, "vec_id", "left").select("vec_id", "vector", floor, visited)
+    further = (
+        materialize(floored.withColumn("regions", within_reach("vector", "floor")))
+        .withColumn("region", F.explode("regions"))
+        .withColumn("shard", _each_below(_of_region(shards)))
+        .where(F.struct("region", "shard") != F.col("visited"))
+    )
+    return _ranked(nearby.drop("rank").unionByName(visit(further)), k)
+
+
+def _placed_in_regions(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Add ``region``, the ``distance`` to its pivot, and a ``serial`` by which even identical rows can be parted."""
+    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+
+    @F.arrow_udf("struct<region: int, distance: double>")
+    def place(some: pa.Array) -> pa.Array:
+        regions, distances = nearest_pivots(_matrix(some), shared.value)
+        return pack_records(region=regions.astype(np.int32), distance=distances)
+
+    placed = vectors.withColumn("place", place("vector"))
+    return materialize(placed.select("vec_id", "vector", "place.*", F.monotonically_increasing_id().alias("serial")))
 
-    def search(pages: pa.Table, block: pa.Table) -> pa.Table:
+
+def _search_shards(visits: DataFrame, pages: DataFrame, shards: list[int], k: int, block_queries: int) -> DataFrame:
+    """The best matches of each visit of a query to a ``region`` and ``shard``. Unvisited regions are not shuffled."""
+
+    def search(subtree: pa.Table, block: pa.Table) -> pa.Table:
         columns = [np.zeros(0, np.int64)] * 3
-        if len(pages) and len(block):
-            columns = _tree(pages).search(*_ids_and_matrix(block), k)[:3]
+        if len(subtree) and len(block):
+            columns = _tree(subtree).search(*_ids_and_matrix(block), k, block["floor"].to_numpy())[:3]
         return pa.table(list(columns), ["query_id", "vec_id", "score"])
 
-    def once_for_each(rows: DataFrame, name: str, count: int) -> DataFrame:
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    loads = dict(visits.groupBy("region").count().collect())
+    per_shard = (loads.get(region, 0) / count for region, count in enumerate(shards))
+    blocks, cell = _of_region([math.ceil(load / block_queries) for load in per_shard]), ("region", "shard", "block")
+    opened = pages.where(F.col("region").isin(*loads)).withColumn("block", _each_below(blocks)).groupBy(*cell)
+    dealt = visits.withColumn("block", F.pmod(F.hash("vec_id", "vector"), blocks))
+    asking = dealt.select(*cell, "vec_id", "vector", "floor").groupBy(*cell)
+    return opened.cogroup(asking).applyInArrow(search, "query_id long, vec_id long, score long")
 
-    prepare_workers(index.sparkSession)
-    queries = materialize(_usable(queries).distinct())
-    shards, blocks = (index.agg(F.max("shard")).first()[0] or 0) + 1, max(math.ceil(queries.count() / block_queries), 1)
-    dealt = queries.withColumn("block", F.pmod(F.hash("vec_id", "vector"), F.lit(blocks)))
-    cells = once_for_each(index, "block", blocks).groupBy("shard", "block")
-    found = cells.cogroup(once_for_each(dealt, "shard", shards).groupBy("shard", "block")).applyInArrow(
-        search, "query_id long, vec_id long, score long"
-    )
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _of_region(counts: list[int]) -> Column:
+    return F.lit(counts)[F.col("region")]
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     usable = vectors.where(F.col("vec_id").isNotNull() & (squared_norm < 2.0**62))
@@ -98,11 +178,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _ids_and_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    vectors = rows["vector"].combine_chunks()
+    return rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks())
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
     lengths = np.diff(list_offsets(vectors))
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), matrix
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return matrix
 
 
 def _tree(rows: pa.Table) -> MTree:
