@@ -7,6 +7,7 @@ import pytest
 from tests.builders import NOW, by_key, deliver, observations, read_rows, snapshots, token, write_file, write_source
 from tests.comparison import assert_same_rows
 from tests.sequential import SequentialStore, assert_store_equals, scored_log
+from tests.writes import count_copied_values
 from tokensieve.schemas import EXPORTED_TABLES, PRIORITY, SHORTLIST_PRIORITY
 from tokensieve.sources.store import Store
 from tokensieve.streaming.live_screening import stream_screening
@@ -74,3 +75,14 @@ def test_scams_trend_but_stay_out_and_leftover_snapshots_count(spark, tmp_path,
         "follower": (0.5, NOW + 910),
         "heir": (2.0, NOW + 910),
     }
+
+
+def test_texts_are_copied_only_for_the_writes_that_decide(spark, tmp_path, output, monkeypatch):
+    rich = {"fdv": 30_000.0, "cur_liq_usd": 9000.0}
+    log = [rich | {"name": f"Name {n}", "address": f"pool-{n}", "token_address": f"{n}pump"} for n in range(400)]
+    log[20]["cur_liq_usd"] = 1.0
+    source = write_source(tmp_path, pair_observations=observations(*log))
+    copied = count_copied_values(monkeypatch)
+    model = assert_matches_model(spark, stream_screening(spark, source, output), source, output)
+    assert (list(model.deletions), model.shortlist["a"]["name"]) == (["pool-20"], "Name 299")
+    assert all(0 < copied[column] < 40 for column in ("name", "address", "token_address", "website"))

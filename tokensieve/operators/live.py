@@ -4,16 +4,22 @@ Nothing loops over records or rankings. A token's *state* is its row from one wr
 its first state. A state's scores, the moment it is purged and the rankings it lives through all follow from the
 token's own writes and the clock. Only the boost depends on other tokens, and one join finds it for all rankings.
 
+There are as many states as writes, so they hold only the few numbers that decide their fate. Names, addresses and the
+other columns are fetched by ``seq`` at the step that needs them, for the states that get that far.
+
 The store must have been through a whole screening, so that no stored token is waiting for a rescoring.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokensieve.functions.conditions import any_holds, first_holding
+from tokensieve.functions.conditions import any_holds, first_holding, holds
+from tokensieve.functions.gate import is_admitted
 from tokensieve.functions.retention import has_reached_age, is_junk, purge_causes, purge_deadline
+from tokensieve.functions.scores import snapshot_metrics
 from tokensieve.functions.tiers import in_top_tier, is_promotable, is_scored, tier
 from tokensieve.functions.times import floor_to
 from tokensieve.operators import history
@@ -39,7 +45,7 @@ from tokensieve.schemas import (
 )
 from tokensieve.sources.scratch import materialize
 
-STATE_INPUTS = (*PURGE_INPUTS, "name", "address", "token_address")
+WRITE_INPUTS = ("seq", *PURGE_INPUTS, "composite_score", "clock_before", "clock", "snapshot_id", "ranking")
 DERIVED = (AVERAGE, GROWTH, PRIORITY, STAMP)
 
 
@@ -68,33 +74,40 @@ def screen_log(
     log = materialize(
         timeline.forward(ranking=total(ranks.cast("int")).excluding_own_row())
         .rows.fillna({"ranking": 0})
-        .select("seq", *STATE_INPUTS, *METRICS, "admitted", "clock_before", "clock", "snapshot_id", "ranks", "ranking")
+        .select(*WRITE_INPUTS, "admitted", "ranks")
     )
     # ``ranking`` numbers the next ranking to take place, and a tick is an observation that moves the clock.
-    writes, ticks = log.where("admitted"), log.where("clock > clock_before").select("clock", "seq", "ranking")
+    writes = log.where("admitted").select(*WRITE_INPUTS)
+    ticks = materialize(log.where("clock > clock_before").select("clock", "seq", "ranking"))
     rankings = log.where("ranks").select("ranking", F.col("clock").alias("ranked_at"))
     ranking_count = rankings.count()
 
     stored = _involved(tokens, snapshots, writes, progress.clock, after.clock, ranking_count > 0, rules)
-    past = history.history_of(snapshots, stored.select("id").union(writes.select("id")).distinct())
-    states = _lives(stored, writes, materialize(past), after.clock, ranking_count, rules)
-    states = _with_purge_moments(states, ticks, rules)
-    ranked = _rankings(Salted(states, ["token_address"], ["id", "seq"]).join(blocked_mints, "left"), rankings, rules)
-
-    final = _final_states(states, ranked, ticks, rules)
+    past = materialize(history.history_of(snapshots, stored.select("id").union(writes.select("id")).distinct()))
+    lives = _lives(stored, writes, past, after.clock, ranking_count, rules)
+    unpurged, purged = lives.where("NOT purged"), _with_purge_moments(lives.where("purged"), ticks, rules)
+    decisive = _decisive_states(purged.unionByName(unpurged, allowMissingColumns=True), past, rules)
+    admitted = observations.where(is_admitted(rules.gate))
+    classified = _classified(decisive, rules)
+    named = _with_rows(classified, _rows_behind(classified, stored, admitted, ["id", "name", "token_address"]))
+    judged = Salted(materialize(named), ["token_address"], ["id", "seq"]).join(blocked_mints, "left")
+    ranked = _rankings(judged, rankings, rules)
+
+    final = _final_states(decisive, ranked, ticks, rules)
     copies = first_per_key(ranked.where("promoted"), ["id"], ["ranking"])
     copies = copies.withColumn(STAMP, F.coalesce("stamped", STAMP))
-    rows = stored.unionByName(observations, allowMissingColumns=True).select("seq", *PAIR_COLUMNS)
-    promotions = _whole_rows(copies.select("id", "seq", *DERIVED, "ranked_at"), rows)
-    lasting = Salted(states, ["id", "life"], ["seq"]).join(final.select("id", "life"), "left_semi")
+    rows = materialize(_rows_behind(final.select("seq").union(copies.select("seq")), stored, admitted, PAIR_COLUMNS))
+    promotions = _with_rows(copies.select("id", "seq", *DERIVED, "ranked_at"), rows)
+    lasting = Salted(unpurged, ["id", "life"], ["seq"]).join(final.select("id", "life"), "left_semi")
+    metrics = admitted.withColumns(snapshot_metrics(rules.score)).select("seq", *METRICS)
     changes = Changes(
-        erased=states.where("purged AND life = 0").select("id"),
-        written=_whole_rows(final.select("id", "seq", *DERIVED), rows),
-        snapshots=as_snapshots(lasting.where("seq IS NOT NULL")),
+        erased=purged.where("life = 0").select("id"),
+        written=_with_rows(final.select("id", "seq", *DERIVED), rows),
+        snapshots=as_snapshots(lasting.select("id", "seq", "snapshot_id", "clock").join(metrics.hint("merge"), "seq")),
         progress=after,
     )
     renamed = promotions.withColumnsRenamed({PRIORITY: SHORTLIST_PRIORITY, "ranked_at": "promoted_at"})
-    return Screening(changes, renamed, _deletions(states, rules))
+    return Screening(changes, renamed, _deletions(purged, stored, admitted, rules))
 
 
 def _involved(
@@ -110,8 +123,8 @@ def _involved(
 def _lives(
     stored: DataFrame, writes: DataFrame, past: DataFrame, end: int, ranking_count: int, rules: Rules
 ) -> DataFrame:
-    """Each state with its scores, whether it ends ``purged``, and its ``life``, the number of purges before it."""
-    both = writes.unionByName(stored.select(*STATE_INPUTS, *DERIVED), allowMissingColumns=True).fillna({"ranking": 0})
+    """Each state with whether it ends ``purged``, and its ``life``, the number of purges before it."""
+    both = writes.unionByName(stored.select(*PURGE_INPUTS, *DERIVED), allowMissingColumns=True).fillna({"ranking": 0})
     sized = materialize(Salted(both, ["id"], ["seq"]).join(history.history_sizes(past), "left"))
     causes = purge_causes(rules.retention, F.coalesce("next.clock_before", F.lit(end)))
 
@@ -145,26 +158,39 @@ def _lives(
                 "ranked_until": F.coalesce("next.ranking", F.lit(ranking_count)),
             }
         )
-        .drop("next", "previous", "origin")
+        .drop("next", "previous", "origin", "number", "clock_before")
     )
-    return _with_scores(materialize(states), past, rules)
+    return materialize(states)
 
 
-def _with_scores(states: DataFrame, past: DataFrame, rules: Rules) -> DataFrame:
-    """Rescore each write over the stored snapshots, if this is the token's first life, and the new ones so far."""
-    own = states.where("seq IS NOT NULL").selectExpr(
-        "id AS token_id", "life", "clock AS created_timestamp", "snapshot_id AS id", "composite_score", "seq"
+def _decisive_states(states: DataFrame, past: DataFrame, rules: Rules) -> DataFrame:
+    """The states that meet a ranking or are left at the end, which are the only ones whose scores are ever read.
+
+    A write is rescored over the stored snapshots, if this is the token's first life, and the new ones so far.
+    """
+    is_decisive = _meets_ranking() | (F.col("is_last") & ~F.col("purged"))
+    kept = states.drop("created_timestamp", "cur_liq_usd", "composite_score", "clock", "snapshot_id", "purge").columns
+    as_snapshot = "id AS token_id", "clock AS created_timestamp", "snapshot_id AS id", "composite_score"
+    # A purged state is the last of its life, so its snapshot counts for no other.
+    own = (
+        states.where(F.isnotnull("seq") & (is_decisive | ~F.col("purged")))
+        .withColumn("state", F.when(is_decisive, F.struct(*kept)))
+        .selectExpr(*as_snapshot, "life", "seq", "state")
     )
     snapshots = own.unionByName(past.withColumn("life", F.lit(0)), allowMissingColumns=True)
     timeline = history.accumulate(history.snapshot_timeline(snapshots, ["token_id", "life"]), rules.history)
-    summaries = history.include_later(timeline, F.isnull("seq"), rules.history).rows.where("seq IS NOT NULL")
+    summaries = history.include_later(timeline, F.isnull("seq"), rules.history).rows.where("state IS NOT NULL")
     scores = (value.alias(name) for name, value in history.summary_scores(rules.history).items())
-    found = summaries.select("seq", F.struct(*scores, "snapshot_count", "latest_timestamp").alias("new"))
+    found = summaries.select("state.*", F.struct(*scores, "snapshot_count", "latest_timestamp").alias("new"))
     sizes = {name: F.col("new")[name] for name in ("snapshot_count", "latest_timestamp")}
     enough = history.has_enough_history(rules.history)
     updates = {name: F.when(enough, F.col("new")[name]).otherwise(F.col(name)) for name in (AVERAGE, GROWTH)}
-    rescored = states.join(found, "seq").withColumns(sizes).withColumns(updates).drop("new")
-    return materialize(rescored.unionByName(states.where("seq IS NULL")))
+    rescored = found.withColumns(sizes).withColumns(updates).drop("new")
+    return materialize(rescored.unionByName(states.where(F.isnull("seq") & is_decisive).select(*kept)))
+
+
+def _meets_ranking() -> Column:
+    return F.col("ranking") < F.col("ranked_until")
 
 
 def _at_tick(states: DataFrame, ticks: DataFrame, time: Column, after: bool) -> DataFrame:
@@ -175,31 +201,39 @@ def _at_tick(states: DataFrame, ticks: DataFrame, time: Column, after: bool) ->
     return found.drop("line", "probe")
 
 
-def _with_purge_moments(states: DataFrame, ticks: DataFrame, rules: Rules) -> DataFrame:
+def _with_purge_moments(purged: DataFrame, ticks: DataFrame, rules: Rules) -> DataFrame:
     """A state is purged by its own write if it is due by then, and otherwise by the first tick from its deadline."""
     deadline = purge_deadline(rules.retention)
-    moment = F.when(deadline <= F.col("clock"), F.struct(*ticks.columns)).otherwise(F.col("match"))
-    purged = _at_tick(states.where("purged"), ticks, deadline, after=True).withColumn("purge", moment).drop("match")
-    ended = purged.withColumn("ranked_until", F.col("purge.ranking"))
-    return materialize(ended.unionByName(states.where("NOT purged"), allowMissingColumns=True))
+    is_due = holds(deadline <= F.col("clock"))
+    at_once = purged.where(is_due).withColumn("purge", F.struct(*ticks.columns))
+    later = _at_tick(purged.where(~is_due), ticks, deadline, after=True).withColumnRenamed("match", "purge")
+    return at_once.unionByName(materialize(later)).withColumn("ranked_until", F.col("purge.ranking"))
 
 
-def _deletions(states: DataFrame, rules: Rules) -> DataFrame:
+def _deletions(purged: DataFrame, stored: DataFrame, admitted: DataFrame, rules: Rules) -> DataFrame:
     cause = first_holding(purge_causes(rules.retention, F.col("purge.clock"))).alias("cause")
-    purged = states.where("purged AND address IS NOT NULL").select(
-        "address", "id", cause, F.col("purge.clock").alias("delete_timestamp"), F.bitwise_not("purge.seq").alias("age")
+    purges = purged.select(
+        "id", "seq", cause, F.col("purge.clock").alias("delete_timestamp"), F.bitwise_not("purge.seq").alias("age")
     )
-    return first_per_key(purged, ["address"], ["age", "id"])
+    of_stored = purges.where("seq IS NULL").join(stored.select("id", "address"), "id")
+    of_written = purges.join(admitted.select("seq", "address").hint("merge"), "seq")
+    pools = of_stored.unionByName(of_written).where("address IS NOT NULL").drop("seq")
+    return first_per_key(pools, ["address"], ["age", "id"])
 
 
-def _rankings(states: DataFrame, rankings: DataFrame, rules: Rules) -> DataFrame:
-    """A row for each ranking that a state meets until it is ``promoted``, with its priority there and its new stamp."""
-    classified = (
-        states.where((F.col(PRIORITY) != PROMOTED) & (F.col("ranking") < F.col("ranked_until")))
+def _classified(states: DataFrame, rules: Rules) -> DataFrame:
+    """The states that a ranking can change, with their tier as priority."""
+    return (
+        states.where((F.col(PRIORITY) != PROMOTED) & _meets_ranking())
         .withColumn(PRIORITY, F.when(is_scored(), tier(rules.tiers)).otherwise(F.col(PRIORITY)))
-        .withColumn("promoted", is_promotable() & F.isnull("is_blocked"))
         .where(is_scored() | is_promotable())
+        .select("id", "life", "seq", *DERIVED, "ranking", "ranked_until")
     )
+
+
+def _rankings(states: DataFrame, rankings: DataFrame, rules: Rules) -> DataFrame:
+    """A row for each ranking that a state meets until it is ``promoted``, with its priority there and its new stamp."""
+    classified = states.withColumn("promoted", is_promotable() & F.isnull("is_blocked"))
     # Only a blocked token in a top tier bears on others at every ranking. For the rest, one ranking decides.
     last = F.when(F.col("promoted"), F.col("ranking")).otherwise(F.col("ranked_until") - 1)
     met = F.when(in_top_tier(), F.sequence("ranking", last)).otherwise(F.array(last))
@@ -253,7 +287,14 @@ def _final_states(states: DataFrame, ranked: DataFrame, ticks: DataFrame, rules:
     return materialize(left.join(outcomes, ["id", "life"], "left").withColumns(updates))
 
 
-def _whole_rows(states: DataFrame, rows: DataFrame) -> DataFrame:
+def _rows_behind(states: DataFrame, stored: DataFrame, admitted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some ``columns`` of the stored rows, and with their ``seq`` of the observations that wrote these states."""
+    # On its own the list of numbers is often small enough to be broadcast, and no other observation is shuffled then.
+    written = admitted.select("seq", *columns).join(materialize(states.select("seq")), "seq", "left_semi")
+    return written.unionByName(stored.select(*columns), allowMissingColumns=True)
+
+
+def _with_rows(states: DataFrame, rows: DataFrame) -> DataFrame:
     """Fetch the pair columns of each state: those of its observation, or without a ``seq`` the stored ones."""
     origin = F.struct("id", "seq").alias("origin")
     return rows.select(origin, "*").join(states.select(origin, *states.drop("id", "seq").columns), "origin")

@@ -74,12 +74,15 @@ def run_in_order(source: str, store: Store, name: str, step: Callable[[DataFrame
     for as long as a late one may come.
     """
 
+    def read(files: DataFrame) -> DataFrame:
+        return read_files(store.spark, "pair_observations", sorted(unquote(row.file) for row in files.collect()))
+
     def apply(batch: DataFrame) -> None:
-        observations = materialize(batch)
-        files = store.append(f"{name}_files", observations.select("file").distinct())
-        if afresh := reaches_back(store, name, observations):
-            observations = read_files(store.spark, "pair_observations", [unquote(row.file) for row in files.collect()])
-        step(observations.drop("file"), afresh)
+        # Read straight from its files, the batch needs no copy for each use to scan only the columns that it wants.
+        arrived = materialize(batch.select("file").distinct())
+        files, observations = store.append(f"{name}_files", arrived), read(arrived)
+        afresh = reaches_back(store, name, observations)
+        step(read(files) if afresh else observations, afresh)
 
     stream = read_stream(store.spark, source, "pair_observations", pace)
     run_stream(stream.withColumn("file", F.col("_metadata.file_path")), store, name, apply, pace)
