@@ -9,8 +9,11 @@ from tests.builders import NOW, by_key, deliver, observations, read_rows, token,
 from tests.comparison import assert_matches_definition
 from tokensieve.clock import DAY
 from tokensieve.jobs import JOBS
+from tokensieve.operators.ingest import latest_observations
 from tokensieve.schemas import EXPORTED_TABLES, PRIORITY, SHORTLIST_PRIORITY
-from tokensieve.sources.store import Store
+from tokensieve.session import setting
+from tokensieve.sources.intake import take_new_rows
+from tokensieve.sources.store import Store, read_table
 from tokensieve.streaming.runner import Pace
 
 
@@ -31,6 +34,41 @@ def test_a_late_file_is_applied_once(spark, feed, output, name, options):
     assert by_key(result, "id", "snapshot_count") == {"a": 1, "b": 1, "c": 1}
 
 
+def test_a_backlog_that_grows_between_runs_is_taken_once(spark, feed, output):
+    def take(limit: int | None) -> list[int]:
+        store, before = Store(spark, output), limit and ("observed_ts", NOW + limit)
+        with store.transaction():
+            return sorted(by_key(take_new_rows(store, str(feed), "pair_observations", before=before), "seq", "id"))
+
+    log = observations(*({"observed_ts": NOW + second} for second in (25, 5, 10, 9, 1, 2)))
+    deliver(feed, "pair_observations", 0, log[:4])
+    assert take(10) == [2, 4]
+    deliver(feed, "pair_observations", 1, log[3:5])
+    assert take(20) == [3, 5]
+    deliver(feed, "pair_observations", 1, log[3:])
+    assert take(None) == [1, 6]
+    assert take(None) == []
+
+
+def test_the_highest_row_is_found_whichever_write_left_it(spark, output):
+    def rows(*values: int):
+        return spark.range(10).where(f"id IN ({', '.join(map(str, (-1, *values)))})")
+
+    store = Store(spark, output)
+    with store.transaction():
+        store.append("numbers", rows(1, 5))
+        for deleted, added, highest in [((), (7,), 7), ((7,), (2,), 5), ((5,), (), 2)]:
+            store.delete_and_append("numbers", rows(*deleted), rows(*added))
+            assert max(row.id for row in store.read_highest("numbers", "id").collect()) == highest
+
+
+def test_last_rows_found_by_number_count_every_write(spark, tmp_path):
+    log = observations(*({"id": "ab"[number % 2], "name": str(number)} for number in range(1000)))
+    batch = read_table(spark, write_source(tmp_path, pair_observations=log + log[-1:]), "pair_observations")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "4k"):
+        assert by_key(latest_observations(batch), "id", "name", "writes") == {"a": ("998", 500), "b": ("999", 501)}
+
+
 def test_a_lite_batch_may_span_runs_in_any_order(spark, feed, output):
     def arrival(number: int, second: int, *names: str) -> dict:
         pairs = [{"id": name[0], "name": name} for name in names]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import NOW, by_key, observations, read_rows, write_source
 from tests.comparison import assert_matches_definition, assert_same_rows
 from tests.sequential import SequentialStore, assert_store_equals, scored_log
+from tests.writes import count_copied_values
 from tokensieve.clock import BACKLOG_END, HOUR
 from tokensieve.plans import cycle, screening, steps
 from tokensieve.schemas import TOKENS
@@ -78,6 +79,15 @@ def test_an_extended_schedule_uses_every_observation_once(spark, tmp_path, outpu
     assert by_key(Store(spark, output).read("score_snapshots"), "id", "seq") == {1000: 1, 1001: 2, 1002: 3}
 
 
+def test_a_schedule_makes_no_copy_of_its_backlog(spark, tmp_path, output, monkeypatch):
+    log = observations(*({"observed_ts": NOW + number % 20} for number in range(200)))
+    source = write_source(tmp_path, pair_observations=log)
+    copied = count_copied_values(monkeypatch)
+    screening.scheduled_screening(spark, source, output, start=NOW, end=NOW + 20, interval=10)
+    assert sorted(by_key(Store(spark, output).read("score_snapshots"), "seq", "id")) == list(range(1, 201))
+    assert 0 < copied["website"] < 20
+
+
 @pytest.mark.parametrize("tables", ["medium", "awkward"])
 def test_replay_leaves_the_tables_of_a_purge_after_every_record(spark, output, tables, request):
     source = request.getfixturevalue(tables)

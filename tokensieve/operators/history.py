@@ -126,9 +126,13 @@ def history_sizes(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def scoring_inputs(snapshots: DataFrame) -> DataFrame:
+    return snapshots.select("token_id", *SNAPSHOT_ORDER, "composite_score")
+
+
 def history_of(snapshots: DataFrame, tokens: DataFrame) -> DataFrame:
     """What scoring needs of the snapshots of some tokens."""
-    scores = snapshots.select("token_id", *SNAPSHOT_ORDER, "composite_score")
+    scores = scoring_inputs(snapshots)
     return Salted(scores, ["token_id"], ["id"]).join(tokens.select(F.col("id").alias("token_id")), "left_semi")
 
 

@@ -13,6 +13,8 @@ from tokensieve.operators.picks import first_per_key, last_per_key
 from tokensieve.operators.sequences import with_serial_ids
 from tokensieve.rules import RetentionRules, ScoreRules
 from tokensieve.schemas import METRICS, PAIR_COLUMNS, PRIORITY, STAMP, UNRANKED
+from tokensieve.session import fits_broadcast
+from tokensieve.sources.scratch import materialize
 
 
 def rejected_rows(rows: DataFrame, rejections: Mapping[str, Column]) -> DataFrame:
@@ -25,6 +27,18 @@ def latest_updates(admitted: DataFrame, order: Sequence[str] = ("seq",)) -> Data
     return last_per_key(admitted, ["id"], order, writes=F.count("*"))
 
 
+def latest_observations(admitted: DataFrame) -> DataFrame:
+    """``latest_updates`` for a large batch: the last rows are found by their numbers, and only those are sorted whole.
+
+    If the numbers are too many to broadcast, sorting all rows within their tasks is cheaper than shuffling them.
+    """
+    numbers = admitted.groupBy("id").agg(F.max("seq").alias("seq"), F.count("*").alias("writes"))
+    if fits_broadcast(admitted) or not fits_broadcast((last := materialize(numbers)).select("seq")):
+        return latest_updates(admitted)
+    latest = last_per_key(admitted.join(last, "seq", "left_semi"), ["id"], ["seq"])
+    return latest.join(last.drop("seq"), "id")
+
+
 def upsert_tokens(tokens: DataFrame, updates: DataFrame, now: int | Column | None) -> DataFrame:
     """Merge ``latest_updates`` into the tokens, and flag the new ones as ``inserted``.
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tokensieve.functions.gate import is_admitted, rejections
 from tokensieve.functions.retention import is_junk
-from tokensieve.operators.history import merge_summaries, rescore, summarize, with_scores
+from tokensieve.operators.history import merge_summaries, rescore, scoring_inputs, summarize, with_scores
 from tokensieve.operators.ingest import (
     as_token_ids,
-    latest_updates,
+    latest_observations,
     observation_snapshots,
     rejected_rows,
     upsert_tokens,
@@ -31,16 +31,19 @@ def ingest(store: Store, observations: DataFrame, now: int, rules: Rules) -> Dat
     """Gate, upsert, snapshot, purge and rescore. Writes rejects and snapshots, and returns the tokens to be written."""
     store.append("rejected_observations", rejected_rows(observations, rejections(rules.gate)))
     admitted = observations.where(is_admitted(rules.gate))
-    upserted = materialize(upsert_tokens(store.read("token_data"), latest_updates(admitted), now))
+    upserted = materialize(upsert_tokens(store.read("token_data"), latest_observations(admitted), now))
     return purge_and_rescore(store, upserted, admitted, now, rules)
 
 
 def purge_and_rescore(store: Store, tokens: DataFrame, admitted: DataFrame, now: int, rules: Rules) -> DataFrame:
     """Snapshot the ``admitted`` observations and drop the history of junk. Returns the other tokens, rescored."""
     junk = as_token_ids(tokens.where(is_junk(rules.retention, now)))
-    added = observation_snapshots(admitted, next_serial_id(store.read("score_snapshots")), rules.score)
+    added = observation_snapshots(admitted, next_serial_id(store.read_highest("score_snapshots", "id")), rules.score)
     kept = Salted(added, ["token_id"], ["id"]).join(junk, "left_anti")
-    history = store.delete_and_append("score_snapshots", junk, kept)
+    history = scoring_inputs(store.delete_and_append("score_snapshots", junk, kept))
+    if len(store.folders("score_snapshots")) > 1:
+        # Rescoring scans the history up to four times, and each scan would match it with the deletions anew.
+        history = materialize(history)
     return rescore(tokens.where(~is_junk(rules.retention, now)), history, now, rules.history)
 
 

@@ -59,7 +59,7 @@ def scheduled_screening(
     store = Store(spark, output, seed=source)
 
     def run(now: int) -> None:
-        batch = take_new_rows(store, source, "pair_observations", due=F.col("observed_ts") < now if now < end else None)
+        batch = take_new_rows(store, source, "pair_observations", before=("observed_ts", now) if now < end else None)
         listed_before = store.read("shortlist")
         screen(store, batch, now, rules)
         added = store.read("shortlist").join(listed_before, "id", "left_anti")

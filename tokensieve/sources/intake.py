@@ -1,10 +1,11 @@
 """Take each row of a feed exactly once, in whatever order its files land.
 
 A store notes which files it has read, so that those are not opened again, and the arrival numbers that it has taken,
-so that a file which has grown or was sent twice adds only what is new. Both are published with the tables.
+so that a file which has grown or was sent twice adds only what is new. Both are published with the tables. Of files that
+it has taken only up to some time it notes that time, so that working off a backlog goes over no row twice.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokensieve.schemas import FEEDS
@@ -13,24 +14,46 @@ from tokensieve.sources.scratch import materialize
 from tokensieve.sources.store import Store, read_files
 
 
-def take_new_rows(store: Store, source: str, feed: str, reader: str = "ingest", due: Column | None = None) -> DataFrame:
-    """The feed's rows that ``reader`` has not taken from this folder yet. Those that are not ``due`` are left."""
+def take_new_rows(
+    store: Store, source: str, feed: str, reader: str = "ingest", before: tuple[str, int] | None = None
+) -> DataFrame:
+    """The feed's rows that ``reader`` has not taken from this folder yet.
+
+    ``before`` names a time column and a limit. Rows that are not timed below it are left.
+    """
     folder, arrival = Folder(store.spark, source), FEEDS[feed].key
     origin = f"{reader}:{feed}:{folder.path}"
     files, known = folder.data_files(f"{feed}.parquet"), store.marks.get(origin, {})
-    rows = read_files(store.spark, feed, [path for path, state in files.items() if known.get(path) != state])
-    if due is not None:
-        rows = rows.where(due)
+    unfinished = {path: state for path, state in files.items() if known.get(path) != state}
+    rows = _remaining_rows(store, feed, unfinished, store.marks.pop(f"begun:{origin}", None))
+    if before is not None:
+        time, limit = before
+        rows = rows.where(F.col(time) < limit)
+        store.marks[f"begun:{origin}"] = {"files": unfinished, "time": time, "limit": limit}
     if origin in store.marks:
         span = rows.agg(F.min(arrival), F.max(arrival)).first()
         taken = store.read("taken_rows").where((F.col("origin") == origin) & F.col("arrival").between(*span))
         if not taken.isEmpty():
-            rows = materialize(rows.join(taken, F.col(arrival) == F.col("arrival"), "left_anti"))
+            # Only the numbers are compared, so whole rows are shuffled and copied only if some were sent again.
+            resent = materialize(rows.select(arrival).join(taken, F.col(arrival) == F.col("arrival"), "left_semi"))
+            if not resent.isEmpty():
+                rows = materialize(rows.join(resent, arrival, "left_anti").select(*rows.columns))
     store.append("taken_rows", rows.select(F.lit(origin).alias("origin"), F.col(arrival).alias("arrival")))
-    store.marks[origin] = files if due is None else known
+    store.marks[origin] = files if before is None else known
     return rows
 
 
+def _remaining_rows(store: Store, feed: str, files: dict[str, list[int]], begun: dict | None) -> DataFrame:
+    """The rows of these files, less those below the last limit in files that have not changed since."""
+    unchanged = {path for path, state in files.items() if begun and begun["files"].get(path) == state}
+    rows = read_files(store.spark, feed, [path for path in files if path not in unchanged])
+    if not unchanged:
+        return rows
+    time = F.col(begun["time"])
+    rest = read_files(store.spark, feed, sorted(unchanged)).where(time.isNull() | (time >= begun["limit"]))
+    return rest.unionByName(rows)
+
+
 def all_taken_rows(store: Store, feed: str, reader: str = "ingest") -> DataFrame:
     """Read again every file that ``reader`` has finished with, in any folder."""
     folders = (files for origin, files in store.marks.items() if origin.startswith(f"{reader}:{feed}:"))

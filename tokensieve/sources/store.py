@@ -97,6 +97,18 @@ class Store:
             return no_rows(self.spark, schema or TABLES[name].schema)
         return _without_changes(self._current_rows(name, list(self._tables[name]["folders"])))
 
+    def read_highest(self, name: str, column: str) -> DataFrame:
+        """Some of the table's rows, among them all that have the greatest value of ``column``.
+
+        Nothing hides a row of the newest folder, so lesser ones need not be matched with the table's deletions.
+        """
+        rows = self.read(name)
+        if not self.has(name) or not self._tables[name]["keys"]:
+            return rows
+        newest = _without_changes(self._current_rows(name, list(self._tables[name]["folders"])[-1:]))
+        reached = newest.agg(F.max(column)).first()[0]
+        return rows if reached is None else rows.where(F.col(column) >= reached)
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish the block's writes and ``marks`` together, or not at all if it raises. Reads see earlier writes."""
