@@ -1,7 +1,6 @@
 """Every job that SQL can state returns what its SQL definition does."""
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.builders import write_source
 from tests.comparison import assert_matches_definition
@@ -19,13 +18,6 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 MAIN_JOBS = ("screen_shortlist", "ingest_replay", "ingest_cycle_lite", "tier_timeline", "bundler_wallets")
 
 
-@pytest.fixture
-def explained_writes(monkeypatch) -> None:
-    """Print the plan of everything that a job writes, since its result may only read that back."""
-    writer = DataFrame.write.fget
-    monkeypatch.setattr(DataFrame, "write", property(lambda rows: rows.explain() or writer(rows)))
-
-
 @pytest.mark.usefixtures("explained_writes")
 @pytest.mark.parametrize("name", DEFINED)
 def test_job_matches_its_definition(spark, medium, name, capsys):

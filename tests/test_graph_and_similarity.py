@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.builders import by_key, token, write_source
 from tests.comparison import assert_same_rows
 from tokensieve.operators import similarity
-from tokensieve.operators.graph import connected_components
+from tokensieve.operators.graph import connected_components, nearest_sources
 from tokensieve.operators.similarity import PAIRS_PER_SIGNATURE, similar_pairs
 from tokensieve.plans.fraud import blacklist_proximity, link_families
+from tokensieve.sources.scratch import materialize
 
 
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
@@ -46,6 +47,17 @@ def test_families_and_distances_follow_chains_through_a_common_placeholder(spark
     assert families == {member["id"]: ("between", 205, 5) for member in tokens[:5] + crowd}
 
 
+@pytest.mark.usefixtures("explained_writes")
+def test_no_hop_takes_the_graph_through_a_broadcast(spark, capsys):
+    chain = [(link + end, link) for link in range(3) for end in (0, 1)]
+    members = materialize(spark.createDataFrame(chain, "id long, link long"))
+    found = nearest_sources(members, ["link"], spark.range(1))
+    assert by_key(found, "id", "hops", "nearest_source") == {hops: (hops, 0) for hops in range(4)}
+    plans = capsys.readouterr().out
+    assert "Join" in plans
+    assert "Broadcast" not in plans
+
+
 @pytest.mark.slow
 def test_distances_have_no_limit(spark, tmp_path):
     chain = [token(f"{n:03}", token_address=f"{n}", twitter=f"{n // 2}", website=f"{(n + 1) // 2}") for n in range(80)]
